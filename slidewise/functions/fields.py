@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the true end of the text: Java's $ would also match
+# before a trailing carriage return.
 # Optional sign followed by ASCII digits only; casts would otherwise trim
 # spaces and accept them.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent: 12, 12.5, .5, 12., 4.07e+01.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The one accepted timestamp layout of the feeds.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -30,9 +32,9 @@ def split_fields(line: Column | str) -> Column:
     fields.
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, ",+\\z", "")
     return (
-        F.when(line.rlike("^,+$"), F.array().cast("array<string>"))
+        F.when(line.rlike("^,+\\z"), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, ",", -1))
     )
 
