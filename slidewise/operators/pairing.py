@@ -154,9 +154,10 @@ def walk_pairs(walk: DataFrame) -> DataFrame:
     )
 
 
-def pairs_layout(pairs: DataFrame) -> DataFrame:
-    """Pairs of a walk in the pair layout of :func:`pair_all`."""
-    return pair_columns(pairs, lambda c: F.col("fare")[c], lambda c: F.col("ride")[c], "_key")
+def pairs_layout(pairs: DataFrame, key: str = "_key") -> DataFrame:
+    """Pairs of ``fare`` and ``ride`` structs in the pair layout of
+    :func:`pair_all`."""
+    return pair_columns(pairs, lambda c: F.col("fare")[c], lambda c: F.col("ride")[c], key)
 
 
 def side_rows(walk: DataFrame, side: str, statuses: list[str]) -> DataFrame:

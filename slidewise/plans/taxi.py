@@ -230,46 +230,39 @@ def close_pairs(walk: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S) -> DataFr
     return walk_pairs(walk).where(gap <= tolerance_s)
 
 
-def tolerance_status(walk: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S) -> DataFrame:
-    """Walk rows classified for a time-bounded join: a pair counts as
-    matched only when its start times are at most ``tolerance_s`` apart;
-    both rows of a farther pair and every waiting row are unmatched;
-    replaced rows drop out.
-
-    Output: ``status`` (``matched``, ``unmatched_fare``, ``unmatched_ride``),
-    ``ride_id``, ``driver_id``, ``fare_start_time``, ``ride_start_time``,
-    ``total_fare``.
+def tolerance_status(pairs: DataFrame, waiting: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S,
+                     key: str = "ride_id") -> DataFrame:
+    """Pairs and waiting rows classified as a time-bounded join decides.
+
+    A pair is ``matched`` when its fare and ride start times are at most
+    ``tolerance_s`` apart; both rows of a farther pair, and every row still
+    waiting, are ``unmatched_fare`` or ``unmatched_ride``.  ``pairs`` has
+    ``key``, ``fare`` and ``ride`` structs; ``waiting`` has ``side``,
+    ``fare`` and ``ride``.  Output: ``status``, ``ride_id``, ``driver_id``
+    (the fare's when there is one), ``fare_start_time``,
+    ``ride_start_time`` and ``total_fare``.
     """
-    pairs = walk_pairs(walk)
     gap = F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
-    close = gap <= tolerance_s
-    both = pairs.select(
-        "_key", "fare", "ride", close.alias("_close"))
-    matched = both.where("_close").select(
-        F.lit("matched").alias("status"), F.col("_key").alias("ride_id"),
-        F.col("fare.driver_id").alias("driver_id"),
-        F.col("fare.start_time").alias("fare_start_time"),
-        F.col("ride.start_time").alias("ride_start_time"),
-        F.col("fare.total_fare").alias("total_fare"))
-    far = both.where(~F.col("_close"))
-    far_fares = far.select(F.col("_key"), F.col("fare"))
-    far_rides = far.select(F.col("_key"), F.col("ride"))
-    waiting = walk.where(F.col("status").isin("unmatched", "expired"))
-    lone_fares = far_fares.unionByName(waiting.where("side = 'fare'").select("_key", "fare"))
-    lone_rides = far_rides.unionByName(waiting.where("side = 'ride'").select("_key", "ride"))
-    fare_out = lone_fares.select(
-        F.lit("unmatched_fare").alias("status"), F.col("_key").alias("ride_id"),
-        F.col("fare.driver_id").alias("driver_id"),
-        F.col("fare.start_time").alias("fare_start_time"),
-        F.lit(None).cast("timestamp").alias("ride_start_time"),
-        F.col("fare.total_fare").alias("total_fare"))
-    ride_out = lone_rides.select(
-        F.lit("unmatched_ride").alias("status"), F.col("_key").alias("ride_id"),
-        F.col("ride.driver_id").alias("driver_id"),
-        F.lit(None).cast("timestamp").alias("fare_start_time"),
-        F.col("ride.start_time").alias("ride_start_time"),
-        F.lit(None).cast("decimal(12,2)").alias("total_fare"))
-    return matched.unionByName(fare_out).unionByName(ride_out)
+    close = pairs.where(gap <= tolerance_s)
+    far = pairs.where(gap > tolerance_s)
+
+    def shape(df: DataFrame, status: str, fare: bool, ride: bool) -> DataFrame:
+        return df.select(
+            F.lit(status).alias("status"),
+            F.coalesce(F.col("fare.ride_id"), F.col("ride.ride_id")).alias("ride_id"),
+            (F.col("fare.driver_id") if fare else F.col("ride.driver_id")).alias("driver_id"),
+            (F.col("fare.start_time") if fare else F.lit(None).cast("timestamp")).alias("fare_start_time"),
+            (F.col("ride.start_time") if ride else F.lit(None).cast("timestamp")).alias("ride_start_time"),
+            (F.col("fare.total_fare") if fare else F.lit(None).cast("decimal(12,2)")).alias("total_fare"),
+        )
+
+    return (
+        shape(close, "matched", True, True)
+        .unionByName(shape(far, "unmatched_fare", True, False))
+        .unionByName(shape(far, "unmatched_ride", False, True))
+        .unionByName(shape(waiting.where(F.col("side") == "fare"), "unmatched_fare", True, False))
+        .unionByName(shape(waiting.where(F.col("side") == "ride"), "unmatched_ride", False, True))
+    )
 
 
 def assign_revenue_windows(df: DataFrame) -> DataFrame:

@@ -33,9 +33,13 @@ SKETCH_ITEMS = 10000
 
 def tokenize(lines: DataFrame, text_col: str = "value", time_col: str = "ts",
              pattern: str = ASCII_WORD) -> DataFrame:
-    """One row per word occurrence: ``ts`` and ``word``."""
-    return lines.select(F.col(time_col).alias("ts"),
-                        F.explode(words(F.col(text_col), pattern)).alias("word"))
+    """One row per word occurrence: ``ts`` and ``word``.
+
+    The time column passes through unchanged, so an event-time watermark
+    set on the lines still applies to the words.
+    """
+    time = F.col(time_col) if time_col == "ts" else F.col(time_col).alias("ts")
+    return lines.select(time, F.explode(words(F.col(text_col), pattern)).alias("word"))
 
 
 def word_count(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE,
@@ -67,9 +71,20 @@ def top_words_cascade(counts: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_
     regrouped top ``n``, so those are ranked first and only they are copied
     into the regrouped windows.
     """
-    per_source = top_rows(counts, ["window_end"], _by_count(), n, "_src_rank").select(
+    return regroup_top(source_top(counts, n), n, size, slide)
+
+
+def source_top(counts: DataFrame, n: int = TOP_WORDS_N) -> DataFrame:
+    """Each window's top ``n`` count rows as ``source_window_end, word, cnt``."""
+    return top_rows(counts, ["window_end"], _by_count(), n, "_src_rank").select(
         F.col("window_end").alias("source_window_end"), "word", "cnt")
-    stamped = per_source.withColumn("_stamp", F.col("source_window_end") - F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def regroup_top(rows: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
+                slide: str = WORD_SLIDE) -> DataFrame:
+    """Regroup source count rows by their stamp (window end minus 1
+    microsecond) and keep each regrouped window's top ``n`` rows."""
+    stamped = rows.withColumn("_stamp", F.col("source_window_end") - F.expr("INTERVAL 1 MICROSECOND"))
     regrouped = assign_windows(stamped, "_stamp", size, slide)
     top = top_rows(regrouped, ["window_end"], _by_count([F.col("source_window_end").desc()]), n)
     return top.select("window_start", "window_end", F.col("rnk").cast("int").alias("rnk"), "word", "cnt",

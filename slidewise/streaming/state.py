@@ -1,0 +1,67 @@
+"""Small state tables carried between micro-batches of a ``foreachBatch``
+job.
+
+The state after micro-batch ``N`` is written to ``<path>/batch=N`` (rows)
+with a one-row ``<path>/mark/batch=N`` holding a progress value.  A batch
+reads the newest state written by an earlier batch, so a batch that is
+replayed after a failure starts again from the same state and writes the
+same result: the job is deterministic and exactly once.  The tables sit in
+the shared checkpoint folder and survive lost executors.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slidewise.streaming.runtime import exists
+
+_BATCH = re.compile(r"batch=(\d+)$")
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    if not exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(p):
+        m = _BATCH.search(status.getPath().getName())
+        if m and status.isDirectory():
+            ids.append(int(m.group(1)))
+    return sorted(ids)
+
+
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    earlier = [i for i in _batch_ids(spark, os.path.join(path, "mark")) if i < batch_id]
+    return earlier[-1] if earlier else None
+
+
+def load(spark: SparkSession, path: str, batch_id: int, schema: str):
+    """Rows and progress value left by the newest batch before ``batch_id``."""
+    prev = latest_before(spark, path, batch_id)
+    if prev is None:
+        return spark.createDataFrame([], schema), None
+    rows = spark.read.schema(schema).parquet(os.path.join(path, "rows", f"batch={prev}"))
+    mark = spark.read.parquet(os.path.join(path, "mark", f"batch={prev}")).first()["value"]
+    return rows, mark
+
+
+def save(spark: SparkSession, path: str, batch_id: int, rows: DataFrame, value) -> None:
+    """State after ``batch_id``; the mark is written last, so a batch whose
+    state is only half written is never read as finished."""
+    rows.write.mode("overwrite").parquet(os.path.join(path, "rows", f"batch={batch_id}"))
+    mark = spark.createDataFrame([(value,)], schema=None if value is not None else "value timestamp")
+    mark = mark.toDF("value")
+    mark.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "mark", f"batch={batch_id}"))
+
+
+def final_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The state left by the last batch, i.e. at end of input."""
+    ids = _batch_ids(spark, os.path.join(path, "mark"))
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, "rows", f"batch={ids[-1]}"))
