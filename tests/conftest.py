@@ -11,11 +11,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from slidewise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from slidewise.session import build_session
+
     ckpt = tempfile.mkdtemp(prefix="slidewise-test-ckpt-")
     session = build_session(
         "slidewise-tests", master="local[4]", shuffle_partitions=8,
