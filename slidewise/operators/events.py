@@ -49,3 +49,34 @@ def fare_event_times(fares: DataFrame) -> DataFrame:
     """Each fare with its event time, the ride start it reports."""
     return fares.select("ride_id", "driver_id", F.col("start_time").alias("event_time"),
                         F.unix_millis("start_time").alias("event_ms"))
+
+
+# SQL over the taxi tables (DuckDB dialect) stating what the filters and
+# event-time queries return; times are given as UTC wall times.
+
+START_RIDES_SQL = """
+SELECT ride_id, is_start, make_timestamp(epoch_us(start_time)) AS start_time,
+       make_timestamp(epoch_us(end_time)) AS end_time, start_lon, start_lat, end_lon, end_lat,
+       passenger_cnt, taxi_id, driver_id, make_timestamp(epoch_us(ingest_time)) AS ingest_time
+FROM taxi_rides
+WHERE is_start AND ride_id % 1000 <> 0
+"""
+
+DROP_KEY_MULTIPLES_SQL = """
+SELECT ride_id, taxi_id, driver_id, make_timestamp(epoch_us(start_time)) AS start_time, payment_type,
+       tip, tolls, total_fare, make_timestamp(epoch_us(ingest_time)) AS ingest_time
+FROM taxi_fares
+WHERE ride_id % 1000 <> 0
+"""
+
+RIDE_EVENT_TIMES_SQL = """
+SELECT ride_id, is_start,
+       make_timestamp(epoch_us(CASE WHEN is_start THEN start_time ELSE end_time END)) AS event_time,
+       epoch_ms(CASE WHEN is_start THEN start_time ELSE end_time END) AS event_ms
+FROM taxi_rides
+"""
+
+FARE_EVENT_TIMES_SQL = """
+SELECT ride_id, driver_id, make_timestamp(epoch_us(start_time)) AS event_time, epoch_ms(start_time) AS event_ms
+FROM taxi_fares
+"""

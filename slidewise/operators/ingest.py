@@ -207,3 +207,123 @@ def validation_summary(parsed: DataFrame, source: str) -> DataFrame:
         .select(F.lit(source).alias("source"), "file_name", "n_lines", "n_valid", "n_invalid",
                 *[f"n_{r}" for r in REASONS], "first_invalid_line")
     )
+
+
+# SQL over ride_lines and fare_lines (DuckDB dialect) stating the parsing
+# rules field by field: a line is cut at commas with trailing empty fields
+# dropped, and each field must match its pattern and convert.
+
+_FIELDS_SQL = """
+  CASE WHEN regexp_matches(line, '^,+$') THEN []::VARCHAR[]
+       ELSE string_split(regexp_replace(line, ',+$', ''), ',') END
+"""
+_INT = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"
+_SHORT = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS SMALLINT) IS NOT NULL)"
+_TIME = ("(regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+         " AND try_strptime({f}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+_NUM = "regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+_COORD = "({f} = '' OR (" + _NUM + " AND TRY_CAST({f} AS FLOAT) IS NOT NULL))"
+_MONEY = "(" + _NUM + " AND TRY_CAST({f} AS DECIMAL(12,2)) IS NOT NULL)"
+_MONEY_OR_EMPTY = "({f} = '' OR " + _MONEY + ")"
+
+
+def _f(i: int) -> str:
+    return f"fields[{i + 1}]"
+
+
+_RIDE_CHECKS = [
+    (_INT.format(f=_f(0)), "bad_number"),
+    (f"{_f(1)} IN ('START', 'END')", "bad_tag"),
+    (_TIME.format(f=_f(2)), "bad_time"),
+    (_TIME.format(f=_f(3)), "bad_time"),
+    *[(_COORD.format(f=_f(i)), "bad_number") for i in range(4, 8)],
+    (_SHORT.format(f=_f(8)), "bad_number"),
+    (_INT.format(f=_f(9)), "bad_number"),
+    (_INT.format(f=_f(10)), "bad_number"),
+]
+_FARE_CHECKS = [
+    (_INT.format(f=_f(0)), "bad_number"),
+    (_INT.format(f=_f(1)), "bad_number"),
+    (_INT.format(f=_f(2)), "bad_number"),
+    (_TIME.format(f=_f(3)), "bad_time"),
+    (_MONEY_OR_EMPTY.format(f=_f(5)), "bad_number"),
+    (_MONEY_OR_EMPTY.format(f=_f(6)), "bad_number"),
+    (_MONEY.format(f=_f(7)), "bad_number"),
+]
+
+
+def _reason_sql(n_fields: int, checks: list[tuple[str, str]]) -> str:
+    cases = "\n".join(f"    WHEN NOT coalesce({ok}, false) THEN '{label}'" for ok, label in checks)
+    return f"CASE WHEN len(fields) <> {n_fields} THEN 'field_count'\n{cases}\n    END"
+
+
+def _parsed_sql(table: str, n_fields: int, checks: list[tuple[str, str]]) -> str:
+    return f"""
+WITH split AS (SELECT file_name, line_no, line, {_FIELDS_SQL} AS fields FROM {table})
+SELECT file_name, line_no, line, fields, {_reason_sql(n_fields, checks)} AS reason FROM split
+"""
+
+
+RIDE_LINES_PARSED_SQL = _parsed_sql("ride_lines", RIDE_FIELDS, _RIDE_CHECKS)
+FARE_LINES_PARSED_SQL = _parsed_sql("fare_lines", FARE_FIELDS, _FARE_CHECKS)
+
+SPLIT_FIELDS_SQL = f"""
+SELECT 'ride' AS source, file_name, line_no, {_FIELDS_SQL} AS fields,
+       CAST(len({_FIELDS_SQL}) AS INTEGER) AS n_fields FROM ride_lines
+UNION ALL
+SELECT 'fare' AS source, file_name, line_no, {_FIELDS_SQL} AS fields,
+       CAST(len({_FIELDS_SQL}) AS INTEGER) AS n_fields FROM fare_lines
+"""
+
+
+def _time(f: str) -> str:
+    return f"strptime({f}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _coord(f: str) -> str:
+    return f"CASE WHEN {f} = '' THEN CAST(0 AS FLOAT) ELSE CAST({f} AS FLOAT) END"
+
+
+INGEST_RIDES_SQL = f"""
+WITH parsed AS ({RIDE_LINES_PARSED_SQL})
+SELECT file_name, line_no, CAST({_f(0)} AS BIGINT) AS ride_id, {_f(1)} = 'START' AS is_start,
+       CASE WHEN {_f(1)} = 'START' THEN {_time(_f(2))} ELSE {_time(_f(3))} END AS start_time,
+       CASE WHEN {_f(1)} = 'START' THEN {_time(_f(3))} ELSE {_time(_f(2))} END AS end_time,
+       {_coord(_f(4))} AS start_lon, {_coord(_f(5))} AS start_lat,
+       {_coord(_f(6))} AS end_lon, {_coord(_f(7))} AS end_lat,
+       CAST({_f(8)} AS SMALLINT) AS passenger_cnt, CAST({_f(9)} AS BIGINT) AS taxi_id,
+       CAST({_f(10)} AS BIGINT) AS driver_id
+FROM parsed WHERE reason IS NULL
+"""
+
+INGEST_FARES_SQL = f"""
+WITH parsed AS ({FARE_LINES_PARSED_SQL})
+SELECT file_name, line_no, CAST({_f(0)} AS BIGINT) AS ride_id, CAST({_f(1)} AS BIGINT) AS taxi_id,
+       CAST({_f(2)} AS BIGINT) AS driver_id, {_time(_f(3))} AS start_time, {_f(4)} AS payment_type,
+       CASE WHEN {_f(5)} = '' THEN CAST(0 AS DECIMAL(12,2)) ELSE CAST({_f(5)} AS DECIMAL(12,2)) END AS tip,
+       CASE WHEN {_f(6)} = '' THEN CAST(0 AS DECIMAL(12,2)) ELSE CAST({_f(6)} AS DECIMAL(12,2)) END AS tolls,
+       CAST({_f(7)} AS DECIMAL(12,2)) AS total_fare
+FROM parsed WHERE reason IS NULL
+"""
+
+INVALID_RECORDS_SQL = f"""
+SELECT 'ride' AS source, file_name, line_no, line, reason FROM ({RIDE_LINES_PARSED_SQL}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'fare' AS source, file_name, line_no, line, reason FROM ({FARE_LINES_PARSED_SQL}) WHERE reason IS NOT NULL
+"""
+
+FILE_VALIDATION_SUMMARY_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT 'ride' AS source, file_name, line_no, reason FROM ({RIDE_LINES_PARSED_SQL})
+  UNION ALL
+  SELECT DISTINCT 'fare' AS source, file_name, line_no, reason FROM ({FARE_LINES_PARSED_SQL}))
+SELECT source, file_name, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS n_valid,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS n_invalid,
+       CAST(count(*) FILTER (WHERE reason = 'field_count') AS BIGINT) AS n_field_count,
+       CAST(count(*) FILTER (WHERE reason = 'bad_tag') AS BIGINT) AS n_bad_tag,
+       CAST(count(*) FILTER (WHERE reason = 'bad_time') AS BIGINT) AS n_bad_time,
+       CAST(count(*) FILTER (WHERE reason = 'bad_number') AS BIGINT) AS n_bad_number,
+       min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_invalid_line
+FROM lines GROUP BY source, file_name
+"""

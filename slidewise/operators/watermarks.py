@@ -84,3 +84,40 @@ def late_window_sums(df: DataFrame, value_col: str, arrival_col: str = "ingest_t
         "n_fares",
         "n_late",
     )
+
+
+# SQL over taxi_fares (DuckDB dialect) stating the per-record watermark
+# queries directly: a range frame over arrival time ending one microsecond
+# before each row.
+
+ASCENDING_TIME_VIOLATIONS_SQL = """
+WITH marked AS (
+  SELECT ride_id, driver_id, start_time, ingest_time,
+         max(start_time) OVER (ORDER BY ingest_time
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS wm
+  FROM taxi_fares)
+SELECT ride_id, driver_id, make_timestamp(epoch_us(start_time)) AS start_time,
+       make_timestamp(epoch_us(ingest_time)) AS ingest_time,
+       CAST((epoch_us(wm) - epoch_us(start_time)) // 1000000 AS BIGINT) AS behind_s
+FROM marked
+WHERE start_time < wm
+"""
+
+LATE_DROP_SQL = """
+WITH marked AS (
+  SELECT start_time, total_fare,
+         max(start_time) OVER (ORDER BY ingest_time
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS wm
+  FROM taxi_fares),
+placed AS (
+  SELECT epoch_us(start_time) - epoch_us(start_time) % 1800000000 + k * 1800000000 AS we,
+         total_fare, epoch_us(wm) AS wm_us
+  FROM marked, range(1, 3) AS t(k))
+SELECT make_timestamp(we) AS window_end,
+       CAST(coalesce(sum(CASE WHEN wm_us IS NULL OR we > wm_us THEN coalesce(total_fare, 0) END), 0)
+            AS DECIMAL(22,2)) AS total,
+       CAST(count(CASE WHEN wm_us IS NULL OR we > wm_us THEN 1 END) AS BIGINT) AS n_fares,
+       CAST(count(CASE WHEN NOT (wm_us IS NULL OR we > wm_us) THEN 1 END) AS BIGINT) AS n_late
+FROM placed
+GROUP BY we
+"""

@@ -267,3 +267,199 @@ def tolerance_status(pairs: DataFrame, waiting: DataFrame, tolerance_s: int = MA
 
 def assign_revenue_windows(df: DataFrame) -> DataFrame:
     return assign_windows(df, "start_time", REVENUE_SIZE, REVENUE_SLIDE)
+
+
+# SQL over taxi_rides and taxi_fares (DuckDB dialect) stating the pairing
+# queries.  The consume-once walk is written as a recursive state machine:
+# per ride, step i reads the slot left by step i - 1 and the i-th arrival,
+# then waits, replaces or pairs.  Everything after the walk is plain SQL.
+
+_WALK_SQL = """
+WITH RECURSIVE
+fares AS (SELECT *, row_number() OVER () AS rid FROM taxi_fares),
+rides AS (SELECT *, row_number() OVER () AS rid FROM taxi_rides WHERE is_start AND ride_id % 1000 <> 0),
+arrivals AS (
+  SELECT ride_id, 'fare' AS side, rid,
+         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time, 0, start_time, driver_id,
+             taxi_id NULLS FIRST, payment_type NULLS FIRST, tip NULLS FIRST, tolls NULLS FIRST,
+             total_fare NULLS FIRST) AS fare_seq,
+         ingest_time, start_time, driver_id, 0 AS side_order
+  FROM fares
+  UNION ALL
+  SELECT ride_id, 'ride' AS side, rid,
+         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time, 1, start_time, driver_id,
+             end_time NULLS FIRST, start_lon NULLS FIRST, start_lat NULLS FIRST, end_lon NULLS FIRST,
+             end_lat NULLS FIRST, passenger_cnt NULLS FIRST, taxi_id NULLS FIRST),
+         ingest_time, start_time, driver_id, 1 AS side_order
+  FROM rides),
+seq AS (
+  SELECT ride_id, side, rid,
+         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time, side_order, start_time, driver_id,
+                                                          fare_seq) AS i
+  FROM arrivals),
+walk(ride_id, i, slot_side, slot_rid, kind, side, rid, other_rid) AS (
+  SELECT ride_id, 0, NULL::VARCHAR, NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR, NULL::BIGINT, NULL::BIGINT
+  FROM (SELECT DISTINCT ride_id FROM seq)
+  UNION ALL
+  SELECT s.ride_id, s.i,
+         CASE WHEN w.slot_side IS NULL OR w.slot_side = s.side THEN s.side END,
+         CASE WHEN w.slot_side IS NULL OR w.slot_side = s.side THEN s.rid END,
+         CASE WHEN w.slot_side IS NULL THEN 'wait' WHEN w.slot_side = s.side THEN 'replace' ELSE 'pair' END,
+         s.side, s.rid, w.slot_rid
+  FROM walk w JOIN seq s ON s.ride_id = w.ride_id AND s.i = w.i + 1),
+last_step AS (SELECT ride_id, max(i) AS i FROM walk GROUP BY 1),
+pairs AS (
+  SELECT ride_id, CASE WHEN side = 'fare' THEN rid ELSE other_rid END AS fare_rid,
+         CASE WHEN side = 'ride' THEN rid ELSE other_rid END AS ride_rid
+  FROM walk WHERE kind = 'pair'),
+status AS (
+  SELECT side, rid, 'matched' AS status FROM walk WHERE kind = 'pair'
+  UNION ALL
+  SELECT CASE WHEN side = 'fare' THEN 'ride' ELSE 'fare' END, other_rid, 'matched' FROM walk WHERE kind = 'pair'
+  UNION ALL
+  SELECT side, other_rid, 'replaced' FROM walk WHERE kind = 'replace'
+  UNION ALL
+  SELECT w.slot_side, w.slot_rid, 'unmatched' FROM walk w JOIN last_step USING (ride_id, i)
+  WHERE w.slot_rid IS NOT NULL)
+"""
+
+
+def _ts(col: str) -> str:
+    return f"make_timestamp(epoch_us({col}))"
+
+
+_FARE_OUT = (f"f.ride_id, f.taxi_id, f.driver_id, {_ts('f.start_time')} AS start_time, f.payment_type, f.tip, "
+             f"f.tolls, f.total_fare, {_ts('f.ingest_time')} AS ingest_time")
+_RIDE_OUT = (f"r.ride_id, r.is_start, {_ts('r.start_time')} AS start_time, {_ts('r.end_time')} AS end_time, "
+             "r.start_lon, r.start_lat, r.end_lon, r.end_lat, r.passenger_cnt, r.taxi_id, r.driver_id, "
+             f"{_ts('r.ingest_time')} AS ingest_time")
+
+RIDE_FARE_JOIN_SQL = f"""
+SELECT f.ride_id, f.taxi_id AS f_taxi_id, f.driver_id AS f_driver_id, {_ts('f.start_time')} AS f_start_time,
+       f.payment_type, f.tip, f.tolls, f.total_fare, {_ts('f.ingest_time')} AS f_ingest_time,
+       r.taxi_id AS r_taxi_id, r.driver_id AS r_driver_id, {_ts('r.start_time')} AS r_start_time,
+       r.passenger_cnt, {_ts('r.ingest_time')} AS r_ingest_time
+FROM taxi_fares f JOIN taxi_rides r ON f.ride_id = r.ride_id
+WHERE r.is_start AND r.ride_id % 1000 <> 0
+"""
+
+PAIR_ONCE_SQL = _WALK_SQL + f"""
+SELECT p.ride_id, f.taxi_id AS f_taxi_id, f.driver_id AS f_driver_id, {_ts('f.start_time')} AS f_start_time,
+       f.payment_type, f.tip, f.tolls, f.total_fare, {_ts('f.ingest_time')} AS f_ingest_time,
+       r.taxi_id AS r_taxi_id, r.driver_id AS r_driver_id, {_ts('r.start_time')} AS r_start_time,
+       r.passenger_cnt, {_ts('r.ingest_time')} AS r_ingest_time
+FROM pairs p JOIN fares f ON f.rid = p.fare_rid JOIN rides r ON r.rid = p.ride_rid
+"""
+
+MATCHED_FARES_SQL = _WALK_SQL + f"""
+SELECT {_FARE_OUT} FROM status s JOIN fares f ON s.side = 'fare' AND s.rid = f.rid WHERE s.status = 'matched'
+"""
+
+UNMATCHED_FARES_SQL = _WALK_SQL + f"""
+SELECT {_FARE_OUT} FROM status s JOIN fares f ON s.side = 'fare' AND s.rid = f.rid WHERE s.status = 'unmatched'
+"""
+
+UNMATCHED_RIDES_SQL = _WALK_SQL + f"""
+SELECT {_RIDE_OUT} FROM status s JOIN rides r ON s.side = 'ride' AND s.rid = r.rid WHERE s.status = 'unmatched'
+"""
+
+RECONCILE_STATUS_SQL = _WALK_SQL + f"""
+SELECT 'fare' AS side, f.ride_id, f.driver_id, {_ts('f.ingest_time')} AS ingest_time, s.status
+FROM status s JOIN fares f ON s.side = 'fare' AND s.rid = f.rid
+UNION ALL
+SELECT 'ride' AS side, r.ride_id, r.driver_id, {_ts('r.ingest_time')} AS ingest_time, s.status
+FROM status s JOIN rides r ON s.side = 'ride' AND s.rid = r.rid
+"""
+
+PAIR_FIELD_MISMATCHES_SQL = _WALK_SQL + """
+SELECT p.ride_id, 'driver_id' AS field, CAST(f.driver_id AS VARCHAR) AS fare_value,
+       CAST(r.driver_id AS VARCHAR) AS ride_value
+FROM pairs p JOIN fares f ON f.rid = p.fare_rid JOIN rides r ON r.rid = p.ride_rid
+WHERE f.driver_id IS DISTINCT FROM r.driver_id
+UNION ALL
+SELECT p.ride_id, 'taxi_id', CAST(f.taxi_id AS VARCHAR), CAST(r.taxi_id AS VARCHAR)
+FROM pairs p JOIN fares f ON f.rid = p.fare_rid JOIN rides r ON r.rid = p.ride_rid
+WHERE f.taxi_id IS DISTINCT FROM r.taxi_id
+UNION ALL
+SELECT p.ride_id, 'start_time', strftime(timezone('UTC', f.start_time), '%Y-%m-%d %H:%M:%S'),
+       strftime(timezone('UTC', r.start_time), '%Y-%m-%d %H:%M:%S')
+FROM pairs p JOIN fares f ON f.rid = p.fare_rid JOIN rides r ON r.rid = p.ride_rid
+WHERE f.start_time IS DISTINCT FROM r.start_time
+"""
+
+_REVENUE_SQL = _WALK_SQL + """,
+matched AS (SELECT f.* FROM status s JOIN fares f ON s.side = 'fare' AND s.rid = f.rid WHERE s.status = 'matched'),
+revenue AS (
+  SELECT epoch_us(start_time) - epoch_us(start_time) % 1800000000 + k * 1800000000 AS we, driver_id,
+         CAST(sum(coalesce(total_fare, 0)) AS DECIMAL(22,2)) AS total, CAST(count(*) AS BIGINT) AS n_fares
+  FROM matched, range(1, 3) AS t(k) GROUP BY ALL),
+collapsed AS (
+  SELECT we, total, min(driver_id) AS driver_id,
+         CAST(row_number() OVER (PARTITION BY we ORDER BY total DESC) AS INTEGER) AS rnk
+  FROM revenue GROUP BY we, total),
+top AS (SELECT * FROM collapsed WHERE rnk <= 3)
+"""
+
+DRIVER_REVENUE_SQL = _REVENUE_SQL + """
+SELECT make_timestamp(we - 3600000000) AS window_start, make_timestamp(we) AS window_end, driver_id, total, n_fares
+FROM revenue
+"""
+
+TOP_DRIVERS_SQL = _REVENUE_SQL + """
+SELECT make_timestamp(we) AS window_end, rnk, driver_id, total FROM top
+"""
+
+TOP_DRIVERS_TIES_KEPT_SQL = _REVENUE_SQL + """
+SELECT make_timestamp(we) AS window_end,
+       CAST(row_number() OVER (PARTITION BY we ORDER BY total DESC, driver_id) AS INTEGER) AS rnk,
+       driver_id, total
+FROM revenue QUALIFY rnk <= 3
+"""
+
+COLLAPSED_TIE_DRIVERS_SQL = _REVENUE_SQL + """
+SELECT make_timestamp(r.we) AS window_end, t.rnk, r.driver_id, t.driver_id AS shown_driver_id, r.total
+FROM revenue r JOIN top t ON r.we = t.we AND r.total = t.total AND r.driver_id <> t.driver_id
+"""
+
+DRIVER_LEADERBOARD_APPEARANCES_SQL = _REVENUE_SQL + """
+SELECT driver_id, CAST(count(*) AS BIGINT) AS n_windows, CAST(count(*) FILTER (WHERE rnk = 1) AS BIGINT) AS n_first,
+       max(total) AS best_total, make_timestamp(min(we)) AS first_window_end
+FROM top GROUP BY driver_id
+"""
+
+LEADERBOARD_REPORT_SQL = _REVENUE_SQL + """
+SELECT make_timestamp(we) AS window_end, rnk,
+       'driverId: ' || driver_id || ' total' || chr(65306) || CAST(CAST(total AS FLOAT) AS VARCHAR) || ' at '
+       || strftime(make_timestamp(we), '%Y-%m-%d %H:%M:%S') || '.0' AS line
+FROM top
+"""
+
+UNMATCHED_BY_WINDOW_SQL = _WALK_SQL + """,
+placed AS (
+  SELECT s.side, s.status, coalesce(f.start_time, r.start_time) AS t
+  FROM status s LEFT JOIN fares f ON s.side = 'fare' AND s.rid = f.rid
+  LEFT JOIN rides r ON s.side = 'ride' AND s.rid = r.rid),
+windows AS (
+  SELECT epoch_us(t) - epoch_us(t) % 1800000000 + k * 1800000000 AS we, side, status
+  FROM placed, range(1, 3) AS t(k))
+SELECT make_timestamp(we) AS window_end, side,
+       CAST(count(*) FILTER (WHERE status = 'matched') AS BIGINT) AS n_matched,
+       CAST(count(*) FILTER (WHERE status = 'replaced') AS BIGINT) AS n_replaced,
+       CAST(count(*) FILTER (WHERE status = 'unmatched') AS BIGINT) AS n_unmatched,
+       count(*) FILTER (WHERE status = 'unmatched') / count(*) AS unmatched_share
+FROM windows GROUP BY we, side
+"""
+
+COMPLETED_RIDES_SQL = """
+WITH s AS (
+  SELECT ride_id, arg_min(struct_pack(driver_id, taxi_id, start_time, passenger_cnt),
+                          struct_pack(ingest_time, driver_id, taxi_id, start_time, passenger_cnt)) AS v
+  FROM taxi_rides WHERE is_start GROUP BY 1),
+e AS (
+  SELECT ride_id, arg_min(end_time, struct_pack(ingest_time, driver_id, taxi_id, start_time, end_time)) AS end_time
+  FROM taxi_rides WHERE NOT is_start GROUP BY 1)
+SELECT ride_id, v.driver_id, v.taxi_id, make_timestamp(epoch_us(v.start_time)) AS start_time,
+       make_timestamp(epoch_us(e.end_time)) AS end_time, v.passenger_cnt,
+       CAST((epoch_us(e.end_time) - epoch_us(v.start_time)) // 1000000 AS BIGINT) AS duration_s
+FROM s JOIN e USING (ride_id)
+"""

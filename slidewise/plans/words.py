@@ -142,3 +142,67 @@ def word_report(counts: DataFrame, printed_at: Column | None = None) -> DataFram
     stamp = printed_at if printed_at is not None else F.current_timestamp()
     out = counts.withColumn("printed_at", stamp)
     return out.withColumn("line", word_line(F.col("printed_at"), F.col("word"), F.col("cnt")))
+
+
+# SQL over the text_lines table (DuckDB dialect) stating what the word
+# queries return, independently of the plans above: words are extracted per
+# line, every occurrence is copied into each of its six windows and counted.
+
+_WORD_ROWS_SQL = """
+WITH occurrences AS (
+  SELECT epoch_us(ts) AS us, unnest(regexp_extract_all(value, '{pattern}')) AS word
+  FROM text_lines),
+counted AS (
+  SELECT us - us % 5000000 - k * 5000000 AS ws, word, count(*) AS cnt
+  FROM occurrences, range(0, 6) AS t(k)
+  GROUP BY ALL)
+"""
+
+TOKENIZE_SQL = """
+SELECT make_timestamp(epoch_us(ts)) AS ts, unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word
+FROM text_lines
+"""
+
+TOKENIZE_UNICODE_SQL = """
+SELECT make_timestamp(epoch_us(ts)) AS ts,
+       unnest(regexp_extract_all(value, '[\\p{L}\\p{M}\\p{Nd}_]+')) AS word
+FROM text_lines
+"""
+
+WORD_COUNT_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       word, CAST(cnt AS BIGINT) AS cnt
+FROM counted
+"""
+
+TOP_WORDS_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, word) AS INTEGER) AS rnk,
+       word, CAST(cnt AS BIGINT) AS cnt
+FROM counted
+QUALIFY rnk <= 2
+"""
+
+TOP_WORDS_CASCADE_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """,
+stamped AS (SELECT ws + 30000000 AS src_end, ws + 30000000 - 1 AS stamp, word, cnt FROM counted),
+regrouped AS (
+  SELECT stamp - stamp % 5000000 - k * 5000000 AS ws2, src_end, word, cnt
+  FROM stamped, range(0, 6) AS t(k))
+SELECT make_timestamp(ws2) AS window_start, make_timestamp(ws2 + 30000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY ws2 ORDER BY cnt DESC, src_end DESC, word) AS INTEGER) AS rnk,
+       word, CAST(cnt AS BIGINT) AS cnt, make_timestamp(src_end) AS source_window_end
+FROM regrouped
+QUALIFY rnk <= 2
+"""
+
+WINDOW_TOKEN_TOTALS_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """,
+line_windows AS (
+  SELECT epoch_us(ts) - epoch_us(ts) % 5000000 - k * 5000000 AS ws, count(*) AS n_lines
+  FROM text_lines, range(0, 6) AS t(k)
+  GROUP BY 1),
+token_windows AS (SELECT ws, sum(cnt) AS n_tokens, count(*) AS n_words FROM counted GROUP BY 1)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(n_lines AS BIGINT) AS n_lines, CAST(coalesce(n_tokens, 0) AS BIGINT) AS n_tokens,
+       CAST(coalesce(n_words, 0) AS BIGINT) AS n_words
+FROM line_windows LEFT JOIN token_windows USING (ws)
+"""
