@@ -20,7 +20,7 @@ from slidewise.operators.watermarks import behind_watermark, late_window_sums
 from slidewise.plans import reports, taxi, words
 from slidewise.session import ensure_utc, shared_dir
 from slidewise.sources.lines import write_lines
-from slidewise.sources.tables import feed_lines, read_table
+from slidewise.sources.tables import feed_lines, read_table, spread
 
 
 def _rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _fares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines", ["ts", "value"])
+    return spread(read_table(spark, folder, "text_lines", ["ts", "value"]))
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:

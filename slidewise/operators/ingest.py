@@ -123,15 +123,26 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     ``reason``.  One row per input row.
     """
     build, names = _PARSERS[source]
-    fields = split_fields(F.col("line"))
     cols, reason = build(F.col("_fields"))
     return (
-        lines.select(*LINE_KEYS, "line", fields.alias("_fields"))
+        with_fields(lines)
         .select(*LINE_KEYS, "line", *[c.alias(n) for n, c in cols.items()], reason.alias("reason"))
         .select(*LINE_KEYS, "line", *names, "reason")
     )
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with their split fields as ``_fields``, split once per line.
+
+    The split comes out of a one-row generator.  A filter on anything
+    derived from the fields (such as ``reason IS NULL``) cannot be pushed
+    below a generator, so it neither moves into the scan task ahead of a
+    repartition nor repeats the split inside every branch of the checks.
+    """
+    one = F.array(F.struct(split_fields(F.col("line")).alias("_fields")))
+    return lines.select(*LINE_KEYS, "line", F.inline(one))
+
+
 def valid_records(parsed: DataFrame, source: str) -> DataFrame:
     """The typed rows of lines that pass validation."""
     names = _PARSERS[source][1]

@@ -27,6 +27,7 @@ from slidewise.operators.pairing import consume_once, side_rows, walk_pairs
 from slidewise.plans import reports, taxi
 from slidewise.session import ensure_utc
 from slidewise.sources.lines import read_lines, write_lines
+from slidewise.sources.tables import spread
 
 RIDE_GLOB, FARE_GLOB = "rides*.gz", "fares*.gz"
 
@@ -36,8 +37,10 @@ def ingest_files(spark: SparkSession, feed_root: str, out: str, ride_glob: str =
     """Steps 1 and 2: typed rides and fares of the raw files, read back."""
     from slidewise.jobs import ingest_feed
     ensure_utc(spark)
-    rides, _ = ingest_feed(spark, read_lines(spark, feed_root, ride_glob), "ride", os.path.join(out, "rides"))
-    fares, _ = ingest_feed(spark, read_lines(spark, feed_root, fare_glob), "fare", os.path.join(out, "fares"))
+    rides, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, ride_glob)), "ride",
+                           os.path.join(out, "rides"))
+    fares, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, fare_glob)), "fare",
+                           os.path.join(out, "fares"))
     return rides, fares
 
 

@@ -13,6 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from slidewise.session import ensure_utc
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the scan yields fewer partitions than
+    the cluster has cores.
+
+    A small table stored as one row group scans as a single task, which
+    would then parse or tokenize every line alone.  Large inputs come as
+    many file splits and are left as they are, so no shuffle is added where
+    the scan is already parallel.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -27,4 +42,4 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 def feed_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """Raw lines of the ``ride`` or ``fare`` feed as landed in a table."""
     name = {"ride": "ride_lines", "fare": "fare_lines"}[source]
-    return read_table(spark, folder, name, ["file_name", "line_no", "line"])
+    return spread(read_table(spark, folder, name, ["file_name", "line_no", "line"]))
