@@ -5,12 +5,15 @@ A window of ``size`` starting every ``slide`` holds times ``t`` with
 
 Two plans compute a sliding sum:
 
-* **direct**: ``F.window`` copies each row into its windows (``Expand``),
-  then a partial and a final hash aggregate.  Best for small fan-out, like
-  the two windows of a sliding hour.
-* **panes**: rows are first summed into panes of ``gcd(size, slide)``,
-  and only the pane sums are copied into windows.  The copy then runs on
-  far fewer rows, which pays once fan-out is large (six windows per word).
+* **direct** (the default): ``F.window`` copies each row into its windows
+  (``Expand``) inside the map task, a partial hash aggregate combines them
+  there, and one shuffle feeds the final aggregate.
+* **panes**: rows are first summed into panes of ``gcd(size, slide)`` and
+  only the pane sums are copied into windows, at the price of a second
+  shuffle.  It ships less data only when the rows of one pane are spread
+  over many map tasks (input not clustered by time); with time-clustered
+  files, the common layout, the direct plan moves as little and runs one
+  stage fewer.
 
 Both are built-in expressions in whole-stage code generation.
 """
@@ -61,19 +64,15 @@ def sliding_sum(
     measures: dict[str, Column],
     size: str,
     slide: str,
-    panes: bool | None = None,
+    panes: bool = False,
 ) -> DataFrame:
     """Sum each measure per window and key.
 
     Output: ``window_start``, ``window_end``, the keys and one column per
     measure.  Only windows holding at least one row appear.  ``panes``
-    picks the plan; by default panes are used when a row falls in more than
-    two windows.
+    picks the plan (see the module notes).
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    fan_out = math.ceil(size_us / slide_us)
-    if panes is None:
-        panes = fan_out > 2
     names = list(measures)
     if not panes:
         w = F.window(F.col(time_col), size, slide)

@@ -1,10 +1,10 @@
 """Word analytics on a text-line stream: sliding word counts, per-window
 top words, trending words over overlapping windows and window totals.
 
-Plan shape: words are extracted in the JVM (``regexp_extract_all``), summed
-into 5-second panes with a partial aggregate, and only the pane sums are
-copied into their six 30-second windows before the second aggregate.  A hot
-word is therefore combined map-side twice before any shuffle.  Rankings use
+Plan shape: words are extracted in the JVM (``regexp_extract_all``), each
+occurrence is copied into its six 30-second windows inside the map task and
+combined there by a partial aggregate, so a hot word leaves each task as
+one row per window before the single shuffle.  Rankings use
 ``WindowGroupLimit``, so a window is never gathered whole.
 """
 

@@ -77,30 +77,17 @@ def test_golden_cascade(spark):
     assert set(got) == set(range(5, 65, 5))
 
 
-def brute_counts(rows):
-    counts = Counter()
-    for ts, text in rows:
-        us = int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) if ts.tzinfo is None \
-            else int(ts.timestamp() * 1_000_000)
-        pane = us - us % 5_000_000
-        for word in re.findall(r"[A-Za-z0-9_]+", text):
-            for k in range(6):
-                counts[(pane - 5_000_000 * k + 30_000_000, word)] += 1
-    return counts
-
-
 def test_counts_match_brute_force_on_the_table(spark, small):
     table = read_table(spark, small, "text_lines", ["ts", "value"])
     got = {(int(r["e"]), r["word"]): r["cnt"] for r in
            words.word_count(table).selectExpr("unix_micros(window_end) e", "word", "cnt").collect()}
-    rows = table.selectExpr("timestamp_micros(unix_micros(ts)) ts", "value").collect()
     expected = Counter()
     for r in table.selectExpr("unix_micros(ts) us", "value").collect():
         pane = r["us"] - r["us"] % 5_000_000
         for word in re.findall(r"[A-Za-z0-9_]+", r["value"]):
             for k in range(6):
                 expected[(pane - 5_000_000 * k + 30_000_000, word)] += 1
-    assert rows
+    assert expected
     assert got == dict(expected)
 
 
@@ -145,3 +132,18 @@ def test_ranking_plans_limit_rows_before_the_shuffle(spark, small):
     plan = words.top_words(words.word_count(table))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pane_plan_equals_the_direct_plan(spark, small):
+    from pyspark.sql import functions as F
+
+    from slidewise.operators.windows import sliding_sum
+    tokens = words.tokenize(read_table(spark, small, "text_lines", ["ts", "value"]))
+    one = {"cnt": F.lit(1).cast("bigint")}
+    direct = sliding_sum(tokens, "ts", ["word"], one, "30 seconds", "5 seconds")
+    panes = sliding_sum(tokens, "ts", ["word"], one, "30 seconds", "5 seconds", panes=True)
+    assert direct.count() == panes.count()
+    assert direct.exceptAll(panes).count() == 0
+    uneven_direct = sliding_sum(tokens, "ts", ["word"], one, "25 seconds", "10 seconds")
+    uneven_panes = sliding_sum(tokens, "ts", ["word"], one, "25 seconds", "10 seconds", panes=True)
+    assert uneven_direct.exceptAll(uneven_panes).count() == 0 and uneven_panes.exceptAll(uneven_direct).count() == 0
