@@ -128,7 +128,8 @@ def _step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, order:
                        F.col("next_fare").dropFields(*extra).alias("next_fare"),
                        F.col("next_ride").dropFields(*extra).alias("next_ride")).persist()
     try:
-        batch_max = batch.agg(F.max("start_time")).first()[0]
+        event_time = F.coalesce(F.col("fare.start_time"), F.col("ride.start_time"))
+        batch_max = walk.agg(F.max(event_time)).first()[0]
         newest = max([v for v in (seen_max, batch_max) if v is not None], default=None)
         pairs = walk.where("opens_pair").select(
             F.col("_key").alias("ride_id"),
