@@ -62,6 +62,13 @@ def pair_columns(df: DataFrame, fare, ride, key: str = "ride_id") -> DataFrame:
     )
 
 
+# A key whose rows pass this many is walked in time chunks on many tasks.
+HOT_KEY_ROWS = 5_000_000
+# Share of rows sampled to find hot keys, and rows per chunk of a hot key.
+HOT_KEY_SAMPLE = 0.01
+ROWS_PER_CHUNK = 1_000_000
+
+
 def consume_once(
     fares: DataFrame,
     rides: DataFrame,
@@ -70,6 +77,9 @@ def consume_once(
     timeout_seconds: int | None = None,
     time_col: str | None = None,
     watermark_col: str | None = None,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
+    sample_fraction: float = HOT_KEY_SAMPLE,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> DataFrame:
     """The consume-once walk of both sides, one output row per input row.
 
@@ -79,6 +89,11 @@ def consume_once(
     ``timeout_seconds`` each row needs ``time_col`` (its event time) and
     ``watermark_col`` (the watermark at its arrival).
 
+    Keys found by a sample to hold more than ``hot_key_rows`` rows are cut
+    into chunks of about ``rows_per_chunk`` rows by the first order column
+    and walked chunk by chunk in parallel (see :func:`_chunked_walk`);
+    ``hot_key_rows=None`` walks every key in one task.
+
     Output columns: ``_key``, ``side`` (``fare`` or ``ride``), ``fare`` and
     ``ride`` (the row as a struct on its side, NULL on the other), ``status``
     (``matched``, ``replaced``, ``expired`` or ``unmatched`` for a row still
@@ -99,22 +114,63 @@ def consume_once(
 
     both = tagged(fares, FARE_SIDE, "fare").unionByName(
         tagged(rides, RIDE_SIDE, "ride"), allowMissingColumns=True)
-    sort_cols = [F.col(SIDE) if c == SIDE else F.col(f"_o_{c}") for c in order]
-    w = Window.partitionBy("_key").orderBy(*sort_cols, F.col("fare"), F.col("ride"))
-    idx = F.row_number().over(w)
+    spec = _WalkSpec(order, timeout_seconds, time_col, watermark_col)
+    hot = _hot_keys(both, hot_key_rows, sample_fraction) if hot_key_rows else []
+    if not hot:
+        return _finish(_local_walk(both, ["_key"], spec))
+    hot_df = both.sparkSession.createDataFrame([(k,) for k in hot], both.select("_key").schema)
+    normal = both.join(F.broadcast(hot_df), "_key", "left_anti")
+    heavy = both.join(F.broadcast(hot_df), "_key", "left_semi")
+    return _finish(_local_walk(normal, ["_key"], spec)).unionByName(
+        _chunked_walk(heavy, spec, rows_per_chunk))
+
+
+class _WalkSpec:
+    def __init__(self, order, timeout_seconds, time_col, watermark_col):
+        self.order = order
+        self.timeout = timeout_seconds
+        self.time_col = time_col
+        self.watermark_col = watermark_col
+
+    @property
+    def expiring(self) -> bool:
+        return self.timeout is not None
+
+    def sort_cols(self) -> list[Column]:
+        cols = [F.col(SIDE) if c == SIDE else F.col(f"_o_{c}") for c in self.order]
+        return [*cols, F.col("fare"), F.col("ride")]
+
+    def deadline(self, t: Column) -> Column:
+        return t + F.expr(f"INTERVAL {int(self.timeout)} SECONDS")
+
+
+def _hot_keys(both: DataFrame, hot_key_rows: int, fraction: float) -> list:
+    """Keys whose sampled count marks them as holding more than
+    ``hot_key_rows`` rows.  The list is at most rows / ``hot_key_rows``
+    long, so it is safe to collect and broadcast."""
+    sampled = both.select("_key").sample(withReplacement=False, fraction=fraction, seed=11)
+    limit = max(1.0, hot_key_rows * fraction)
+    counts = sampled.groupBy("_key").count().where(F.col("count") >= limit)
+    return [r["_key"] for r in counts.select("_key").collect()]
+
+
+def _local_walk(both: DataFrame, parts: list[str], spec: _WalkSpec) -> DataFrame:
+    """The closed-form walk inside each group of ``parts``, with its
+    intermediate columns: row index, run start, boundary and expiry flags
+    and the next row."""
+    w = Window.partitionBy(*parts).orderBy(*spec.sort_cols())
     boundary = (F.col("_idx") == 1) | (F.lag(SIDE).over(w) == F.col(SIDE))
     expired = F.lit(False)
-    if expiring:
-        deadline = F.lag(F.col(f"_o_{time_col}")).over(w) + F.expr(
-            f"INTERVAL {int(timeout_seconds)} SECONDS")
-        expired = F.coalesce(deadline <= F.col(f"_o_{watermark_col}"), F.lit(False))
+    if spec.expiring:
+        prev_t = F.lag(F.col(f"_o_{spec.time_col}")).over(w)
+        expired = F.coalesce(spec.deadline(prev_t) <= F.col(f"_o_{spec.watermark_col}"), F.lit(False))
     walk = (
-        both.withColumn("_idx", idx)
+        both.withColumn("_idx", F.row_number().over(w))
         .withColumn("_expired", expired)
         .withColumn("_boundary", boundary | F.col("_expired"))
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walk = walk.select(
+    return walk.select(
         "*",
         F.max(F.when(F.col("_boundary"), F.col("_idx"))).over(running).alias("_start"),
         F.lead("_boundary").over(w).alias("_next_boundary"),
@@ -122,6 +178,14 @@ def consume_once(
         F.lead("fare").over(w).alias("next_fare"),
         F.lead("ride").over(w).alias("next_ride"),
     )
+
+
+def _side_name() -> Column:
+    return F.when(F.col(SIDE) == FARE_SIDE, F.lit("fare")).otherwise(F.lit("ride"))
+
+
+def _finish(walk: DataFrame) -> DataFrame:
+    """Statuses of a walk whose groups are whole keys."""
     pos = F.col("_idx") - F.col("_start") + 1
     even = (pos % 2) == 0
     last_in_run = F.coalesce(F.col("_next_boundary"), F.lit(True))
@@ -132,10 +196,9 @@ def consume_once(
         .when(F.col("_next_expired"), F.lit(EXPIRED))
         .otherwise(F.lit(REPLACED))
     )
-    side_name = F.when(F.col(SIDE) == FARE_SIDE, F.lit("fare")).otherwise(F.lit("ride"))
     return walk.select(
         "_key",
-        side_name.alias("side"),
+        _side_name().alias("side"),
         "fare",
         "ride",
         status.alias("status"),
@@ -145,6 +208,108 @@ def consume_once(
     )
 
 
+def _chunked_walk(both: DataFrame, spec: _WalkSpec, rows_per_chunk: int) -> DataFrame:
+    """The walk of hot keys, split into chunks by ranges of the first order
+    column, so a key's rows spread over many tasks.
+
+    Every chunk is walked as if it started with an empty slot.  Only one
+    thing crosses a chunk border: whether the chunk's last row is still
+    waiting.  If it is, and the next chunk's first row is of the other side
+    and does not expire it, the two pair and the parity of the next chunk's
+    first run flips.  Whether chunk ``c`` ends with a waiting row is, as a
+    function of whether chunk ``c - 1`` did, a constant, the identity or a
+    negation, so a running "last constant, then parity of negations" over
+    the chunk table (one row per chunk) settles every border.
+    """
+    first = spec.order[0]
+    t0 = F.col(f"_o_{first}")
+    t0_num = F.unix_micros(t0) if dict(both.dtypes)[f"_o_{first}"] == "timestamp" else t0.cast("bigint")
+    stats = both.select("_key", t0_num.alias("_t0")).groupBy("_key").agg(
+        F.min("_t0").alias("_lo"), F.max("_t0").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_chunk)))
+    width = (F.col("_hi") - F.col("_lo") + 1) / n_chunks
+    stats = stats.select("_key", "_lo", width.alias("_width"), n_chunks.alias("_chunks"))
+    chunked = both.withColumn("_t0", t0_num).join(F.broadcast(stats), "_key").withColumn(
+        "_chunk", F.least(F.col("_chunks") - 1, F.floor((F.col("_t0") - F.col("_lo")) / F.col("_width")))
+        .cast("bigint")).drop("_t0", "_lo", "_width", "_chunks")
+    local = _local_walk(chunked, ["_key", "_chunk"], spec)
+
+    p = F.col("_idx") - F.col("_start") + 1
+    t_col = F.col(f"_o_{spec.time_col}") if spec.expiring else F.lit(None).cast("timestamp")
+    wm_col = F.col(f"_o_{spec.watermark_col}") if spec.expiring else F.lit(None).cast("timestamp")
+    summary = local.groupBy("_key", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct(F.col(SIDE).alias("side"), wm_col.alias("wm"), "fare", "ride"), "_idx").alias("_first"),
+        F.max_by(F.struct(F.col(SIDE).alias("side"), t_col.alias("t"), ((p % 2) == 1).alias("waiting")),
+                 "_idx").alias("_last"),
+        F.count(F.when(F.col("_boundary") & (F.col("_idx") > 1), 1)).alias("_inner_bounds"),
+    )
+    w = Window.partitionBy("_key").orderBy("_chunk")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_side, prev_t = F.lag("_last.side").over(w), F.lag("_last.t").over(w)
+    expired = F.lit(False)
+    if spec.expiring:
+        expired = F.coalesce(spec.deadline(prev_t) <= F.col("_first.wm"), F.lit(False))
+    chain = summary.select(
+        "*",
+        expired.alias("_exp"),
+        (prev_side.isNotNull() & ~expired & (prev_side != F.col("_first.side"))).alias("_m"),
+    )
+    single_run = F.col("_inner_bounds") == 0
+    is_const = ~(single_run & F.col("_m"))
+    waiting_local = F.col("_last.waiting")
+    chain = chain.select(
+        "*",
+        F.last(F.when(is_const, waiting_local), ignorenulls=True).over(running).alias("_const"),
+        F.sum(F.when(~is_const & waiting_local, 1).otherwise(0)).over(running).alias("_negs"),
+    ).select(
+        "*",
+        F.max(F.when(is_const, F.col("_negs"))).over(running).alias("_negs_at_const"),
+    )
+    odd_negs = ((F.col("_negs") - F.coalesce(F.col("_negs_at_const"), F.lit(0))) % 2) == 1
+    waiting = F.coalesce(F.col("_const"), F.lit(False)) != odd_negs
+    chain = chain.withColumn("_waiting", waiting)
+    incoming = F.coalesce(F.lag("_waiting").over(w), F.lit(False))
+    border = (
+        F.when(~incoming, F.lit(None).cast("string"))
+        .when(F.col("_exp"), F.lit(EXPIRED))
+        .when(~F.col("_m"), F.lit(REPLACED))
+        .otherwise(F.lit(MATCHED))
+    )
+    chain = chain.select("_key", "_chunk", "_n", (incoming & F.col("_m")).alias("_flip"),
+                         border.alias("_border"), "_first")
+    chunk_info = chain.select(
+        "_key", "_chunk", "_n", "_flip",
+        F.lead("_border").over(w).alias("_next_border"),
+        F.lead("_first.fare").over(w).alias("_next_first_fare"),
+        F.lead("_first.ride").over(w).alias("_next_first_ride"),
+        F.lead("_chunk").over(w).isNull().alias("_last_chunk"),
+    )
+    rows = local.join(chunk_info, ["_key", "_chunk"])
+    in_first_run = F.col("_start") == 1
+    eff = p + F.when(F.col("_flip") & in_first_run, 1).otherwise(0)
+    even = (eff % 2) == 0
+    chunk_last = F.col("_idx") == F.col("_n")
+    last_in_run = F.coalesce(F.col("_next_boundary"), F.lit(True))
+    status = (
+        F.when(even, F.lit(MATCHED))
+        .when(~last_in_run, F.lit(MATCHED))
+        .when(~chunk_last, F.when(F.col("_next_expired"), F.lit(EXPIRED)).otherwise(F.lit(REPLACED)))
+        .when(F.col("_last_chunk"), F.lit(UNMATCHED))
+        .otherwise(F.col("_next_border"))
+    )
+    return rows.select(
+        "_key",
+        _side_name().alias("side"),
+        "fare",
+        "ride",
+        status.alias("status"),
+        (~even & (status == MATCHED)).alias("opens_pair"),
+        F.when(chunk_last, F.col("_next_first_fare")).otherwise(F.col("next_fare")).alias("next_fare"),
+        F.when(chunk_last, F.col("_next_first_ride")).otherwise(F.col("next_ride")).alias("next_ride"),
+    )
+
+
 def walk_pairs(walk: DataFrame) -> DataFrame:
     """One row per pair of a walk: ``_key``, ``fare`` and ``ride`` structs."""
     return walk.where("opens_pair").select(

@@ -122,7 +122,8 @@ def _step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, order:
     kwargs = {}
     if timeout_s is not None:
         kwargs = dict(timeout_seconds=timeout_s, time_col="start_time", watermark_col="_wm")
-    walk = consume_once(fares, rides, "ride_id", ["_epoch", *order], **kwargs)
+    # A micro-batch is bounded by the trigger, so keys are not split here.
+    walk = consume_once(fares, rides, "ride_id", ["_epoch", *order], hot_key_rows=None, **kwargs)
     clean = [F.col("fare").dropFields(*extra).alias("fare"), F.col("ride").dropFields(*extra).alias("ride")]
     walk = walk.select("_key", "side", "status", "opens_pair", *clean,
                        F.col("next_fare").dropFields(*extra).alias("next_fare"),

@@ -7,6 +7,8 @@ import itertools
 import random
 from collections import defaultdict
 
+import pytest
+
 from slidewise.operators.events import start_rides
 from slidewise.operators.pairing import SIDE, consume_once, walk_pairs
 from slidewise.plans import taxi
@@ -24,11 +26,11 @@ def side_frames(spark, rows, with_time=False):
     return spark.createDataFrame(fares, schema), spark.createDataFrame(rides, schema)
 
 
-def spark_walk(spark, rows, timeout=None):
+def spark_walk(spark, rows, timeout=None, **split):
     fares, rides = side_frames(spark, rows, timeout is not None)
-    kwargs = {}
+    kwargs = dict(split)
     if timeout is not None:
-        kwargs = dict(timeout_seconds=timeout, time_col="t", watermark_col="wm")
+        kwargs.update(timeout_seconds=timeout, time_col="t", watermark_col="wm")
     w = consume_once(fares, rides, "key", ["seq", SIDE], **kwargs)
     pairs = sorted((r["fare"]["id"], r["ride"]["id"]) for r in walk_pairs(w).collect())
     status = {(r["fare"] or r["ride"])["id"]: r["status"] for r in w.collect()}
@@ -83,6 +85,55 @@ def test_every_short_sequence_matches_the_state_machine(spark):
     assert spark_walk(spark, rows) == model_walk(rows)
 
 
+# Every key counts as hot and is cut into chunks of about two or three rows.
+SPLIT_EVERY_KEY = [dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=2),
+                   dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=3)]
+
+
+def all_sequences(max_len):
+    rows, rid, key = [], 0, 0
+    for n in range(1, max_len + 1):
+        for seq in itertools.product("FR", repeat=n):
+            for i, s in enumerate(seq):
+                rows.append((key, i, "fare" if s == "F" else "ride", rid))
+                rid += 1
+            key += 1
+    return rows
+
+
+@pytest.mark.parametrize("split", SPLIT_EVERY_KEY)
+def test_chunked_hot_keys_match_the_state_machine(spark, split):
+    rows = all_sequences(8)
+    assert spark_walk(spark, rows, **split) == model_walk(rows)
+
+
+def random_timed_rows(seed, n_keys=300, max_rows=7):
+    rng = random.Random(seed)
+    rows, rid = [], 0
+    for key in range(n_keys):
+        t = T0
+        for i in range(rng.randint(1, max_rows)):
+            t = t + dt.timedelta(minutes=rng.randint(0, 9))
+            wm = None if rng.random() < 0.1 else t + dt.timedelta(minutes=rng.randint(-5, 25))
+            rows.append((key, i, rng.choice(["fare", "ride"]), rid, t, wm))
+            rid += 1
+    return rows
+
+
+@pytest.mark.parametrize("split", SPLIT_EVERY_KEY)
+def test_chunked_hot_keys_with_expiry_match_the_state_machine(spark, split):
+    rows = random_timed_rows(23, n_keys=200, max_rows=12)
+    assert spark_walk(spark, rows, timeout=600, **split) == model_walk(rows, timeout=600)
+
+
+def test_one_hot_key_among_small_ones(spark):
+    rng = random.Random(5)
+    rows = [(0, i, rng.choice(["fare", "ride"]), i) for i in range(400)]
+    rows += [(k, j, s, 1000 + 2 * k + j) for k in range(1, 60) for j, s in enumerate(["fare", "ride"])]
+    split = dict(hot_key_rows=100, sample_fraction=1.0, rows_per_chunk=37)
+    assert spark_walk(spark, rows, **split) == model_walk(rows)
+
+
 def test_expiry_matches_the_state_machine(spark):
     rng = random.Random(7)
     rows, rid = [], 0
