@@ -3,17 +3,20 @@
 The watermark seen by a record is the greatest event time among records
 that arrived strictly before it.  That is a prefix maximum over the whole
 arrival order, which a plain ``Window.orderBy`` would compute in a single
-task.  Here it is split in two levels:
-
-1. arrivals are cut into buckets of ``bucket`` width; each bucket's maximum
-   is a partial aggregate, and the running maximum over earlier buckets is
-   taken on that small table (one row per bucket, bounded by the time span
-   and not by the number of records);
-2. inside a bucket, a range frame over arrival microseconds gives the
-   maximum of strictly earlier arrivals, partitioned by bucket.
-
-The two parts are joined by bucket; adaptive execution broadcasts the
-bucket table when its measured size allows and shuffles otherwise.
+task.  Here it is computed on a hierarchy of time levels, so that no group
+is larger than the time resolution allows, however the rows are skewed:
+
+1. rows collapse to distinct arrival instants (a partial aggregate, so an
+   instant holding a third of all rows is combined map-side), since rows
+   arriving at the same instant see the same watermark;
+2. the running maximum over earlier instants is split into three parts:
+   earlier instants of the same second (at most 10^6 per group at
+   microsecond resolution), earlier seconds of the same minute (at most
+   60), and earlier minutes (one row per minute of the time span, the only
+   ungrouped window, bounded by the span and not by the data);
+3. the instant table is joined back to the rows by arrival instant; the
+   per-second and per-minute tables are small and adaptive execution
+   broadcasts them when their measured size allows.
 """
 
 from __future__ import annotations
@@ -23,32 +26,54 @@ from pyspark.sql import functions as F
 
 from slidewise.operators.windows import assign_windows, duration_us
 
+_SECOND_US = 1_000_000
+_MINUTE_US = 60_000_000
+
+
+def instant_watermarks(df: DataFrame, arrival_col: str, time_col: str) -> DataFrame:
+    """One row per distinct arrival instant ``_arr_us`` (epoch microseconds)
+    with ``_wm``: the greatest ``time_col`` of strictly earlier arrivals."""
+    instants = df.groupBy(F.unix_micros(F.col(arrival_col)).alias("_arr_us")).agg(
+        F.max(time_col).alias("_m"))
+    instants = instants.select(
+        "_arr_us", "_m",
+        F.floor(F.col("_arr_us") / _SECOND_US).cast("bigint").alias("_sec"),
+        F.floor(F.col("_arr_us") / _MINUTE_US).cast("bigint").alias("_min"),
+    )
+    before = Window.unboundedPreceding, -1
+    per_second = instants.groupBy("_sec", "_min").agg(F.max("_m").alias("_ms"))
+    per_minute = per_second.groupBy("_min").agg(F.max("_ms").alias("_mm"))
+    minutes = per_minute.select(
+        "_min", F.max("_mm").over(Window.orderBy("_min").rowsBetween(*before)).alias("_before_min"))
+    seconds = per_second.select(
+        "_sec",
+        F.max("_ms").over(Window.partitionBy("_min").orderBy("_sec").rowsBetween(*before)).alias("_before_sec"))
+    within = Window.partitionBy("_sec").orderBy("_arr_us").rowsBetween(*before)
+    marks = instants.select("_arr_us", "_sec", "_min", F.max("_m").over(within).alias("_before_us"))
+    return (
+        marks.join(seconds, "_sec", "left").join(minutes, "_min", "left")
+        .select("_arr_us", F.greatest("_before_min", "_before_sec", "_before_us").alias("_wm"))
+    )
+
 
-def with_watermark_before(df: DataFrame, arrival_col: str, time_col: str, out_col: str = "watermark",
-                          bucket: str = "1 minute") -> DataFrame:
+def with_watermark_before(df: DataFrame, arrival_col: str, time_col: str,
+                          out_col: str = "watermark") -> DataFrame:
     """Add ``out_col``: the greatest ``time_col`` among rows whose
     ``arrival_col`` is strictly smaller, NULL for the earliest arrivals."""
-    bucket_us = duration_us(bucket)
-    arrival_us = F.unix_micros(F.col(arrival_col))
-    tagged = df.select("*", arrival_us.alias("_arr_us")).withColumn(
-        "_bucket", F.floor(F.col("_arr_us") / F.lit(bucket_us)).cast("bigint"))
-    per_bucket = tagged.groupBy("_bucket").agg(F.max(time_col).alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_prior_max"))
-    within = Window.partitionBy("_bucket").orderBy("_arr_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_local_max", F.max(time_col).over(within))
+    marks = instant_watermarks(df, arrival_col, time_col)
     return (
-        local.join(prior, "_bucket", "left")
-        .withColumn(out_col, F.greatest("_prior_max", "_local_max"))
-        .drop("_bucket", "_arr_us", "_prior_max", "_local_max")
+        df.withColumn("_arr_us", F.unix_micros(F.col(arrival_col)))
+        .join(marks, "_arr_us", "left")
+        .withColumnRenamed("_wm", out_col)
+        .drop("_arr_us")
     )
 
 
-def behind_watermark(df: DataFrame, arrival_col: str = "ingest_time", time_col: str = "start_time",
-                     bucket: str = "1 minute") -> DataFrame:
+def behind_watermark(df: DataFrame, arrival_col: str = "ingest_time",
+                     time_col: str = "start_time") -> DataFrame:
     """Rows whose event time is earlier than the greatest event time of
     earlier arrivals, with ``behind_s`` the gap in whole seconds."""
-    marked = with_watermark_before(df, arrival_col, time_col, "_wm", bucket)
+    marked = with_watermark_before(df, arrival_col, time_col, "_wm")
     return (
         marked.where(F.col(time_col) < F.col("_wm"))
         .withColumn("behind_s", F.unix_seconds("_wm") - F.unix_seconds(time_col))
@@ -58,7 +83,7 @@ def behind_watermark(df: DataFrame, arrival_col: str = "ingest_time", time_col:
 
 def late_window_sums(df: DataFrame, value_col: str, arrival_col: str = "ingest_time",
                      time_col: str = "start_time", size: str = "1 hour", slide: str = "30 minutes",
-                     delay: str = "0 seconds", bucket: str = "1 minute") -> DataFrame:
+                     delay: str = "0 seconds") -> DataFrame:
     """Sliding-window sums where a record only counts in windows still open
     at its arrival.
 
@@ -69,8 +94,7 @@ def late_window_sums(df: DataFrame, value_col: str, arrival_col: str = "ingest_t
     ``n_late`` late.
     """
     delay_us = duration_us(delay)
-    marked = with_watermark_before(df.select(arrival_col, time_col, value_col), arrival_col, time_col,
-                                   "_wm", bucket)
+    marked = with_watermark_before(df.select(arrival_col, time_col, value_col), arrival_col, time_col, "_wm")
     marked = marked.withColumn("_wm", F.col("_wm") - F.expr(f"INTERVAL {delay_us} MICROSECONDS"))
     windows = assign_windows(marked, time_col, size, slide)
     on_time = F.col("_wm").isNull() | (F.col("window_end") > F.col("_wm"))

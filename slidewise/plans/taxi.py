@@ -204,8 +204,7 @@ def leaderboard_appearances(top: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- time-bounded pairing
 
-def pair_once_expiring(rides: DataFrame, fares: DataFrame, timeout_s: int = MATCH_TOLERANCE_S,
-                       bucket: str = "1 minute") -> DataFrame:
+def pair_once_expiring(rides: DataFrame, fares: DataFrame, timeout_s: int = MATCH_TOLERANCE_S) -> DataFrame:
     """The consume-once walk where a waiting row expires once the watermark
     (greatest start time of earlier arrivals, both sides, any ride) reaches
     its start time plus ``timeout_s``."""
@@ -216,7 +215,7 @@ def pair_once_expiring(rides: DataFrame, fares: DataFrame, timeout_s: int = MATC
         starts.select("ingest_time", "start_time", F.struct(*RIDE_COLUMNS).alias("ride")),
         allowMissingColumns=True,
     )
-    marked = with_watermark_before(both, "ingest_time", "start_time", "_wm", bucket)
+    marked = with_watermark_before(both, "ingest_time", "start_time", "_wm")
     f = marked.where(F.col("fare").isNotNull()).select("fare.*", "_wm")
     r = marked.where(F.col("ride").isNotNull()).select("ride.*", "_wm")
     return consume_once(f, r, "ride_id", TABLE_ARRIVAL, timeout_seconds=timeout_s,

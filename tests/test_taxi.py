@@ -113,7 +113,7 @@ def test_late_fares_miss_closed_windows(spark):
 def test_behind_watermark_matches_brute_force(spark, small):
     fares = read_table(spark, small, "taxi_fares", ["ride_id", "start_time", "ingest_time"])
     got = sorted((r["ride_id"], r["ingest_time"], r["behind_s"]) for r in
-                 behind_watermark(fares, bucket="10 minutes").collect())
+                 behind_watermark(fares).collect())
     rows = sorted(fares.collect(), key=lambda r: r["ingest_time"])
     expected = []
     for r in rows:
@@ -178,3 +178,24 @@ def test_hidden_and_shown_drivers_cover_the_kept_totals(spark, medium):
                               if (r["window_end"], r["total"]) in top
                               and top[(r["window_end"], r["total"])] != r["driver_id"])
     revenue.unpersist()
+
+
+def test_watermark_with_crowded_instants_matches_brute_force(spark):
+    # Made-up arrivals: many rows share one instant, one second or one minute.
+    t0 = dt.datetime(2024, 3, 4, 12, 0, 0)
+    import random
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):
+        arrival = t0 + dt.timedelta(microseconds=rng.choice([0, 0, 0, 5, 999_999, 1_000_000, 59_999_999,
+                                                              60_000_000, 61_000_123, rng.randint(0, 10**9)]))
+        start = t0 + dt.timedelta(seconds=rng.randint(-3600, 3600))
+        rows.append((i, 1, start, arrival))
+    fares = spark.createDataFrame(rows, "ride_id long, driver_id long, start_time timestamp, ingest_time timestamp")
+    got = sorted((r["ride_id"], r["behind_s"]) for r in behind_watermark(fares).collect())
+    expected = []
+    for r in rows:
+        earlier = [x[2] for x in rows if x[3] < r[3]]
+        if earlier and max(earlier) > r[2]:
+            expected.append((r[0], int((max(earlier) - r[2]).total_seconds())))
+    assert got == sorted(expected)
