@@ -10,6 +10,8 @@ it.  Counts run on Spark's state store:
 * :func:`start_live_counts` in **update** mode emits every changed count in
   each micro-batch; the latest row per window and word is the current
   count (:func:`latest_counts`).
+* :func:`start_totals` in **append** mode emits, once per window, its lines,
+  word occurrences and distinct words.
 
 Rankings run on each micro-batch of finalized windows with the batch
 operators.  The trending cascade regroups those rows across micro-batches:
@@ -26,6 +28,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slidewise.functions.text import words as line_words
 from slidewise.plans import words
 from slidewise.session import ensure_utc
 from slidewise.streaming import state
@@ -45,6 +48,7 @@ LINES_SCHEMA = "ts timestamp, value string"
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
 TOP_SCHEMA = "window_start timestamp, window_end timestamp, rnk int, word string, cnt bigint"
 TRENDING_SCHEMA = TOP_SCHEMA + ", source_window_end timestamp"
+TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, n_lines bigint, n_tokens bigint, n_words bigint"
 DEFAULT_DELAY = "1 hour"
 
 
@@ -107,6 +111,40 @@ def start_live_counts(spark: SparkSession, lines_dir: str, control_dir: str, out
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def start_totals(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
+                 delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
+                 available_now: bool = True):
+    """Per window, lines, word occurrences and distinct words, each window
+    written once to ``out`` when the watermark passes its end.
+
+    Every line yields one row with a NULL word (the line itself) and one row
+    per word, from a single generator, so the source is read once.  One
+    state-store aggregation counts rows per window and word, partially
+    aggregated before the shuffle; a window's groups all close in the same
+    micro-batch, which folds them into its totals without further state.
+    """
+    ensure_utc(spark)
+    lines = with_control(spark, file_stream(spark, lines_dir, LINES_SCHEMA, max_files_per_trigger),
+                         control_dir).withWatermark("ts", delay)
+    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")),
+                                                 line_words(F.col("value")))).alias("word"))
+    counts = rows.groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
+    counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                           "word", F.col("count").alias("cnt"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        is_word = F.col("word").isNotNull()
+        totals = batch.where(~is_marker("window_end")).groupBy("window_start", "window_end").agg(
+            F.coalesce(F.sum(F.when(~is_word, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_lines"),
+            F.coalesce(F.sum(F.when(is_word, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_tokens"),
+            F.count("word").cast("bigint").alias("n_words"))
+        write_once(totals, os.path.join(out, f"batch={batch_id}"))
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(write) \
+        .option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current count of every window and word of a live-count output:
     per window and word, the row of the latest micro-batch."""

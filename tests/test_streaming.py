@@ -60,13 +60,14 @@ def union_all(frames):
 
 
 def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches):
-    src, ctl, out_c, ck_c, out_t, ck_t, out_l, ck_l = folders(
-        scratch, "src", "ctl", "counts", "ck_counts", "trend", "ck_trend", "live", "ck_live")
+    src, ctl, out_c, ck_c, out_t, ck_t, out_l, ck_l, out_s, ck_s = folders(
+        scratch, "src", "ctl", "counts", "ck_counts", "trend", "ck_trend", "live", "ck_live", "sums", "ck_sums")
     os.makedirs(src)
     runs = [
         (stream_words.start_counts, out_c, ck_c, {}),
         (stream_words.start_trending, out_t, ck_t, {}),
         (stream_words.start_live_counts, out_l, ck_l, {}),
+        (stream_words.start_totals, out_s, ck_s, {}),
     ]
     drop_file(spark, text_batches[0], src, 0)
     for start, out, ck, kw in runs:
@@ -91,6 +92,10 @@ def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches)
     cascade = words.top_words_cascade(expected)
     assert trend.count() == cascade.count()
     assert trend.exceptAll(cascade).count() == 0
+    sums = read_batches(spark, out_s, stream_words.TOTALS_SCHEMA)
+    totals = words.window_token_totals(lines)
+    assert sums.count() == totals.count()
+    assert sums.exceptAll(totals).count() == 0 and totals.exceptAll(sums).count() == 0
 
 
 FARE_SCHEMA = pairing.FARES_SCHEMA
