@@ -59,19 +59,36 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return pairs_layout(walk_pairs(pair_once_walk(rides, fares)))
 
 
+def _arrival_only(df: DataFrame, order: list[str]) -> DataFrame:
+    """The key and arrival-order columns of one side.
+
+    A walk that returns only the other side's rows needs no more: statuses
+    follow from the sequence of sides per ride, and trimming can only
+    reorder rows of this side that tie on every order column, which sit
+    next to each other.  The ride-id shuffle then carries a few columns of
+    this side instead of whole rows.
+    """
+    return df.select("ride_id", *[c for c in order if c != SIDE])
+
+
+def _fare_walk(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    return consume_once(fares, _arrival_only(start_rides(rides), TABLE_ARRIVAL), "ride_id", TABLE_ARRIVAL)
+
+
 def matched_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """The fare of each consume-once pair, fare columns unchanged."""
-    return side_rows(pair_once_walk(rides, fares), "fare", ["matched"])
+    return side_rows(_fare_walk(rides, fares), "fare", ["matched"])
 
 
 def unmatched_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Fares still waiting when all input is seen."""
-    return side_rows(pair_once_walk(rides, fares), "fare", ["unmatched"])
+    return side_rows(_fare_walk(rides, fares), "fare", ["unmatched"])
 
 
 def unmatched_rides(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """START rides still waiting when all input is seen."""
-    return side_rows(pair_once_walk(rides, fares), "ride", ["unmatched"])
+    walk = consume_once(_arrival_only(fares, TABLE_ARRIVAL), start_rides(rides), "ride_id", TABLE_ARRIVAL)
+    return side_rows(walk, "ride", ["unmatched"])
 
 
 def _walk_fields(walk: DataFrame, *names: str) -> list:
