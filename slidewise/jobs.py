@@ -173,6 +173,12 @@ def completed_rides(spark: SparkSession, folder: str) -> DataFrame:
     return taxi.completed_rides(_rides(spark, folder))
 
 
+def ride_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sliding hour of completion, ride count and duration quantiles."""
+    ensure_utc(spark)
+    return taxi.ride_duration_quantiles(_rides(spark, folder))
+
+
 def unmatched_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per sliding hour and side, matched, replaced and unmatched rows."""
     return taxi.unmatched_by_window(_rides(spark, folder), _fares(spark, folder))

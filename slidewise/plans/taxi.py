@@ -170,6 +170,37 @@ def completed_rides(rides: DataFrame) -> DataFrame:
     )
 
 
+DURATION_PROBS = (0.5, 0.9, 0.99)
+DURATION_ACCURACY = 10_000
+
+
+def ride_duration_quantiles(rides: DataFrame, size: str = REVENUE_SIZE, slide: str = REVENUE_SLIDE,
+                            probs: tuple[float, ...] = DURATION_PROBS,
+                            accuracy: int = DURATION_ACCURACY) -> DataFrame:
+    """Per sliding window of completion time (the END event's end time), the
+    number of completed rides and quantiles of their duration in seconds.
+
+    Quantiles come from ``percentile_approx``, a mergeable sketch built as a
+    partial aggregate in each map task, so an hour holding a large share of
+    all rides is combined map-side and the shuffle carries one sketch per
+    window and task.  With ``accuracy`` a, a returned value's rank is within
+    n / a of the exact one; below a rides per window it is exact: the
+    smallest duration with at least ``p`` of the window's rides at or below it.
+    Output: ``window_start``, ``window_end``, ``n_rides``, ``min_s``, one
+    ``p<percent>_s`` column per probability and ``max_s``.
+    """
+    done = assign_windows(completed_rides(rides), "end_time", size, slide)
+    agg = done.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n_rides"),
+        F.min("duration_s").alias("min_s"),
+        F.percentile_approx("duration_s", list(probs), accuracy).alias("_q"),
+        F.max("duration_s").alias("max_s"),
+    )
+    names = [f"p{int(round(p * 100))}_s" for p in probs]
+    return agg.select("window_start", "window_end", "n_rides", "min_s",
+                      *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_s")
+
+
 # ---------------------------------------------------------------- revenue
 
 def driver_revenue(fares: DataFrame, size: str = REVENUE_SIZE, slide: str = REVENUE_SLIDE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict
 from decimal import Decimal
 
@@ -199,3 +200,61 @@ def test_watermark_with_crowded_instants_matches_brute_force(spark):
         if earlier and max(earlier) > r[2]:
             expected.append((r[0], int((max(earlier) - r[2]).total_seconds())))
     assert got == sorted(expected)
+
+
+def brute_duration_quantiles(completed, probs):
+    """Exact per-window quantiles: the smallest duration with at least p of
+    the window's rides at or below it."""
+    half_hour = 1800
+    by_window = defaultdict(list)
+    for r in completed:
+        t = int(r["end_time"].replace(tzinfo=dt.timezone.utc).timestamp())
+        first = t - t % half_hour
+        for start in (first - half_hour, first):
+            by_window[start].append(r["duration_s"])
+    out = {}
+    for start, values in by_window.items():
+        values.sort()
+        n = len(values)
+        out[start] = (n, values[0], *[values[max(1, math.ceil(p * n)) - 1] for p in probs], values[-1])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_duration_quantiles_match_brute_force(spark, request, folder):
+    rides = read_table(spark, request.getfixturevalue(folder), "taxi_rides")
+    got = {int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()): tuple(r)[2:]
+           for r in taxi.ride_duration_quantiles(rides).collect()}
+    expected = brute_duration_quantiles(taxi.completed_rides(rides).collect(), taxi.DURATION_PROBS)
+    assert got == expected
+
+
+def test_duration_quantile_ranks_stay_within_the_sketch_bound(spark):
+    # Made-up rides: 3000 completions in one hour with skewed durations,
+    # more than the sketch's accuracy, so estimates are approximate.
+    rows = []
+    for i in range(3000):
+        start = dt.datetime(2024, 5, 1, 10, 0) + dt.timedelta(seconds=i)
+        end = start + dt.timedelta(seconds=(i * 7919) % 5000 + (40000 if i % 50 == 0 else 0))
+        for is_start in (True, False):
+            rows.append((i, is_start, start, end, 0.0, 0.0, 0.0, 0.0, 1, 7, 8, end))
+    rides = spark.createDataFrame(rows, "ride_id bigint, is_start boolean, start_time timestamp, "
+                                  "end_time timestamp, start_lon float, start_lat float, end_lon float, "
+                                  "end_lat float, passenger_cnt smallint, taxi_id bigint, driver_id bigint, "
+                                  "ingest_time timestamp")
+    accuracy = 100
+    got = taxi.ride_duration_quantiles(rides, accuracy=accuracy).collect()
+    durations = sorted(r["duration_s"] for r in taxi.completed_rides(rides).collect())
+    for row in got:
+        lo = int(row["window_start"].replace(tzinfo=dt.timezone.utc).timestamp())
+        ends = [r for r in rows if not r[1]]
+        values = sorted(int((r[3] - r[2]).total_seconds()) for r in ends
+                        if lo <= int(r[3].replace(tzinfo=dt.timezone.utc).timestamp()) < lo + 3600)
+        n = len(values)
+        assert row["n_rides"] == n and row["min_s"] == values[0] and row["max_s"] == values[-1]
+        for p in taxi.DURATION_PROBS:
+            v = row[f"p{int(round(p * 100))}_s"]
+            assert v in durations
+            at_or_below = sum(1 for x in values if x <= v)
+            below = sum(1 for x in values if x < v)
+            assert below <= p * n + n / accuracy and at_or_below >= p * n - n / accuracy
