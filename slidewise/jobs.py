@@ -173,6 +173,12 @@ def completed_rides(spark: SparkSession, folder: str) -> DataFrame:
     return taxi.completed_rides(_rides(spark, folder))
 
 
+def fare_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sliding hour and normalised payment type, fares and amounts."""
+    ensure_utc(spark)
+    return taxi.fare_payment_mix(_fares(spark, folder))
+
+
 def ride_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per sliding hour of completion, ride count and duration quantiles."""
     ensure_utc(spark)

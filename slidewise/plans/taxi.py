@@ -11,7 +11,7 @@ task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewise.functions.fields import format_time
@@ -201,6 +201,40 @@ def ride_duration_quantiles(rides: DataFrame, size: str = REVENUE_SIZE, slide: s
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_s")
 
 
+def payment_type(col: str = "payment_type"):
+    """The payment type as a grouping value: spaces trimmed, upper case, an
+    empty value taken as not given (NULL)."""
+    t = F.upper(F.trim(F.col(col)))
+    return F.when(t != "", t)
+
+
+def fare_payment_mix(fares: DataFrame, size: str = REVENUE_SIZE, slide: str = REVENUE_SLIDE) -> DataFrame:
+    """Per sliding window of fare start time and normalised payment type:
+    fares, their share of the window's fares, revenue, tips and tolls (NULL
+    amounts as 0).
+
+    One aggregation with a partial sum before the shuffle by window and
+    type; the share is a window function over the few aggregated rows of
+    each window, so no second pass over the fares.
+    """
+    zero = F.lit(0).cast("decimal(12,2)")
+    mix = sliding_sum(
+        fares.select("start_time", payment_type().alias("payment_type"), "total_fare", "tip", "tolls"),
+        "start_time", ["payment_type"],
+        {"n_fares": F.lit(1).cast("bigint"),
+         "revenue": F.coalesce(F.col("total_fare"), zero),
+         "tips": F.coalesce(F.col("tip"), zero),
+         "tolls": F.coalesce(F.col("tolls"), zero)},
+        size, slide,
+    )
+    per_window = Window.partitionBy("window_end")
+    return mix.select(
+        "window_start", "window_end", "payment_type", "n_fares",
+        (F.col("n_fares") / F.sum("n_fares").over(per_window)).cast("double").alias("fare_share"),
+        *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("revenue", "tips", "tolls")],
+    )
+
+
 # ---------------------------------------------------------------- revenue
 
 def driver_revenue(fares: DataFrame, size: str = REVENUE_SIZE, slide: str = REVENUE_SLIDE) -> DataFrame:
@@ -510,3 +544,20 @@ SELECT ride_id, v.driver_id, v.taxi_id, make_timestamp(epoch_us(v.start_time)) A
        CAST((epoch_us(e.end_time) - epoch_us(v.start_time)) // 1000000 AS BIGINT) AS duration_s
 FROM s JOIN e USING (ride_id)
 """
+
+# Fares and amounts per sliding hour and normalised payment type.
+FARE_PAYMENT_MIX_SQL = """
+WITH typed AS (
+  SELECT epoch_us(start_time) AS us,
+         CASE WHEN upper(trim(payment_type)) <> '' THEN upper(trim(payment_type)) END AS payment_type,
+         coalesce(total_fare, 0) AS revenue, coalesce(tip, 0) AS tips, coalesce(tolls, 0) AS tolls
+  FROM taxi_fares),
+mix AS (
+  SELECT us - us % 1800000000 - k * 1800000000 AS ws, payment_type, count(*) AS n_fares,
+         sum(revenue) AS revenue, sum(tips) AS tips, sum(tolls) AS tolls
+  FROM typed, range(0, 2) AS t(k)
+  GROUP BY ALL)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end, payment_type,
+       n_fares, n_fares / sum(n_fares) OVER (PARTITION BY ws) AS fare_share, revenue, tips, tolls
+FROM mix
+"""

@@ -34,6 +34,7 @@ CASES = {
     "reconcile_status": (jobs.reconcile_status, taxi.RECONCILE_STATUS_SQL),
     "pair_field_mismatches": (jobs.pair_field_mismatches, taxi.PAIR_FIELD_MISMATCHES_SQL),
     "completed_rides": (jobs.completed_rides, taxi.COMPLETED_RIDES_SQL),
+    "fare_payment_mix": (jobs.fare_payment_mix, taxi.FARE_PAYMENT_MIX_SQL),
     "driver_revenue": (jobs.driver_revenue, taxi.DRIVER_REVENUE_SQL),
     "top_drivers": (jobs.top_drivers, taxi.TOP_DRIVERS_SQL),
     "top_drivers_ties_kept": (jobs.top_drivers_ties_kept, taxi.TOP_DRIVERS_TIES_KEPT_SQL),
