@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slidewise.llm.tables import stored
 from slidewise.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -122,7 +123,7 @@ def blocks(places: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """Every document with ``size``, ``source_size``, ``target`` and ``taken``, the words of it in the mix."""
-    sizes = sized(docs)
+    sizes = stored(sized(docs), "sizes")  # texts are read once
     sources = targets(sizes)
     places = placed(sizes, sources)
     taken = blocks(places, slots(sources)).groupBy("src", "begin").agg(F.sum("words").alias("taken"))
