@@ -23,13 +23,15 @@ the id and the text are not read.
 
 from __future__ import annotations
 
+import base64
+import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,64 +42,34 @@ SEQUENCE = 2048
 END_ID = 0
 ROUNDS = 40
 #: Pieces of one length that are ranked together, on average at most.
-RANKED_TOGETHER = 200_000
-#: Distinct parts of text whose ids an encoder remembers.
-REMEMBERED = 400_000
+RANKED_TOGETHER = 1000
 #: How byte-level tokenizers of this family part a text before merging.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class Encoder(dict):
-    """Token ids of texts, as the tokenizer file gives them.
-
-    The tokenizer merges only within parts of a text, so the ids of each
-    distinct part are computed once and kept as bytes of 32-bit integers.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.parts = regex.compile(PARTS)
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.parts.findall(text)))
-
-
-ENCODERS: dict[str, Encoder] = {}
-
-
-def encoder(path: str) -> Encoder:
-    """The encoder of this process for a tokenizer file."""
-    if path not in ENCODERS:
-        ENCODERS[path] = Encoder(path)
-    return ENCODERS[path]
+@functools.cache
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file: a line for each token, its bytes in base64 and its id."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of at most ``sequence`` ids: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32``.
     Only the first piece of a document is shorter than a sequence."""
-    end = np.array([END_ID], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoding(tokenizer).encode_to_numpy
         for batch in batches:
             row, columns = [], [[], [], [], []]
             for number, value in enumerate(batch.column(text)):
-                ids = encode(value.as_py() or "") + end
-                total = len(ids) // 4
+                ids = np.append(encode(value.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                total = len(ids)
                 first = (total - 1) % sequence + 1
                 borders = [0, *range(first, total + 1, sequence)]
                 for piece, (a, b) in enumerate(zip(borders, borders[1:])):
                     row.append(number)
-                    for column, x in zip(columns, (piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))):
+                    for column, x in zip(columns, (piece, a, b - a, zlib.crc32(ids[a:b]))):
                         column.append(x)
             types = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -244,5 +216,5 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of ``SEQUENCE`` ids.  ``tokenizers``
     is the folder of tokenizer files, by default the one that TOKENIZER_DIR names."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(read_table(spark, folder, "documents", ["doc_id", "text"]), path)
