@@ -37,10 +37,12 @@ from slidewise.sources.tables import read_table
 
 DEPTH = 5
 #: Rows of one file that are scored together.
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 8192
 #: Contexts weighted in one group, on average.
 KEYS_TOGETHER = 100_000
 HALF = np.log(0.5)
+SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                    ("base_score", pa.float64()), ("score", pa.float64())])
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -178,6 +180,28 @@ def in_blocks(docs: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     return docs.withColumn("block", F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows)))
 
 
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices that lie within one block, with its number."""
+    for batch in slices(batches, "text"):
+        blocks = batch.column("block").to_numpy()
+        borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for a, b in zip(borders, borders[1:]):
+            yield int(blocks[a]), batch.slice(a, b - a)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Rows of one block packed and compressed together, so that texts travel in a fraction of their size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in by_block(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], ["block", "rows"])
+
+    return docs.select("doc_id", "text", "held_out", "block").mapInArrow(run, "block long, rows binary")
+
+
 def requests(docs: DataFrame, depth: int) -> DataFrame:
     """Distinct words and contexts of each block, and how often they occur in its documents that are not held out."""
 
@@ -193,23 +217,19 @@ def requests(docs: DataFrame, depth: int) -> DataFrame:
                         ["block", "is_word", "key", "n"])
                     lists.clear()
 
-        for batch in slices(batches, "text"):
-            blocks = batch.column("block").to_numpy()
-            borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for a, b in zip(borders, borders[1:]):
-                if blocks[a] != block:
-                    yield from asked()
-                    block = blocks[a]
-                rows = batch.slice(a, b - a)
-                texts = lowered(texts_of(rows.column("text")))
-                learned = ~rows.column("held_out").to_numpy(zero_copy_only=False)
-                words = words_of(texts)
-                hashes = span_hashes(byte_sums(texts), words.start, words.end).view(np.int64)
-                parts[0].append(counted(hashes, np.repeat(learned, np.diff(words.first))))
-                parts[1].append(counted(contexts(texts, depth)[0], np.repeat(learned, np.diff(texts.at) + 1)))
-                for lists in parts:
-                    if len(lists) > 8:
-                        lists[:] = [summed(lists)]
+        for number, rows in by_block(batches):
+            if number != block:
+                yield from asked()
+                block = number
+            texts = lowered(texts_of(rows.column("text")))
+            learned = ~rows.column("held_out").to_numpy(zero_copy_only=False)
+            words = words_of(texts)
+            hashes = span_hashes(byte_sums(texts), words.start, words.end).view(np.int64)
+            parts[0].append(counted(hashes, np.repeat(learned, np.diff(words.first))))
+            parts[1].append(counted(contexts(texts, depth)[0], np.repeat(learned, np.diff(texts.at) + 1)))
+            for lists in parts:
+                if len(lists) > 8:
+                    lists[:] = [summed(lists)]
         yield from asked()
 
     return docs.select("block", "held_out", "text").mapInArrow(run, "block long, is_word boolean, key long, n long")
@@ -268,9 +288,9 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             order = np.argsort(key[chosen])
             lists.append((key[chosen][order], value[chosen][order]))
         out = []
-        for batch in slices(texts.to_batches(), "text"):
-            out.append(scored(batch, *lists))
-        return pa.Table.from_batches(out)
+        for rows in texts.column("rows"):
+            out += [scored(batch, *lists) for batch in pa.ipc.open_stream(rows.as_buffer())]
+        return pa.Table.from_batches(out, SCORES)
 
     def scored(batch: pa.RecordBatch, word_counts: tuple, chances: tuple) -> pa.RecordBatch:
         texts = lowered(texts_of(batch.column("text")))
@@ -286,9 +306,9 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(borders) + 1), pa.array(over(known) + (ends > 0)),
              pa.array(over(logs) + np.log10((ends + 1) / (tokens + types + 1))),
              pa.array(np.add.reduceat(chances[1][np.searchsorted(chances[0], keys)], first))],
-            ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+            schema=SCORES)
 
-    return (docs.select("doc_id", "text", "held_out", "block").groupBy("block").cogroup(answers.groupBy("block"))
+    return (packed(docs).groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
 
