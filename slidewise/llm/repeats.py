@@ -10,8 +10,8 @@ Suffixes whose key occurs in several documents are sorted, neighbours are
 compared, and matches are extended to the left and right as far as the words
 agree.  A suffix carries just the words around it that can lie before the
 next selected position, so documents never have to meet whole.  A key that
-very many suffixes share is sorted in parts; each part also holds the key's
-first suffix, so every copy is compared with the first one.
+very many suffixes share is sorted in parts; each part also holds the suffixes
+of the key's first document, so every copy is compared with the first one.
 
 Words are runs of bytes other than space and tab to carriage return, compared
 exactly as they are.  Repeats within one document do not count.  Documents
@@ -71,7 +71,18 @@ def selected(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     least[np.arange(len(least)) + LEAST_WORDS > text_end[: len(least)]] = 0
     edge = np.zeros(WINDOW - 1, np.uint64)
     chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), WINDOW) == keys)
-    return chosen, keys[chosen]
+    return thinned(chosen, keys[chosen])
+
+
+def thinned(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text that repeats itself selects one key again and again; of such a run, about two in a window stay."""
+    if not len(chosen):
+        return chosen, keys
+    begins = np.concatenate([[True], (keys[1:] != keys[:-1]) | (np.diff(chosen) >= WINDOW)])
+    run = np.maximum.accumulate(np.where(begins, np.arange(len(chosen)), 0))
+    step = (chosen - chosen[run]) // (WINDOW // 2)
+    keep = begins | np.concatenate([[False], step[1:] != step[:-1]]) | np.append(begins[1:], True)
+    return chosen[keep], keys[keep]
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
@@ -203,9 +214,10 @@ def passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
     found = stored(suffixes(docs), "suffixes")
-    keys = (found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos")).alias("head"), F.max("doc").alias("last"))
-            .where("head.doc < last").withColumn("parts", F.ceil(F.col("n") / SORTED_TOGETHER)).select("key", "head", "parts"))
-    shared = found.join(keys, "key").withColumn("leads", F.struct("doc", "pos") == F.col("head")).drop("head")
+    keys = (found.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("head"), F.max("doc").alias("last"))
+            .where("head < last").withColumn("parts", F.ceil(F.col("n") / SORTED_TOGETHER)).select("key", "head", "parts"))
+    # From files, the join gets shuffles of its own, which Spark can split where a key has very many rows.
+    shared = found.join(stored(keys, "keys"), "key").withColumn("leads", F.col("doc") == F.col("head")).drop("head")
     matches = (surroundings(docs, shared)
                .repartition("key", "part").sortWithinPartitions("key", "part", F.desc("leads"), "after", "doc", "pos")
                .mapInArrow(compare, "doc long, pos int, left int, right int, other long"))
