@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.llm.tables import stored
-from slidewise.llm.text import Texts, byte_sums, slices, span_hashes, texts_of, words_of
+from slidewise.llm.text import STEP, Texts, byte_sums, slices, span_hashes, texts_of, words_of
 from slidewise.sources.tables import read_table
 
 DEPTH = 5
@@ -180,6 +180,30 @@ def in_blocks(docs: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     return docs.withColumn("block", F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows)))
 
 
+class Lookup:
+    """Finds distinct keys by a hash table of one slot each; those whose slot went to another by binary search."""
+
+    BITS = 22
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.slots = np.zeros(1 << self.BITS, np.int32)
+        self.slots[self.slot(self.keys)] = np.arange(len(keys))
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(STEP)) >> np.uint64(64 - self.BITS)
+
+    def __call__(self, asked: np.ndarray) -> np.ndarray:
+        """The values of keys that are all known."""
+        if not len(asked):
+            return self.values[:0]
+        at = self.slots[self.slot(asked)]
+        other = np.flatnonzero(self.keys[at] != asked)
+        at[other] = np.searchsorted(self.keys, asked[other])
+        return self.values[at]
+
+
 def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices that lie within one block, with its number."""
     for batch in slices(batches, "text"):
@@ -283,20 +307,17 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         is_word = answers.column("is_word").to_numpy()
         key, value = answers.column("key").to_numpy(), answers.column("value").to_numpy()
-        lists = []
-        for chosen in (is_word, ~is_word):
-            order = np.argsort(key[chosen])
-            lists.append((key[chosen][order], value[chosen][order]))
+        lookups = [Lookup(key[chosen], value[chosen]) for chosen in (is_word, ~is_word)]
         out = []
         for rows in texts.column("rows"):
-            out += [scored(batch, *lists) for batch in pa.ipc.open_stream(rows.as_buffer())]
+            out += [scored(batch, *lookups) for batch in pa.ipc.open_stream(rows.as_buffer())]
         return pa.Table.from_batches(out, SCORES)
 
-    def scored(batch: pa.RecordBatch, word_counts: tuple, chances: tuple) -> pa.RecordBatch:
+    def scored(batch: pa.RecordBatch, word_count: Lookup, chance: Lookup) -> pa.RecordBatch:
         texts = lowered(texts_of(batch.column("text")))
         words = words_of(texts)
         hashes = span_hashes(byte_sums(texts), words.start, words.end).view(np.int64)
-        counts = np.append(word_counts[1][np.searchsorted(word_counts[0], hashes)] if len(hashes) else hashes, 0)
+        counts = np.append(word_count(hashes), 0)
         borders = words.first
         known = np.concatenate([[0], np.cumsum(counts > 0)])
         logs = np.concatenate([[0], np.cumsum(np.log10((counts + 1) / (tokens + types + 1)))])
@@ -305,7 +326,7 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(borders) + 1), pa.array(over(known) + (ends > 0)),
              pa.array(over(logs) + np.log10((ends + 1) / (tokens + types + 1))),
-             pa.array(np.add.reduceat(chances[1][np.searchsorted(chances[0], keys)], first))],
+             pa.array(np.add.reduceat(chance(keys), first))],
             schema=SCORES)
 
     return (packed(docs).groupBy("block").cogroup(answers.groupBy("block"))
