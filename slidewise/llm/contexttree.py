@@ -162,6 +162,8 @@ def lowered(texts: Texts) -> Texts:
 def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their total counts from several lists of both."""
     keys, counts = (np.concatenate(x) for x in zip(*parts))
+    if not len(keys):
+        return keys, counts
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))

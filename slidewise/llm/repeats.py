@@ -242,25 +242,28 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         for batch in slices(batches, text):
             texts = texts_of(batch.column(text))
             words = words_of(texts)
-            values = []
-            for row, (value, spans) in enumerate(zip(batch.column(text).to_pylist(), batch.column("_cuts").to_pylist())):
-                if spans:
-                    begin, end = texts.at[row], texts.at[row + 1]
-                    starts = np.append(words.start[words.first[row] : words.first[row + 1]], end)
-                    keep = np.ones(end - begin, bool)
-                    for span in spans:
-                        keep[starts[span["first_word"]] - begin : starts[min(span["end_word"], len(starts) - 1)] - begin] = False
-                    value = texts.data[begin:end][keep].tobytes().decode()
-                values.append(value if not spans or value.strip() else None)
-            changed = pa.array(values, pa.string())
-            columns = [changed if name == text else batch.column(name) for name in names]
-            emptied = np.array([bool(spans) and value is None for spans, value in zip(batch.column("_cuts").to_pylist(), values)])
-            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(~emptied))
+            cuts = batch.column("_cuts").to_pylist()
+            values = batch.column(text).to_pylist()
+            for row, spans in enumerate(cuts):
+                if not spans:
+                    continue
+                begin, end = texts.at[row], texts.at[row + 1]
+                starts = np.append(words.start[words.first[row] : words.first[row + 1]], end)
+                keep = np.ones(end - begin, bool)
+                for span in spans:
+                    keep[starts[span["first_word"]] - begin : starts[min(span["end_word"], len(starts) - 1)] - begin] = False
+                values[row] = texts.data[begin:end][keep].tobytes().decode()
+            stays = [not spans or not value.isspace() and value != "" for spans, value in zip(cuts, values)]
+            new = {text: values}
+            if length in names:
+                old = batch.column(length).to_pylist()
+                new[length] = [len(value) if spans else n for spans, value, n in zip(cuts, values, old)]
+            columns = [pa.array(new[name], batch.column(name).type) if name in new else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(stays))
 
     names = docs.columns
     joined = docs.join(cuts, F.col(key).cast("long") == F.col("_doc"), "left").select(*names, "_cuts")
-    result = joined.mapInArrow(cut, docs.schema)
-    return result.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length in names else result
+    return joined.mapInArrow(cut, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
