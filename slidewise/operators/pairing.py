@@ -230,7 +230,8 @@ def _chunked_walk(both: DataFrame, spec: _WalkSpec, rows_per_chunk: int) -> Data
     width = (F.col("_hi") - F.col("_lo") + 1) / n_chunks
     stats = stats.select("_key", "_lo", width.alias("_width"), n_chunks.alias("_chunks"))
     chunked = both.withColumn("_t0", t0_num).join(F.broadcast(stats), "_key").withColumn(
-        "_chunk", F.least(F.col("_chunks") - 1, F.floor((F.col("_t0") - F.col("_lo")) / F.col("_width")))
+        # Rows without a time sort first, so they belong to the first chunk.
+        "_chunk", F.least(F.col("_chunks") - 1, F.coalesce(F.floor((F.col("_t0") - F.col("_lo")) / F.col("_width")), F.lit(0)))
         .cast("bigint")).drop("_t0", "_lo", "_width", "_chunks")
     local = _local_walk(chunked, ["_key", "_chunk"], spec)
 

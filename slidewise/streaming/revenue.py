@@ -4,7 +4,8 @@ Reads the pairs the pairing job commits (a file stream over its
 ``pairs/batch=<id>`` folders), keeps pairs whose fare and ride start times
 are within the tolerance, and sums the fares per driver and sliding hour on
 Spark's state store in append mode: a window is emitted once, when the
-watermark (newest fare start time minus ``delay``) passes its end.  Each
+watermark (newest fare start time minus ``delay``) passes its end.  By
+default that is at the end of input, so no pair is lost for coming late.  Each
 micro-batch of finished windows is ranked with the batch operator, since a
 window arrives complete in one micro-batch.  The end-of-input marker pair
 moves the watermark past every window.
@@ -20,18 +21,15 @@ from pyspark.sql import functions as F
 from slidewise.plans import taxi
 from slidewise.session import ensure_utc
 from slidewise.streaming.pairing import FARES_SCHEMA, RIDES_SCHEMA, _struct_type
-from slidewise.streaming.runtime import is_marker, make_dirs, read_batches, run_available, write_once
+from slidewise.streaming.runtime import UNTIL_END, is_marker, make_dirs, read_batches, run_available, write_once
 
 REVENUE_SCHEMA = ("window_start timestamp, window_end timestamp, driver_id bigint, total decimal(22,2), "
                   "n_fares bigint")
 TOP_SCHEMA = "window_end timestamp, rnk int, driver_id bigint, total decimal(22,2)"
-# Lateness a pair may have behind the newest pair and still count: it
-# covers records that arrive a day or two after their ride started.
-DEFAULT_DELAY = "3 days"
 
 
 def start_revenue(spark: SparkSession, pairs_dir: str, out: str, checkpoint: str,
-                  tolerance_s: int = taxi.MATCH_TOLERANCE_S, delay: str = DEFAULT_DELAY,
+                  tolerance_s: int = taxi.MATCH_TOLERANCE_S, delay: str = UNTIL_END,
                   n: int = taxi.LEADERBOARD_N, fare_schema: str = FARES_SCHEMA,
                   ride_schema: str = RIDES_SCHEMA, available_now: bool = True):
     """Start the revenue and leaderboard query over committed pairs."""

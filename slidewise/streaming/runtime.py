@@ -27,9 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Event time of end-of-input markers: after any real event, and far enough
-# from the largest timestamp that window arithmetic cannot overflow.
-END_OF_INPUT = dt.datetime(9000, 1, 1)
+# Event time of end-of-input markers, after any real event.  A last marker,
+# later than the others by more than UNTIL_END, closes their windows too; it
+# is far enough from the largest timestamp that window arithmetic cannot overflow.
+END_OF_INPUT = dt.datetime(5000, 1, 1)
+LAST_MARKER = dt.datetime(9000, 1, 1)
+# A watermark delay that only markers can outrun: windows stay open until
+# the end of input, and no row is lost for being late.
+UNTIL_END = f"{1000 * 365} days"
 
 
 def is_marker(time_col: str) -> Column:

@@ -5,8 +5,9 @@ so end-of-input markers (lines with no real words, far in the future) move
 it.  Counts run on Spark's state store:
 
 * :func:`start_counts` in **append** mode emits each window once, when the
-  watermark passes its end; lines up to ``delay`` behind the newest line
-  still count.
+  watermark passes its end.  By default that is at the end of input, so
+  every line counts however late it comes; with a ``delay``, windows close
+  earlier, and lines further behind the newest line are dropped.
 * :func:`start_live_counts` in **update** mode emits every changed count in
   each micro-batch; the latest row per window and word is the current
   count (:func:`latest_counts`).
@@ -34,6 +35,8 @@ from slidewise.session import ensure_utc
 from slidewise.streaming import state
 from slidewise.streaming.runtime import (
     END_OF_INPUT,
+    LAST_MARKER,
+    UNTIL_END,
     end_of_input,
     exists,
     file_stream,
@@ -49,7 +52,6 @@ COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt
 TOP_SCHEMA = "window_start timestamp, window_end timestamp, rnk int, word string, cnt bigint"
 TRENDING_SCHEMA = TOP_SCHEMA + ", source_window_end timestamp"
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, n_lines bigint, n_tokens bigint, n_words bigint"
-DEFAULT_DELAY = "1 hour"
 
 
 def _windowed_counts(spark: SparkSession, lines_dir: str, control_dir: str, delay: str,
@@ -64,15 +66,15 @@ def _windowed_counts(spark: SparkSession, lines_dir: str, control_dir: str, dela
 
 def flush(spark: SparkSession, control_dir: str) -> None:
     """Signal end of input: a line with one word at the marker time and an
-    empty line a day later, so every real window and every regrouped window
+    empty line at the last marker's, so every real window and every regrouped window
     after it closes."""
     marker = spark.createDataFrame(
-        [(END_OF_INPUT, "end_of_input"), (END_OF_INPUT + dt.timedelta(days=1), "")], LINES_SCHEMA)
+        [(END_OF_INPUT, "end_of_input"), (LAST_MARKER, "")], LINES_SCHEMA)
     end_of_input(control_dir, marker)
 
 
 def start_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
-                 delay: str = DEFAULT_DELAY, rank: int | None = None,
+                 delay: str = UNTIL_END, rank: int | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Final counts per window and word to ``out``; with ``rank`` only the
     top ``rank`` words of each window."""
@@ -91,7 +93,7 @@ def start_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str
 
 
 def start_live_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
-                      delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
+                      delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
                       available_now: bool = True, report: bool = True):
     """Changed counts of every micro-batch to ``out/counts/batch=<id>`` and
     their report lines to ``out/report/batch=<id>``."""
@@ -112,7 +114,7 @@ def start_live_counts(spark: SparkSession, lines_dir: str, control_dir: str, out
 
 
 def start_totals(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
-                 delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
+                 delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Per window, lines, word occurrences and distinct words, each window
     written once to ``out`` when the watermark passes its end.
@@ -186,7 +188,7 @@ def _cascade_step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
 
 
 def start_trending(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
-                   delay: str = DEFAULT_DELAY, n: int = words.TOP_WORDS_N,
+                   delay: str = UNTIL_END, n: int = words.TOP_WORDS_N,
                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Trending words: each regrouped window written once to ``out/trending``."""
     ensure_utc(spark)

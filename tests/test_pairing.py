@@ -216,3 +216,9 @@ def test_walk_plan_shuffles_once_by_key(spark, small):
     plan = taxi.pair_once(rides, fares)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("split", SPLIT_EVERY_KEY)
+def test_rows_without_a_time_come_first_in_split_keys(spark, split):
+    rows = [(1, None, "fare", 1), (1, 1, "fare", 2), (1, 2, "ride", 3), (1, 6, "ride", 4)]
+    assert spark_walk(spark, rows, **split) == spark_walk(spark, rows)

@@ -48,6 +48,7 @@ def text_batches(spark):
             t += dt.timedelta(seconds=rng.randint(0, 4))
             stamp = t - dt.timedelta(seconds=rng.choice([0, 0, 0, 40]))
             rows.append((stamp, " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 6)))))
+        rows.append((T0 - dt.timedelta(days=9 * b, seconds=b), "mi tu very late"))
         batches.append(spark.createDataFrame(rows, "ts timestamp, value string"))
     return batches
 
@@ -129,6 +130,10 @@ def split_by_arrival(rows, cuts):
 
 def test_pairing_stream_equals_the_batch_walk_across_a_restart(spark, scratch):
     fares, rides = made_up_feeds(spark)
+    # A pair that comes four days late.
+    early, arrive = T0 - dt.timedelta(days=4), T0 + dt.timedelta(hours=7)
+    fares.append((9001, 7, 105, early, "CRD", None, None, Decimal("12.50"), arrive))
+    rides.append((9001, True, early, dt.datetime(1970, 1, 1), None, None, None, None, 1, 7, 105, arrive))
     cuts = [T0 + dt.timedelta(hours=3), T0 + dt.timedelta(hours=6)]
     f_parts, r_parts = split_by_arrival(fares, cuts), split_by_arrival(rides, cuts)
     fsrc, rsrc, ctl, out, ck, rout, rck = folders(scratch, "fares", "rides", "ctl", "out", "ck", "rev", "rck")
@@ -141,6 +146,7 @@ def test_pairing_stream_equals_the_batch_walk_across_a_restart(spark, scratch):
         drop_file(spark, spark.createDataFrame(r_parts[i], RIDE_SCHEMA), rsrc, i)
         # Each round stops the query and restarts it from its checkpoint.
         run_available(pairing.start_pairing(spark, **args))
+        run_available(revenue.start_revenue(spark, os.path.join(out, "pairs"), rout, rck))
     pairing.flush(spark, ctl)
     run_available(pairing.start_pairing(spark, **args))
     run_available(revenue.start_revenue(spark, os.path.join(out, "pairs"), rout, rck))
