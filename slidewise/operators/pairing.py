@@ -25,9 +25,13 @@ spills.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slidewise.session import shared_dir
+
 SIDE = "_side"  # token for the side code inside an ordering list
 FARE_SIDE, RIDE_SIDE = 0, 1  # fares sort before rides at equal arrival
 
@@ -62,7 +66,7 @@ def pair_columns(df: DataFrame, fare, ride, key: str = "ride_id") -> DataFrame:
     )
 
 
-# A key whose rows pass this many is walked in time chunks on many tasks.
+# A key whose rows pass this many is walked in chunks on many tasks.
 HOT_KEY_ROWS = 5_000_000
 # Share of rows sampled to find hot keys, and rows per chunk of a hot key.
 HOT_KEY_SAMPLE = 0.01
@@ -90,8 +94,8 @@ def consume_once(
     ``watermark_col`` (the watermark at its arrival).
 
     Keys found by a sample to hold more than ``hot_key_rows`` rows are cut
-    into chunks of about ``rows_per_chunk`` rows by the first order column
-    and walked chunk by chunk in parallel (see :func:`_chunked_walk`);
+    into chunks of about ``rows_per_chunk`` rows in walking order, and the
+    chunks are walked in parallel (see :func:`_chunked_walk`);
     ``hot_key_rows=None`` walks every key in one task.
 
     Output columns: ``_key``, ``side`` (``fare`` or ``ride``), ``fare`` and
@@ -115,14 +119,15 @@ def consume_once(
     both = tagged(fares, FARE_SIDE, "fare").unionByName(
         tagged(rides, RIDE_SIDE, "ride"), allowMissingColumns=True)
     spec = _WalkSpec(order, timeout_seconds, time_col, watermark_col)
-    hot = _hot_keys(both, hot_key_rows, sample_fraction) if hot_key_rows else []
+    hot = _hot_keys(both, hot_key_rows, sample_fraction) if hot_key_rows else {}
     if not hot:
         return _finish(_local_walk(both, ["_key"], spec))
     hot_df = both.sparkSession.createDataFrame([(k,) for k in hot], both.select("_key").schema)
+    n_chunks = math.ceil(sum(hot.values()) / rows_per_chunk)
     normal = both.join(F.broadcast(hot_df), "_key", "left_anti")
     heavy = both.join(F.broadcast(hot_df), "_key", "left_semi")
     return _finish(_local_walk(normal, ["_key"], spec)).unionByName(
-        _chunked_walk(heavy, spec, rows_per_chunk))
+        _chunked_walk(heavy, spec, n_chunks))
 
 
 class _WalkSpec:
@@ -144,14 +149,14 @@ class _WalkSpec:
         return t + F.expr(f"INTERVAL {int(self.timeout)} SECONDS")
 
 
-def _hot_keys(both: DataFrame, hot_key_rows: int, fraction: float) -> list:
+def _hot_keys(both: DataFrame, hot_key_rows: int, fraction: float) -> dict:
     """Keys whose sampled count marks them as holding more than
-    ``hot_key_rows`` rows.  The list is at most rows / ``hot_key_rows``
+    ``hot_key_rows`` rows, with about how many they hold.  The list is at most rows / ``hot_key_rows``
     long, so it is safe to collect and broadcast."""
     sampled = both.select("_key").sample(withReplacement=False, fraction=fraction, seed=11)
     limit = max(1.0, hot_key_rows * fraction)
     counts = sampled.groupBy("_key").count().where(F.col("count") >= limit)
-    return [r["_key"] for r in counts.select("_key").collect()]
+    return {r["_key"]: r["count"] / fraction for r in counts.collect()}
 
 
 def _local_walk(both: DataFrame, parts: list[str], spec: _WalkSpec) -> DataFrame:
@@ -208,9 +213,10 @@ def _finish(walk: DataFrame) -> DataFrame:
     )
 
 
-def _chunked_walk(both: DataFrame, spec: _WalkSpec, rows_per_chunk: int) -> DataFrame:
-    """The walk of hot keys, split into chunks by ranges of the first order
-    column, so a key's rows spread over many tasks.
+def _chunked_walk(both: DataFrame, spec: _WalkSpec, n_chunks: int) -> DataFrame:
+    """The walk of hot keys, cut into ``n_chunks`` chunks of about equal row
+    counts in walking order, so a key's rows spread over many tasks even where
+    they all come at once.
 
     Every chunk is walked as if it started with an empty slot.  Only one
     thing crosses a chunk border: whether the chunk's last row is still
@@ -221,18 +227,12 @@ def _chunked_walk(both: DataFrame, spec: _WalkSpec, rows_per_chunk: int) -> Data
     negation, so a running "last constant, then parity of negations" over
     the chunk table (one row per chunk) settles every border.
     """
-    first = spec.order[0]
-    t0 = F.col(f"_o_{first}")
-    t0_num = F.unix_micros(t0) if dict(both.dtypes)[f"_o_{first}"] == "timestamp" else t0.cast("bigint")
-    stats = both.select("_key", t0_num.alias("_t0")).groupBy("_key").agg(
-        F.min("_t0").alias("_lo"), F.max("_t0").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_chunk)))
-    width = (F.col("_hi") - F.col("_lo") + 1) / n_chunks
-    stats = stats.select("_key", "_lo", width.alias("_width"), n_chunks.alias("_chunks"))
-    chunked = both.withColumn("_t0", t0_num).join(F.broadcast(stats), "_key").withColumn(
-        # Rows without a time sort first, so they belong to the first chunk.
-        "_chunk", F.least(F.col("_chunks") - 1, F.coalesce(F.floor((F.col("_t0") - F.col("_lo")) / F.col("_width")), F.lit(0)))
-        .cast("bigint")).drop("_t0", "_lo", "_width", "_chunks")
+    spark = both.sparkSession
+    chunked = both.repartitionByRange(n_chunks, "_key", *spec.sort_cols()).withColumn("_chunk", F.spark_partition_id())
+    # Range borders come from a sample; a written table fixes them for all later steps.
+    path = shared_dir(spark, "pairing", "hot_keys", fresh=True)
+    chunked.write.parquet(path)
+    chunked = spark.read.schema(chunked.schema).parquet(path)
     local = _local_walk(chunked, ["_key", "_chunk"], spec)
 
     p = F.col("_idx") - F.col("_start") + 1

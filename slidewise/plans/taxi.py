@@ -95,9 +95,15 @@ def _walk_fields(walk: DataFrame, *names: str) -> list:
     return [F.coalesce(F.col("fare")[n], F.col("ride")[n]).alias(n) for n in names]
 
 
+def _status_walk(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """The walk of both sides without the columns that no status needs."""
+    return consume_once(_arrival_only(fares, TABLE_ARRIVAL), _arrival_only(start_rides(rides), TABLE_ARRIVAL),
+                        "ride_id", TABLE_ARRIVAL)
+
+
 def reconcile_status(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Every fare and START ride with its walk status."""
-    walk = pair_once_walk(rides, fares)
+    walk = _status_walk(rides, fares)
     return walk.select("side", *_walk_fields(walk, "ride_id", "driver_id", "ingest_time"), "status")
 
 
@@ -105,7 +111,7 @@ def unmatched_by_window(rides: DataFrame, fares: DataFrame, size: str = REVENUE_
                         slide: str = REVENUE_SLIDE) -> DataFrame:
     """Per sliding window and side, rows matched, replaced and unmatched,
     each row placed by its own start time."""
-    walk = pair_once_walk(rides, fares)
+    walk = _status_walk(rides, fares)
     rows = walk.select("side", "status", *_walk_fields(walk, "start_time"))
     counted = sliding_sum(
         rows, "start_time", ["side"],
@@ -151,7 +157,7 @@ def completed_rides(rides: DataFrame) -> DataFrame:
     """Each ride with a START and an END event as one row with its duration.
 
     One aggregation by ride: the earliest-arriving START and END are
-    struct minimums, so no sort and no join is needed.
+    struct minimums, so no join is needed.
     """
     start = F.struct("ingest_time", "driver_id", "taxi_id", "start_time", "passenger_cnt")
     end = F.struct("ingest_time", "driver_id", "taxi_id", "start_time", "end_time")
@@ -304,45 +310,32 @@ def pair_once_expiring(rides: DataFrame, fares: DataFrame, timeout_s: int = MATC
                         time_col="start_time", watermark_col="_wm")
 
 
+def start_gap():
+    """Seconds between the start times that fare and ride of a pair report."""
+    return F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
+
+
 def close_pairs(walk: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S) -> DataFrame:
     """Pairs of a walk whose fare and ride start times are at most
     ``tolerance_s`` apart."""
-    gap = F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
-    return walk_pairs(walk).where(gap <= tolerance_s)
+    return walk_pairs(walk).where(start_gap() <= tolerance_s)
 
 
-def tolerance_status(pairs: DataFrame, waiting: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S,
-                     key: str = "ride_id") -> DataFrame:
-    """Pairs and waiting rows classified as a time-bounded join decides.
+def pairing_status(pairs: DataFrame, unmatched_fares: DataFrame, unmatched_rides: DataFrame) -> DataFrame:
+    """Outcomes of a pairing stream as one table.
 
-    A pair is ``matched`` when its fare and ride start times are at most
-    ``tolerance_s`` apart; both rows of a farther pair, and every row still
-    waiting, are ``unmatched_fare`` or ``unmatched_ride``.  ``pairs`` has
-    ``key``, ``fare`` and ``ride`` structs; ``waiting`` has ``side``,
-    ``fare`` and ``ride``.  Output: ``status``, ``ride_id``, ``driver_id``
-    (the fare's when there is one), ``fare_start_time``,
-    ``ride_start_time`` and ``total_fare``.
+    ``status`` is ``matched``, ``unmatched_fare`` or ``unmatched_ride``;
+    ``driver_id`` is the fare's where there is a fare.
     """
-    gap = F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
-    close = pairs.where(gap <= tolerance_s)
-    far = pairs.where(gap > tolerance_s)
-
-    def shape(df: DataFrame, status: str, fare: bool, ride: bool) -> DataFrame:
-        return df.select(
-            F.lit(status).alias("status"),
-            F.coalesce(F.col("fare.ride_id"), F.col("ride.ride_id")).alias("ride_id"),
-            (F.col("fare.driver_id") if fare else F.col("ride.driver_id")).alias("driver_id"),
-            (F.col("fare.start_time") if fare else F.lit(None).cast("timestamp")).alias("fare_start_time"),
-            (F.col("ride.start_time") if ride else F.lit(None).cast("timestamp")).alias("ride_start_time"),
-            (F.col("fare.total_fare") if fare else F.lit(None).cast("decimal(12,2)")).alias("total_fare"),
-        )
-
+    fare = [F.col("start_time").alias("fare_start_time"), F.lit(None).cast("timestamp").alias("ride_start_time"), "total_fare"]
+    ride = [F.lit(None).cast("timestamp").alias("fare_start_time"), F.col("start_time").alias("ride_start_time"),
+            F.lit(None).cast("decimal(12,2)").alias("total_fare")]
     return (
-        shape(close, "matched", True, True)
-        .unionByName(shape(far, "unmatched_fare", True, False))
-        .unionByName(shape(far, "unmatched_ride", False, True))
-        .unionByName(shape(waiting.where(F.col("side") == "fare"), "unmatched_fare", True, False))
-        .unionByName(shape(waiting.where(F.col("side") == "ride"), "unmatched_ride", False, True))
+        pairs.select(F.lit("matched").alias("status"), "ride_id", "fare.driver_id",
+                     F.col("fare.start_time").alias("fare_start_time"),
+                     F.col("ride.start_time").alias("ride_start_time"), "fare.total_fare")
+        .unionByName(unmatched_fares.select(F.lit("unmatched_fare").alias("status"), "ride_id", "driver_id", *fare))
+        .unionByName(unmatched_rides.select(F.lit("unmatched_ride").alias("status"), "ride_id", "driver_id", *ride))
     )
 
 

@@ -6,19 +6,29 @@ record per key, so repeated and corrected records pair one to one.  The
 walk runs in ``foreachBatch`` with the batch operator
 :func:`slidewise.operators.pairing.consume_once` over
 
-    waiting rows left by the previous micro-batch  (arrived earlier)
-    + the rows of this micro-batch                 (in arrival order)
+    records that wait for the rides of this micro-batch  (arrived earlier)
+    + the rows of this micro-batch                       (in arrival order)
 
-and writes, per micro-batch, the pairs, the rows that expired and the rows
-still waiting (the state for the next micro-batch), each exactly once (see
-:mod:`slidewise.streaming.state`).
+and writes each micro-batch once into folders of its own:
+
+* ``pairs``: fares with their rides,
+* ``unmatched_fares`` and ``unmatched_rides``: records that expired, records
+  of pairs further apart than ``max_gap_s``, and, once the end of input is
+  signalled, all records still waiting,
+* ``state``: the records that wait (see :mod:`slidewise.streaming.waiting`).
+
+Rows of one micro-batch are put in arrival order, but a row of an earlier
+micro-batch always comes first.  Where one feed lags behind the other, repeated
+records of a ride may therefore pair with another of its copies than in a
+batch run; records that occur once pair alike.
 
 With a timeout, the watermark of a row is the greatest event time of all
 earlier arrivals of both sides: the maximum carried from earlier
 micro-batches combined with the prefix maximum inside the micro-batch.  A
 waiting row whose event time plus the timeout is at or below the newest
-watermark is moved out of the state as expired, since any later row of its
-key would expire it anyway; state therefore stays bounded by the timeout.
+watermark expires at once, since any later row of its key would expire it
+anyway; the records that wait are therefore bounded by the timeout.  Without
+one, a record waits until its partner comes or the input ends.
 """
 
 from __future__ import annotations
@@ -29,10 +39,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.operators.events import start_rides
-from slidewise.operators.pairing import SIDE, consume_once
+from slidewise.operators.pairing import SIDE, consume_once, walk_pairs
 from slidewise.operators.watermarks import with_watermark_before
+from slidewise.plans import taxi
 from slidewise.session import ensure_utc
-from slidewise.streaming import state
+from slidewise.streaming import waiting
 from slidewise.streaming.runtime import (
     END_OF_INPUT,
     end_of_input,
@@ -87,7 +98,8 @@ def tagged_stream(spark: SparkSession, fares_dir: str, rides_dir: str, control_d
 def flush(spark: SparkSession, control_dir: str, fare_schema: str = FARES_SCHEMA,
           ride_schema: str = RIDES_SCHEMA) -> None:
     """End of input: one marker fare and one marker START ride of the marker
-    key, stamped far in the future; they pair with each other."""
+    key, stamped far in the future; they pair with each other.  Records still
+    waiting then count as unmatched, so call this once all input is paired."""
     for name, schema in (("fares", fare_schema), ("rides", ride_schema)):
         probe = spark.createDataFrame([], schema)
         cols = []
@@ -105,52 +117,66 @@ def flush(spark: SparkSession, control_dir: str, fare_schema: str = FARES_SCHEMA
         end_of_input(os.path.join(control_dir, name), spark.range(1).select(*cols))
 
 
-def _step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, order: list[str],
-          schema: str, timeout_s: int | None) -> None:
+def _write_unmatched(lone: DataFrame, out: str, batch_id: int) -> None:
+    """Records without a partner, a folder for each side."""
+    for side in ("fare", "ride"):
+        rows = lone.where(F.col(side).isNotNull()).select(f"{side}.*").where(F.col("ride_id") != MARKER_KEY)
+        write_once(rows, os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
+
+
+def _step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, order: list[str], schema: str,
+          timeout_s: int | None, max_gap_s: int | None, written: set[int]) -> None:
     state_path = os.path.join(out, "state")
-    kept, seen_max = state.load(spark, state_path, batch_id, schema)
+    before = waiting.progress(spark, state_path, batch_id)
+    event_time = F.coalesce(F.col("fare.start_time"), F.col("ride.start_time"))
+    seen = batch.agg(F.max(event_time).alias("newest"), F.collect_set(waiting.ride_range()).alias("ranges"),
+                     F.max(F.col("ride_id") == MARKER_KEY).alias("ended")).first()
+    newest = max([v for v in (before.newest, seen["newest"]) if v is not None], default=None)
+    if timeout_s is None and not seen["ended"]:
+        kept = waiting.load(spark, state_path, before, schema, batch, seen["ranges"])
+    else:  # any record may expire or be left over now
+        kept = waiting.load(spark, state_path, before, schema)
     new = batch
+    extra, kwargs = ["_epoch"], {}
     if timeout_s is not None:
         new = with_watermark_before(new, "ingest_time", "start_time", "_wm")
-        if seen_max is not None:
-            new = new.withColumn("_wm", F.greatest("_wm", F.lit(seen_max).cast("timestamp")))
+        if before.newest is not None:
+            new = new.withColumn("_wm", F.greatest("_wm", F.lit(before.newest).cast("timestamp")))
         kept = kept.withColumn("_wm", F.lit(None).cast("timestamp"))
+        extra.append("_wm")
+        kwargs = dict(timeout_seconds=timeout_s, time_col="start_time", watermark_col="_wm")
     rows = kept.withColumn("_epoch", F.lit(0)).unionByName(new.withColumn("_epoch", F.lit(1)))
-    extra = ["_epoch"] + (["_wm"] if timeout_s is not None else [])
     fares = rows.where(F.col(SIDE) == 0).select("fare.*", *extra)
     rides = rows.where(F.col(SIDE) == 1).select("ride.*", *extra)
-    kwargs = {}
-    if timeout_s is not None:
-        kwargs = dict(timeout_seconds=timeout_s, time_col="start_time", watermark_col="_wm")
-    # A micro-batch is bounded by the trigger, so keys are not split here.
-    walk = consume_once(fares, rides, "ride_id", ["_epoch", *order], hot_key_rows=None, **kwargs)
-    clean = [F.col("fare").dropFields(*extra).alias("fare"), F.col("ride").dropFields(*extra).alias("ride")]
-    walk = walk.select("_key", "side", "status", "opens_pair", *clean,
-                       F.col("next_fare").dropFields(*extra).alias("next_fare"),
-                       F.col("next_ride").dropFields(*extra).alias("next_ride")).persist()
+    walk = consume_once(fares, rides, "ride_id", ["_epoch", *order], **kwargs)
+    walk = walk.select("status", "opens_pair", F.coalesce("fare._epoch", "ride._epoch").alias("_epoch"),
+                       *[F.col(c).dropFields(*extra).alias(c) for c in ("fare", "ride", "next_fare", "next_ride")]).persist()
     try:
-        event_time = F.coalesce(F.col("fare.start_time"), F.col("ride.start_time"))
-        batch_max = walk.agg(F.max(event_time)).first()[0]
-        newest = max([v for v in (seen_max, batch_max) if v is not None], default=None)
-        pairs = walk.where("opens_pair").select(
-            F.col("_key").alias("ride_id"),
-            F.coalesce("fare", "next_fare").alias("fare"),
-            F.coalesce("ride", "next_ride").alias("ride"))
+        pairs = walk_pairs(walk.withColumn("_key", F.coalesce("fare.ride_id", "ride.ride_id"))).withColumnRenamed("_key", "ride_id")
+        waits = F.col("status") == "unmatched"
+        if seen["ended"]:
+            waits = F.lit(False)
+        elif timeout_s is not None:
+            waits &= event_time + F.expr(f"INTERVAL {int(timeout_s)} SECONDS") > F.lit(newest)
+        lone = walk.where(F.col("status").isin("unmatched", "expired") & ~waits).select("fare", "ride")
+        if max_gap_s is not None:
+            near = taxi.start_gap() <= max_gap_s
+            far = pairs.where(~near)
+            lone = lone.unionByName(far.select("fare", F.lit(None).cast(far.schema["ride"].dataType).alias("ride"))).unionByName(
+                far.select(F.lit(None).cast(far.schema["fare"].dataType).alias("fare"), "ride"))
+            pairs = pairs.where(near)
         write_once(pairs, os.path.join(out, "pairs", f"batch={batch_id}"))
-        waiting = walk.where(F.col("status") == "unmatched")
-        lone = walk.where(F.col("status") == "expired")
-        if timeout_s is not None and newest is not None:
-            t = F.coalesce(F.col("fare.start_time"), F.col("ride.start_time"))
-            stale = (t + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")) <= F.lit(newest)
-            lone = lone.unionByName(waiting.where(stale))
-            waiting = waiting.where(~stale)
-        write_once(lone.select("side", "fare", "ride"), os.path.join(out, "expired", f"batch={batch_id}"))
-        next_state = waiting.select(
-            F.when(F.col("side") == "fare", 0).otherwise(1).alias(SIDE),
-            *[F.coalesce(F.col("fare")[c], F.col("ride")[c]).alias(c)
-              for c in dict.fromkeys(["ride_id", *[c for c in order if c != SIDE]])],
-            "fare", "ride")
-        state.save(spark, state_path, batch_id, next_state, newest)
+        _write_unmatched(lone, out, batch_id)
+        side = F.when(F.col("fare").isNotNull(), 0).otherwise(1)
+        field = lambda c: F.coalesce(F.col("fare")[c], F.col("ride")[c])
+        columns = dict.fromkeys(["ride_id", *[c for c in order if c != SIDE]])
+        # New records that wait, and rides whose earlier record no longer does.
+        changes = walk.where(waits != (F.col("_epoch") == 0)).select(
+            F.when(waits, side).alias(SIDE), *[field(c).alias(c) for c in columns],
+            F.when(waits, F.col("fare")).alias("fare"), F.when(waits, F.col("ride")).alias("ride"))
+        if seen["ended"]:
+            changes, before = changes.limit(0), before._replace(segments=())
+        waiting.save(spark, state_path, batch_id, changes, before, newest, schema, written)
     finally:
         walk.unpersist()
 
@@ -159,33 +185,37 @@ def start_pairing(spark: SparkSession, fares_dir: str, rides_dir: str, control_d
                   checkpoint: str, order: list[str], timeout_s: int | None = None,
                   fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                  rides_filter=start_rides):
-    """Start the pairing query; results go below ``out``."""
+                  rides_filter=start_rides, max_gap_s: int | None = None):
+    """Start the pairing query; results go below ``out``.
+
+    ``timeout_s`` ends the wait of a record; ``max_gap_s`` parts pairs whose
+    fare and ride start further apart.
+    """
     ensure_utc(spark)
     schema = tagged_schema(spark, fare_schema, ride_schema, order)
     stream = tagged_stream(spark, fares_dir, rides_dir, control_dir, order, fare_schema, ride_schema,
                            max_files_per_trigger, rides_filter)
 
+    written: set[int] = set()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        _step(batch.sparkSession, batch, batch_id, out, order, schema, timeout_s)
+        batch.persist()
+        try:
+            _step(batch.sparkSession, batch, batch_id, out, order, schema, timeout_s, max_gap_s, written)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def pair_results(spark: SparkSession, out: str, fare_schema: str = FARES_SCHEMA,
-                 ride_schema: str = RIDES_SCHEMA, order: list[str] | None = None) -> dict[str, DataFrame]:
-    """Pairs, expired rows and rows still waiting, markers left out."""
-    fare_t = _struct_type(spark, fare_schema)
-    ride_t = _struct_type(spark, ride_schema)
-    pairs = read_batches(spark, os.path.join(out, "pairs"), f"ride_id bigint, fare {fare_t}, ride {ride_t}")
-    expired = read_batches(spark, os.path.join(out, "expired"), f"side string, fare {fare_t}, ride {ride_t}")
-    schema = tagged_schema(spark, fare_schema, ride_schema, order or ["ingest_time", SIDE])
-    waiting = state.final_rows(spark, os.path.join(out, "state"), schema).select(
-        F.when(F.col(SIDE) == 0, "fare").otherwise("ride").alias("side"), "fare", "ride")
-    real = F.coalesce(F.col("fare.ride_id"), F.col("ride.ride_id")) != MARKER_KEY
-    return {"pairs": pairs.where(F.col("ride_id") != MARKER_KEY),
-            "expired": expired.where(real), "waiting": waiting.where(real)}
+                 ride_schema: str = RIDES_SCHEMA) -> dict[str, DataFrame]:
+    """``pairs``, ``unmatched_fares`` and ``unmatched_rides`` written so far, markers left out."""
+    pair_schema = f"ride_id bigint, fare {_struct_type(spark, fare_schema)}, ride {_struct_type(spark, ride_schema)}"
+    schemas = {"pairs": pair_schema, "unmatched_fares": fare_schema, "unmatched_rides": ride_schema}
+    return {name: read_batches(spark, os.path.join(out, name), schema).where(F.col("ride_id") != MARKER_KEY)
+            for name, schema in schemas.items()}
 
 
 def run_to_end(spark: SparkSession, control_dir: str, **kwargs) -> None:

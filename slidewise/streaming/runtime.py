@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the running job has written itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, oldest first."""

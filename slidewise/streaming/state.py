@@ -57,11 +57,3 @@ def save(spark: SparkSession, path: str, batch_id: int, rows: DataFrame, value)
     mark = spark.createDataFrame([(value,)], schema=None if value is not None else "value timestamp")
     mark = mark.toDF("value")
     mark.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "mark", f"batch={batch_id}"))
-
-
-def final_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The state left by the last batch, i.e. at end of input."""
-    ids = _batch_ids(spark, os.path.join(path, "mark"))
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(path, "rows", f"batch={ids[-1]}"))

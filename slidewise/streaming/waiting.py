@@ -1,0 +1,108 @@
+"""Waiting records of a pairing stream, at most one per ride.
+
+Each micro-batch writes only what it changed: a row for every ride whose
+record now waits, and a row without a side for every ride whose record no
+longer does.  These *segments* are merged as they add up: ``MERGE`` segments of
+one level become one of the next, so a record that waits for ever is written
+again only a few times, and the newest segment that names a ride decides.
+
+Rows lie in folders by ranges of ride ids.  A micro-batch reads the folders of
+its own rides, however long ago their records came.
+
+``mark/batch=N`` lists the segments in force after micro-batch ``N`` and is
+written last, so a replayed micro-batch starts from the same records.
+Segments that no micro-batch can read again are deleted by the run that wrote
+them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slidewise.operators.pairing import SIDE
+from slidewise.streaming.runtime import remove
+from slidewise.streaming.state import latest_before
+
+MERGE = 8
+#: Ride ids that share a folder.
+RANGE = 10_000_000
+MARK_SCHEMA = "newest timestamp, segments array<struct<batch: int, level: int>>"
+
+
+class Progress(NamedTuple):
+    """The newest event time seen, and the segments in force, newest first."""
+
+    newest: dt.datetime | None = None
+    segments: tuple[tuple[int, int], ...] = ()
+
+
+def ride_range(ride_id: str = "ride_id") -> Column:
+    return F.expr(f"{ride_id} div {RANGE}")
+
+
+def progress(spark: SparkSession, path: str, before: int) -> Progress:
+    """What the newest micro-batch earlier than ``before`` left."""
+    last = latest_before(spark, path, before)
+    if last is None:
+        return Progress()
+    mark = spark.read.schema(MARK_SCHEMA).parquet(os.path.join(path, "mark", f"batch={last}")).first()
+    return Progress(mark["newest"], tuple((s["batch"], s["level"]) for s in mark["segments"]))
+
+
+def _folder(path: str, batch: int) -> str:
+    return os.path.join(path, "rows", f"batch={batch}")
+
+
+def _read(spark: SparkSession, path: str, segments, schema: str) -> DataFrame:
+    if not segments:
+        return spark.createDataFrame([], f"{schema}, batch int, rides bigint")
+    return (spark.read.schema(f"{schema}, batch int, rides bigint").option("basePath", os.path.join(path, "rows"))
+            .parquet(*[_folder(path, batch) for batch, _ in segments]))
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    """The last change of each ride; within a micro-batch a record that waits comes last."""
+    row = F.struct(*[c for c in changes.columns if c not in ("batch", "rides")])
+    last = F.max_by(row, F.struct("batch", F.col(SIDE).isNotNull()))
+    return changes.groupBy("ride_id").agg(last.alias("last")).select("last.*")
+
+
+def load(spark: SparkSession, path: str, now: Progress, schema: str, rides: DataFrame | None = None,
+         ranges: list[int] | None = None) -> DataFrame:
+    """Records that wait; with ``rides`` those of its ride ids, which lie in ``ranges``."""
+    changes = _read(spark, path, now.segments, schema)
+    if rides is not None:
+        changes = changes.where(F.col("rides").isin(ranges)).join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
+    return _newest(changes.select(*spark.createDataFrame([], schema).columns, "batch")).where(F.col(SIDE).isNotNull())
+
+
+def save(spark: SparkSession, path: str, batch_id: int, changes: DataFrame, before: Progress,
+         newest: dt.datetime | None, schema: str, written: set[int]) -> None:
+    """Adds the ``changes`` of a micro-batch to the segments it started from.
+
+    ``written`` holds the segments of this run, and is brought up to date.
+    """
+    rest, level = list(before.segments), 0
+    while sum(of == level for _, of in rest) >= MERGE - 1:
+        level += 1
+        rest = [s for s in rest if s[1] >= level]
+    merged = before.segments[:len(before.segments) - len(rest)]
+    if merged:
+        changes = _newest(changes.withColumn("batch", F.lit(batch_id)).unionByName(
+            _read(spark, path, merged, schema).drop("rides")))
+    if not rest:
+        changes = changes.where(F.col(SIDE).isNotNull())
+    changes.withColumn("rides", ride_range()).write.mode("overwrite").partitionBy("rides").parquet(_folder(path, batch_id))
+    after = [(batch_id, level), *rest]
+    spark.createDataFrame([(newest, after)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(path, "mark", f"batch={batch_id}"))
+    written.add(batch_id)
+    in_use = {batch for batch, _ in [*before.segments, *after]}
+    for batch in sorted(written - in_use):
+        remove(spark, _folder(path, batch))
+        written.discard(batch)

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from slidewise.operators import pairing
 from slidewise.operators.events import start_rides
 from slidewise.operators.pairing import SIDE, consume_once, walk_pairs
 from slidewise.plans import taxi
@@ -85,9 +86,9 @@ def test_every_short_sequence_matches_the_state_machine(spark):
     assert spark_walk(spark, rows) == model_walk(rows)
 
 
-# Every key counts as hot and is cut into chunks of about two or three rows.
-SPLIT_EVERY_KEY = [dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=2),
-                   dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=3)]
+# Every key counts as hot; chunks of a few rows cut the keys at ever other places.
+SPLIT_EVERY_KEY = [dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=5),
+                   dict(hot_key_rows=1, sample_fraction=1.0, rows_per_chunk=7)]
 
 
 def all_sequences(max_len):
@@ -221,4 +222,29 @@ def test_walk_plan_shuffles_once_by_key(spark, small):
 @pytest.mark.parametrize("split", SPLIT_EVERY_KEY)
 def test_rows_without_a_time_come_first_in_split_keys(spark, split):
     rows = [(1, None, "fare", 1), (1, 1, "fare", 2), (1, 2, "ride", 3), (1, 6, "ride", 4)]
+    split = {**split, "rows_per_chunk": 2}
     assert spark_walk(spark, rows, **split) == spark_walk(spark, rows)
+
+
+def test_a_burst_of_one_key_is_cut_into_equal_chunks(spark, monkeypatch):
+    # All rows but a few share one moment, so only whole rows tell them apart.
+    rows = [(0, 5 if i < 380 else i, "fare" if i % 3 else "ride", i) for i in range(400)]
+    sizes = []
+    local_walk = pairing._local_walk
+
+    def seen(both, parts, spec):
+        if "_chunk" in parts:
+            sizes.extend(r["count"] for r in both.groupBy(*parts).count().collect())
+        return local_walk(both, parts, spec)
+
+    monkeypatch.setattr(pairing, "_local_walk", seen)
+    got = spark_walk(spark, rows, hot_key_rows=100, sample_fraction=1.0, rows_per_chunk=50)
+    assert len(sizes) == 8 and max(sizes) < 100
+    monkeypatch.undo()
+    assert got == spark_walk(spark, rows)
+
+
+def test_statuses_shuffle_only_keys_and_arrival_columns(spark, small):
+    rides, fares = read_table(spark, small, "taxi_rides"), read_table(spark, small, "taxi_fares")
+    plan = taxi.reconcile_status(rides, fares)._jdf.queryExecution().executedPlan().toString()
+    assert "payment_type" not in plan and "start_lon" not in plan

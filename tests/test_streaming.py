@@ -13,7 +13,7 @@ import pytest
 
 from slidewise.operators.pairing import consume_once, walk_pairs
 from slidewise.plans import taxi, words
-from slidewise.streaming import pairing, revenue
+from slidewise.streaming import pairing, revenue, waiting
 from slidewise.streaming import words as stream_words
 from slidewise.streaming.runtime import read_batches, run_available
 
@@ -160,10 +160,9 @@ def test_pairing_stream_equals_the_batch_walk_across_a_restart(spark, scratch):
     got = sorted((r["ride_id"], r["fare"]["ingest_time"], r["ride"]["ingest_time"])
                  for r in res["pairs"].collect())
     assert got == expected
-    waiting = sorted((r["side"], (r["fare"] or r["ride"])["ingest_time"]) for r in res["waiting"].collect())
-    left = sorted((r["side"], (r["fare"] or r["ride"])["ingest_time"])
-                  for r in walk.where("status = 'unmatched'").collect())
-    assert waiting == left
+    for side in ("fare", "ride"):
+        left = walk.where(f"status = 'unmatched' AND side = '{side}'").select(f"{side}.*")
+        assert sorted(res[f"unmatched_{side}s"].collect(), key=str) == sorted(left.collect(), key=str)
 
     close = taxi.close_pairs(walk).select("fare.*")
     top = taxi.top_drivers(taxi.driver_revenue(close))
@@ -188,5 +187,60 @@ def test_expiring_stream_equals_the_batch_walk(spark, scratch):
     ride_df = spark.createDataFrame(rides, RIDE_SCHEMA)
     walk = taxi.pair_once_expiring(ride_df, fare_df)
     expected = sorted((r["_key"], r["fare"]["ingest_time"]) for r in walk_pairs(walk).collect())
-    got = sorted((r["ride_id"], r["fare"]["ingest_time"]) for r in pairing.pair_results(spark, out)["pairs"].collect())
+    res = pairing.pair_results(spark, out)
+    got = sorted((r["ride_id"], r["fare"]["ingest_time"]) for r in res["pairs"].collect())
     assert got == expected
+    for side in ("fare", "ride"):
+        left = walk.where(f"status IN ('expired', 'unmatched') AND side = '{side}'").select(f"{side}.*").drop("_wm")
+        assert sorted(res[f"unmatched_{side}s"].collect(), key=str) == sorted(left.collect(), key=str)
+
+
+def test_a_lagging_feed_pairs_late_and_far_pairs_are_parted(spark, scratch):
+    fsrc, rsrc, ctl, out, ck = folders(scratch, "fares", "rides", "ctl", "out", "ck")
+    os.makedirs(fsrc)
+    os.makedirs(rsrc)
+    day = dt.timedelta(days=1)
+    fares = [(i, 7, 100, T0 + i * day, "CRD", None, None, Decimal("5.00"), T0 + i * day) for i in (1, 2, 3)]
+    # The second ride starts 11 minutes after its fare says; all rides come after the last fare.
+    rides = [(i, True, T0 + i * day + dt.timedelta(minutes=11 * (i == 2)), dt.datetime(1970, 1, 1), None, None, None, None,
+              1, 7, 100, T0 + i * day) for i in (1, 2, 4)]
+    args = dict(fares_dir=fsrc, rides_dir=rsrc, control_dir=ctl, out=out, checkpoint=ck,
+                order=taxi.TABLE_ARRIVAL, max_gap_s=600)
+    drop_file(spark, spark.createDataFrame(fares, FARE_SCHEMA), fsrc, 0)
+    run_available(pairing.start_pairing(spark, **args))
+    assert pairing.pair_results(spark, out)["unmatched_fares"].count() == 0
+    drop_file(spark, spark.createDataFrame(rides, RIDE_SCHEMA), rsrc, 0)
+    pairing.run_to_end(spark, **args)
+    got = taxi.pairing_status(**pairing.pair_results(spark, out)).select("status", "ride_id").collect()
+    assert sorted(map(tuple, got)) == [("matched", 1), ("unmatched_fare", 2), ("unmatched_fare", 3),
+                                       ("unmatched_ride", 2), ("unmatched_ride", 4)]
+
+
+def test_waiting_records_write_changes_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(waiting, "MERGE", 3)
+    schema, rng = "_side int, ride_id bigint, note string", random.Random(2)
+    model, written, sizes = {}, set(), []
+    for batch in range(12):
+        now = waiting.progress(spark, scratch, batch)
+        gone = rng.sample(sorted(model), min(len(model), 3))
+        new = [batch * waiting.RANGE + i for i in range(8)] + gone[:1]
+        changes = [(None, ride, None) for ride in gone] + [(1, ride, f"{batch}") for ride in new]
+        for side, ride, note in changes:
+            model.pop(ride, None)
+            if side is not None:
+                model[ride] = note
+        # The last micro-batch before a stop may run twice.
+        for _ in range(1 + (batch == 5)):
+            waiting.save(spark, scratch, batch, spark.createDataFrame(changes, schema), now, T0, schema, written)
+        after = waiting.progress(spark, scratch, batch + 1)
+        if after.segments[0][1] == 0:
+            sizes.append(spark.read.parquet(os.path.join(scratch, "rows", f"batch={batch}")).count())
+        assert len(after.segments) <= 2 * 3
+    left = waiting.load(spark, scratch, after, schema)
+    assert {r["ride_id"]: r["note"] for r in left.collect()} == model
+    assert max(sizes) <= 12 and len(model) > 60
+    asked = spark.createDataFrame([(ride,) for ride in [3, *sorted(model)[:2]]], "ride_id bigint")
+    some = waiting.load(spark, scratch, after, schema, asked, [r["r"] for r in asked.select(waiting.ride_range().alias("r")).distinct().collect()])
+    assert {r["ride_id"] for r in some.collect()} == {ride for ride in [3, *sorted(model)[:2]] if ride in model}
+    kept = {int(name.split("=")[1]) for name in os.listdir(os.path.join(scratch, "rows")) if "=" in name}
+    assert kept == written and len(kept) < 12
