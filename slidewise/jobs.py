@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slidewise.operators import events, ingest
 from slidewise.operators.watermarks import behind_watermark, late_window_sums
-from slidewise.plans import reports, taxi, words
+from slidewise.plans import fleet, reports, taxi, words
 from slidewise.session import ensure_utc, shared_dir
 from slidewise.sources.lines import write_lines
 from slidewise.sources.tables import feed_lines, read_table, spread
@@ -185,6 +185,33 @@ def ride_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return taxi.ride_duration_quantiles(_rides(spark, folder))
 
 
+def late_revenue(spark: SparkSession, folder: str, out: str | None = None, delay_s: int = 0) -> DataFrame:
+    """Revenue that the live leaderboard misses, per sliding hour and driver.
+
+    Writes the late fares, and how many there are, to tables of their own.
+    """
+    ensure_utc(spark)
+    root = _out(spark, out, "late_revenue")
+    fares = fleet.late_fares(taxi.pair_once(_rides(spark, folder), _fares(spark, folder)), delay_s)
+    fares.write.mode("overwrite").partitionBy("late").parquet(os.path.join(root, "fares"))
+    fares = spark.read.schema(fares.schema).parquet(os.path.join(root, "fares"))
+    fares.where("late").agg(F.count_distinct("ride_id").alias("rides"), F.count(F.lit(1)).alias("fares_in_windows")) \
+        .write.mode("overwrite").json(os.path.join(root, "late_count"))
+    return fleet.late_revenue(fares)
+
+
+def place_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sliding hour and map cell, rides that start and end there."""
+    ensure_utc(spark)
+    return fleet.place_demand(_rides(spark, folder))
+
+
+def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's completed rides, cut into shifts at long breaks."""
+    ensure_utc(spark)
+    return fleet.driver_shifts(taxi.completed_rides(_rides(spark, folder)))
+
+
 def unmatched_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per sliding hour and side, matched, replaced and unmatched rows."""
     return taxi.unmatched_by_window(_rides(spark, folder), _fares(spark, folder))
@@ -265,6 +292,12 @@ def window_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return words.window_token_totals(_lines(spark, folder))
 
 
+def surging_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window, the two words used most above their usual share."""
+    ensure_utc(spark)
+    return words.surging_words(_lines(spark, folder))
+
+
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The two heaviest words per sliding window from bounded sketches."""
     ensure_utc(spark)

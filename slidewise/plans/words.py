@@ -10,7 +10,7 @@ one row per window before the single shuffle.  Rankings use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewise.functions.formatting import word_line
@@ -91,18 +91,36 @@ def regroup_top(rows: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
                       "source_window_end")
 
 
-def window_token_totals(lines: DataFrame, counts: DataFrame | None = None, size: str = WORD_SIZE,
-                        slide: str = WORD_SLIDE) -> DataFrame:
-    """Per window: lines, word occurrences and distinct words."""
-    counts = counts if counts is not None else word_count(lines, size, slide)
-    n_lines = sliding_sum(lines.select("ts"), "ts", [], {"n_lines": F.lit(1).cast("bigint")}, size, slide)
-    tokens = counts.groupBy("window_start", "window_end").agg(
-        F.sum("cnt").alias("n_tokens"), F.count(F.lit(1)).alias("n_words"))
-    return n_lines.join(tokens, ["window_start", "window_end"], "left").select(
-        "window_start", "window_end", "n_lines",
-        F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
-    )
+def surging_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
+    """Per window, the ``n`` words furthest above the count that their share of all words leads to expect.
+
+    Excesses are compared as whole numbers, multiplied by the number of all
+    word occurrences, so equal ones tie exactly.
+    """
+    counts = word_count(lines, size, slide)
+    usual = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    n_all = usual.agg(F.sum("n_word")).scalar()
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    in_window = F.sum("cnt").over(Window.partitionBy("window_end"))
+    judged = counts.join(usual, "word").withColumn("n_all", n_all).withColumn("n_window", in_window).withColumn(
+        "excess", whole("cnt") * whole("n_all") - whole("n_word") * whole("n_window"))
+    top = top_rows(judged, ["window_end"], [F.col("excess").desc(), F.col("word").asc()], n)
+    return top.select("window_start", "window_end", F.col("rnk").cast("int").alias("rnk"), "word", "cnt",
+                      (F.col("n_word") * F.col("n_window") / F.col("n_all")).alias("expected"))
+
+
+def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
+    """Per window: lines, word occurrences and distinct words.
+
+    A line gives one row without a word for itself and one for each word, so
+    the lines are read once.
+    """
+    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), words(F.col("value")))).alias("word"))
+    counts = sliding_sum(rows, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
+    is_word = F.col("word").isNotNull()
+    total = lambda rows: F.sum(F.when(rows, F.col("cnt")).otherwise(0))
+    return counts.groupBy("window_start", "window_end").agg(
+        total(~is_word).alias("n_lines"), total(is_word).alias("n_tokens"), F.count("word").alias("n_words"))
 
 
 def approx_top_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
@@ -206,3 +224,15 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS wind
        CAST(coalesce(n_words, 0) AS BIGINT) AS n_words
 FROM line_windows LEFT JOIN token_windows USING (ws)
 """
+
+SURGING_WORDS_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """,
+usual AS (SELECT word, count(*) AS n_word, sum(count(*)) OVER () AS n_all FROM occurrences GROUP BY word),
+judged AS (SELECT *, sum(cnt) OVER (PARTITION BY ws) AS n_window FROM counted JOIN usual USING (word))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt * n_all - n_word * n_window DESC, word) AS INTEGER) AS rnk,
+       word, CAST(cnt AS BIGINT) AS cnt, CAST(n_word * n_window AS DOUBLE) / CAST(n_all AS DOUBLE) AS expected
+FROM judged
+QUALIFY rnk <= 2
+"""
+
+WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM ({TOKENIZE_SQL}) GROUP BY word"

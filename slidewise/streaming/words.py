@@ -41,6 +41,7 @@ from slidewise.streaming.runtime import (
     exists,
     file_stream,
     is_marker,
+    make_dirs,
     read_batches,
     run_available,
     with_control,
@@ -54,9 +55,48 @@ TRENDING_SCHEMA = TOP_SCHEMA + ", source_window_end timestamp"
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, n_lines bigint, n_tokens bigint, n_words bigint"
 
 
-def _windowed_counts(spark: SparkSession, lines_dir: str, control_dir: str, delay: str,
+def line_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines with their time: ``source`` is a stream with ``ts`` and ``value``, or a folder of such Parquet files."""
+    if isinstance(source, DataFrame):
+        return source.select("ts", "value")
+    return file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
+
+
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the plain or gzipped text files arriving in ``folder``, stamped when they are read."""
+    make_dirs(spark, folder)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(F.current_timestamp().alias("ts"), "value")
+
+
+def start_word_totals(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Occurrences of each word over all lines so far.
+
+    Each micro-batch writes the new totals of its own words; see :func:`word_totals`.
+    """
+    ensure_utc(spark)
+    lines = line_stream(spark, source, max_files_per_trigger)
+    totals = lines.select(F.explode(line_words(F.col("value"))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, os.path.join(out, f"batch={batch_id}"))
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def word_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current total of each word; totals only grow, so the greatest is the last."""
+    return read_batches(spark, out, "word string, cnt bigint").groupBy("word").agg(F.max("cnt").alias("cnt"))
+
+
+def _windowed_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, delay: str,
                      max_files_per_trigger: int | None) -> DataFrame:
-    lines = with_control(spark, file_stream(spark, lines_dir, LINES_SCHEMA, max_files_per_trigger),
+    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger),
                          control_dir)
     tokens = words.tokenize(lines.withWatermark("ts", delay))
     counts = tokens.groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
@@ -73,13 +113,13 @@ def flush(spark: SparkSession, control_dir: str) -> None:
     end_of_input(control_dir, marker)
 
 
-def start_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
+def start_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
                  delay: str = UNTIL_END, rank: int | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Final counts per window and word to ``out``; with ``rank`` only the
     top ``rank`` words of each window."""
     ensure_utc(spark)
-    counts = _windowed_counts(spark, lines_dir, control_dir, delay, max_files_per_trigger)
+    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(~is_marker("window_end"))
@@ -92,13 +132,13 @@ def start_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_live_counts(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
+def start_live_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
                       delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
                       available_now: bool = True, report: bool = True):
     """Changed counts of every micro-batch to ``out/counts/batch=<id>`` and
     their report lines to ``out/report/batch=<id>``."""
     ensure_utc(spark)
-    counts = _windowed_counts(spark, lines_dir, control_dir, delay, max_files_per_trigger)
+    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(~is_marker("window_end"))
@@ -113,7 +153,7 @@ def start_live_counts(spark: SparkSession, lines_dir: str, control_dir: str, out
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_totals(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
+def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
                  delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Per window, lines, word occurrences and distinct words, each window
@@ -126,7 +166,7 @@ def start_totals(spark: SparkSession, lines_dir: str, control_dir: str, out: str
     micro-batch, which folds them into its totals without further state.
     """
     ensure_utc(spark)
-    lines = with_control(spark, file_stream(spark, lines_dir, LINES_SCHEMA, max_files_per_trigger),
+    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger),
                          control_dir).withWatermark("ts", delay)
     rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")),
                                                  line_words(F.col("value")))).alias("word"))
@@ -187,12 +227,12 @@ def _cascade_step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         pool.unpersist()
 
 
-def start_trending(spark: SparkSession, lines_dir: str, control_dir: str, out: str, checkpoint: str,
+def start_trending(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
                    delay: str = UNTIL_END, n: int = words.TOP_WORDS_N,
                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Trending words: each regrouped window written once to ``out/trending``."""
     ensure_utc(spark)
-    counts = _windowed_counts(spark, lines_dir, control_dir, delay, max_files_per_trigger)
+    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _cascade_step(batch.sparkSession, batch, batch_id, out, n)
@@ -210,7 +250,7 @@ def run_to_end(spark: SparkSession, start, control_dir: str, **kwargs) -> None:
     run_available(start(**kwargs))
 
 
-def start_arrival_counts(spark: SparkSession, lines_dir: str, out: str, checkpoint: str,
+def start_arrival_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
                          delay: str = "1 minute", max_files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Word counts over sliding windows of arrival wall-clock time.
@@ -220,7 +260,7 @@ def start_arrival_counts(spark: SparkSession, lines_dir: str, out: str, checkpoi
     update mode and windows older than ``delay`` leave the state.
     """
     ensure_utc(spark)
-    lines = file_stream(spark, lines_dir, LINES_SCHEMA, max_files_per_trigger)
+    lines = line_stream(spark, source, max_files_per_trigger)
     stamped = lines.select(F.current_timestamp().alias("ts"), "value").withWatermark("ts", delay)
     counts = words.tokenize(stamped).groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
     counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -12,7 +12,7 @@ import pytest
 
 from slidewise import jobs
 from slidewise.operators import events, ingest, watermarks
-from slidewise.plans import taxi, words
+from slidewise.plans import fleet, taxi, words
 
 TABLES = ["taxi_rides", "taxi_fares", "ride_lines", "fare_lines", "text_lines"]
 
@@ -50,6 +50,10 @@ CASES = {
     "top_words_cascade": (jobs.top_words_cascade, words.TOP_WORDS_CASCADE_SQL),
     "window_token_totals": (jobs.window_token_totals, words.WINDOW_TOKEN_TOTALS_SQL),
     "ascending_time_violations": (jobs.ascending_time_violations, watermarks.ASCENDING_TIME_VIOLATIONS_SQL),
+    "surging_words": (jobs.surging_words, words.SURGING_WORDS_SQL),
+    "late_revenue": (jobs.late_revenue, fleet.LATE_REVENUE_SQL),
+    "place_demand": (jobs.place_demand, fleet.PLACE_DEMAND_SQL),
+    "driver_shifts": (jobs.driver_shifts, fleet.DRIVER_SHIFTS_SQL),
     "late_drop": (jobs.late_drop, watermarks.LATE_DROP_SQL),
 }
 

@@ -4,6 +4,7 @@ in the middle of the input."""
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import random
 import time
@@ -244,3 +245,17 @@ def test_waiting_records_write_changes_only(spark, scratch, monkeypatch):
     assert {r["ride_id"] for r in some.collect()} == {ride for ride in [3, *sorted(model)[:2]] if ride in model}
     kept = {int(name.split("=")[1]) for name in os.listdir(os.path.join(scratch, "rows")) if "=" in name}
     assert kept == written and len(kept) < 12
+
+
+def test_word_totals_of_text_files_across_a_restart(spark, scratch):
+    src, out, ck = folders(scratch, "texts", "totals", "ck")
+    # Made-up lines; one ends without a newline, one file is plain and one gzipped.
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("tu mi tu\n\nÉté tu_1 Tu")
+    run_available(stream_words.start_word_totals(spark, stream_words.text_stream(spark, src), out, ck))
+    with gzip.open(os.path.join(src, "b.txt.gz"), "wt", encoding="utf-8") as f:
+        f.write("mi mi, ob\r\ntu\n")
+    run_available(stream_words.start_word_totals(spark, stream_words.text_stream(spark, src), out, ck))
+    got = {r["word"]: r["cnt"] for r in stream_words.word_totals(spark, out).collect()}
+    assert got == {"tu": 3, "mi": 3, "t": 1, "tu_1": 1, "Tu": 1, "ob": 1}

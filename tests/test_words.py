@@ -94,7 +94,7 @@ def test_counts_match_brute_force_on_the_table(spark, small):
 def test_window_totals_add_up(spark, small):
     table = read_table(spark, small, "text_lines", ["ts", "value"])
     counts = words.word_count(table)
-    totals = {r["window_end"]: r for r in words.window_token_totals(table, counts).collect()}
+    totals = {r["window_end"]: r for r in words.window_token_totals(table).collect()}
     per_window = defaultdict(lambda: [0, 0])
     for r in counts.collect():
         per_window[r["window_end"]][0] += r["cnt"]
