@@ -1,23 +1,24 @@
-"""Passages that repeat across documents, from a sparse suffix array.
-
-A full suffix array sorts the text from every position on.  This one keeps
-only suffixes at positions that their content selects: those whose next
-``KEY_WORDS`` words have the smallest hash among ``WINDOW`` positions in a
-row.  Any passage of ``LEAST_WORDS`` words holds a selected position with
-its key, so two copies of a passage always keep suffixes that begin alike.
-
-Suffixes whose key occurs in several documents are sorted, neighbours are
-compared, and matches are extended to the left and right as far as the words
-agree.  A suffix carries just the words around it that can lie before the
-next selected position, so documents never have to meet whole.  A key that
-very many suffixes share is sorted in parts; each part also holds the suffixes
-of the key's first document, so every copy is compared with the first one.
+"""Passages that repeat across documents, from keys that their content selects.
+
+Two documents share a passage if they share each of its windows of
+``LEAST_WORDS`` words.  To compare the hashes of all windows would move far more
+than the text, so each window gets a key first: the smallest hash among the
+``KEY_WORDS`` words from each of its positions.  Neighbouring windows mostly have
+the same key and form one run, a row of its own.  Equal windows have equal
+keys, so only runs whose key occurs in several documents go on.
+
+If all runs of a key hold the same words, which is so inside a passage, the
+first and the last document of the key hold each of their windows.  Elsewhere,
+as at the ends of passages or where only a phrase is shared, the windows are
+hashed one by one, and the first and the last document of each hash are looked
+up.  Both are minima and maxima, which combine before any shuffle, so a passage
+may have any number of copies.
 
 Words are runs of bytes other than space and tab to carriage return, compared
-exactly as they are.  Repeats within one document do not count.  Documents
-without an id cannot be named and take no part; rows with the same id count
-as one document.  Null, empty and short texts hold no passage.  An empty
-table gives an empty result.  Other columns are not read.
+by 64-bit hashes of their bytes as they are.  Repeats within one document do not
+count.  Documents without an id cannot be named and take no part; rows with the
+same id count as one document.  Null, empty and short texts hold no passage.  An
+empty table gives an empty result.  Other columns are not read.
 """
 
 from __future__ import annotations
@@ -36,10 +37,6 @@ from slidewise.sources.tables import read_table
 LEAST_WORDS = 50
 KEY_WORDS = 20
 WINDOW = LEAST_WORDS - KEY_WORDS + 1
-#: Words carried before a suffix and after its key; a match that goes on further holds another suffix.
-LEFT, RIGHT = LEAST_WORDS, WINDOW + 1
-#: Suffixes of one key that are sorted together, on average at most.
-SORTED_TOGETHER = 1000
 
 
 def hashed(column: pa.Array) -> tuple[Texts, Words, np.ndarray]:
@@ -59,172 +56,107 @@ def sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return function(values[:-rest], values[rest:]) if rest else values
 
 
-def selected(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Selected positions, as places in ``hashes``, and their keys."""
+def runs_of(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one key: first window and the one after the last, as places in ``hashes``, key, and hash of all words."""
     if len(hashes) < LEAST_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    total = running(hashes)
     start = np.arange(len(hashes) - KEY_WORDS + 1)
-    keys = span_hashes(running(hashes), start, start + KEY_WORDS) | np.uint64(1)
-    least = sliding(np.minimum, keys, WINDOW)
+    least = sliding(np.minimum, span_hashes(total, start, start + KEY_WORDS) | np.uint64(1), WINDOW)
     # Windows must lie within one text.
     text_end = np.repeat(first[1:], np.diff(first))
     least[np.arange(len(least)) + LEAST_WORDS > text_end[: len(least)]] = 0
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), WINDOW) == keys)
-    return thinned(chosen, keys[chosen])
-
+    begin = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    end = np.append(begin[1:], len(least))
+    inside = least[begin] != 0
+    begin, end = begin[inside], end[inside]
+    return begin, end, least[begin], span_hashes(total, begin, end + LEAST_WORDS - 1)
 
-def thinned(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text that repeats itself selects one key again and again; of such a run, about two in a window stay."""
-    if not len(chosen):
-        return chosen, keys
-    begins = np.concatenate([[True], (keys[1:] != keys[:-1]) | (np.diff(chosen) >= WINDOW)])
-    run = np.maximum.accumulate(np.where(begins, np.arange(len(chosen)), 0))
-    step = (chosen - chosen[run]) // (WINDOW // 2)
-    keep = begins | np.concatenate([[False], step[1:] != step[:-1]]) | np.append(begins[1:], True)
-    return chosen[keep], keys[keep]
 
-
-def suffixes(docs: DataFrame) -> DataFrame:
-    """``key``, ``doc`` and ``pos`` (in words) of every selected suffix; ``docs`` has ``doc`` and ``text``."""
+def runs(docs: DataFrame) -> DataFrame:
+    """Every run of ``docs`` (``doc`` and ``text``): its key, the hash of its words, its first window and how many it has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             _, words, hashes = hashed(batch.column("text"))
-            chosen, keys = selected(hashes, words.first)
-            row = np.searchsorted(words.first, chosen, "right") - 1
+            begin, end, keys, whole = runs_of(hashes, words.first)
+            row = np.searchsorted(words.first, begin, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), batch.column("doc").take(pa.array(row)),
-                 pa.array((chosen - words.first[row]).astype(np.int32))], ["key", "doc", "pos"])
+                [pa.array(keys.view(np.int64)), pa.array(whole.view(np.int64)), batch.column("doc").take(pa.array(row)),
+                 pa.array((begin - words.first[row]).astype(np.int32)), pa.array((end - begin).astype(np.int32))],
+                ["key", "whole", "doc", "pos", "n"])
 
-    return docs.mapInArrow(run, "key long, doc long, pos int")
+    return docs.mapInArrow(run, "key long, whole long, doc long, pos int, n int")
 
 
-def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Adds to each suffix in ``shared`` short hashes of the words around it, and copies first suffixes into all parts."""
-    lists = shared.groupBy("doc").agg(F.collect_list(F.struct("pos", "key", "parts", "leads")).alias("marks"))
+def windows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The hash of each window in the ``chosen`` runs (``doc``, ``pos`` and ``n``)."""
+    lists = chosen.groupBy("doc").agg(F.collect_list(F.struct("pos", "n")).alias("marks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             _, words, hashes = hashed(batch.column("text"))
-            short = np.concatenate([np.zeros(LEFT, np.uint16), hashes.astype(np.uint16), np.zeros(KEY_WORDS + RIGHT, np.uint16)])
             marks = batch.column("marks")
             row = np.repeat(np.arange(batch.num_rows), marks.value_lengths().to_numpy())
-            flat = marks.flatten()
-            pos, key, parts, leads = (flat.field(n).to_numpy(zero_copy_only=False) for n in range(4))
-            # A first suffix goes to every part of its key, any other to one.
-            copies = np.where(leads, parts, 1)
-            take = np.repeat(np.arange(len(row)), copies)
-            turn = np.arange(len(take)) - np.repeat(np.cumsum(copies) - copies, copies)
-            row, pos, key, parts, leads = row[take], pos[take], key[take], parts[take], leads[take]
-            doc = batch.column("doc").to_numpy()[row]
-            part = np.where(leads, turn, (doc * 1_000_003 + pos) % parts)
-            at = words.first[row] + pos + LEFT
-            left = short[at[:, None] - 1 - np.arange(LEFT)]
-            right = short[at[:, None] + KEY_WORDS + np.arange(RIGHT)]
-            size = np.diff(words.first)[row]
+            pos, n = (marks.flatten().field(i).to_numpy() for i in range(2))
+            # Another text with the same id may be shorter.
+            n = np.clip(np.diff(words.first)[row] - LEAST_WORDS + 1 - pos, 0, n)
+            take = np.repeat(np.arange(len(row)), n)
+            row, pos = row[take], pos[take] + np.arange(len(take)) - np.repeat(np.cumsum(n) - n, n)
+            at = words.first[row] + pos
+            window = span_hashes(running(hashes), at, at + LEAST_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(part, pa.int64()), pa.array(leads), pa.array(doc), pa.array(pos, pa.int32()),
-                 pa.array(size, pa.int32()), packed(left), packed(right)],
-                ["key", "part", "leads", "doc", "pos", "size", "before", "after"])
-
-    return docs.join(lists, "doc").mapInArrow(
-        run, "key long, part long, leads boolean, doc long, pos int, size int, before binary, after binary")
-
-
-def packed(rows: np.ndarray) -> pa.Array:
-    """One binary value for each row of numbers."""
-    width = rows.shape[1] * rows.itemsize
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The rows of numbers that :func:`packed` was given."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, width)
+                [pa.array(window.view(np.int64)), batch.column("doc").take(pa.array(row)), pa.array(pos.astype(np.int32))],
+                ["window", "doc", "pos"])
 
-
-def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many values agree from the first on, in each row."""
-    return np.logical_and.accumulate(a == b, axis=1).sum(1)
-
-
-def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares sorted suffixes with the one before and with the first of their part.
-
-    Returns a row for either side of each match: the suffix, how far the match
-    reaches to its left and right, and the other document.
-    """
-    carried = None  # the first and the last suffix of the part that the previous batch ended in
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        old = carried.num_rows if carried is not None else 0
-        table = pa.concat_tables([carried, table]) if old else table
-        key, part, doc, pos, size = (table.column(n).to_numpy() for n in ("key", "part", "doc", "pos", "size"))
-        begins = np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
-        head = np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))
-        new = np.arange(old, len(key))
-        near = new[~begins[new] & (head[new] != new - 1)]
-        one = np.concatenate([new[head[new] != new], near])
-        two = np.concatenate([head[new][head[new] != new], near - 1])
-        apart = doc[one] != doc[two]
-        one, two = one[apart], two[apart]
-        before, after = unpacked(table.column("before"), LEFT), unpacked(table.column("after"), RIGHT)
-        left = np.minimum(agreeing(before[one], before[two]), np.minimum(pos[one], pos[two]))
-        tail = size - pos - KEY_WORDS
-        right = np.minimum(agreeing(after[one], after[two]), np.minimum(tail[one], tail[two]))
-        long = left + KEY_WORDS + right >= LEAST_WORDS
-        one, two, left, right = one[long], two[long], left[long], right[long]
-        sides = [np.concatenate(x) for x in ((doc[one], doc[two]), (pos[one], pos[two]), (left, left), (right, right), (doc[two], doc[one]))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(sides, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()))],
-            ["doc", "pos", "left", "right", "other"])
-        last = len(key) - 1
-        carried = table.take(pa.array(np.unique([head[last], last])))
+    return docs.join(lists, "doc").mapInArrow(run, "window long, doc long, pos int")
 
 
 def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins overlapping matches of one document into passages."""
+    """Joins shared windows of one document that overlap or touch into passages."""
     for batch in batches:
-        rows = []
-        for doc, earlier, spans in zip(*(batch.column(n).to_pylist() for n in range(3))):
-            open_ = None
-            for span in sorted((s["begin"], s["end"], s["other"]) for s in spans):
-                if open_ and span[0] <= open_[1]:
-                    open_ = (open_[0], max(open_[1], span[1]), min(open_[2], span[2]))
-                    continue
-                if open_:
-                    rows.append((doc, *open_, earlier))
-                open_ = span
-            rows.append((doc, *open_, earlier))
-        columns = list(zip(*rows)) or [()] * 5
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
-        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, types)],
-                                         ["doc_id", "first_word", "end_word", "other_doc_id", "repeats_earlier"])
+        spans = batch.column("spans")
+        row = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy())
+        pos, n, head, last = (spans.flatten().field(i).to_numpy() for i in range(4))
+        doc = batch.column("doc").to_numpy()[row]
+        for earlier, other, shared in ((True, head, head < doc), (False, last, last > doc)):
+            if not shared.any():
+                continue
+            # Places in one line on which no two documents touch.
+            begin = (row[shared] << 32) + pos[shared]
+            order = np.argsort(begin, kind="stable")
+            begin = begin[order]
+            end = np.maximum.accumulate(begin + n[shared][order] + LEAST_WORDS - 1)
+            opens = np.flatnonzero(np.concatenate([[True], begin[1:] > end[:-1]]))
+            closes = np.append(opens[1:], len(begin)) - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[shared][order][opens]), pa.array((begin[opens] & 0xFFFFFFFF).astype(np.int32)),
+                 pa.array((end[closes] & 0xFFFFFFFF).astype(np.int32)), pa.array(np.minimum.reduceat(other[shared][order], opens)),
+                 pa.array(np.full(len(opens), earlier))],
+                ["doc_id", "first_word", "end_word", "other_doc_id", "repeats_earlier"])
 
 
 def passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Words ``first_word`` to ``end_word`` (exclusive) of ``doc_id`` that other documents hold as well.
 
-    ``other_doc_id`` is the smallest of those found.  ``repeats_earlier`` says
-    that each part of the passage stands in a document with a smaller id; to
-    remove such passages leaves one copy.
+    ``repeats_earlier`` says that each part of the passage stands in a document
+    with a smaller id; to remove such passages leaves one copy.  Then
+    ``other_doc_id`` is the smallest document that holds a part of it.  Otherwise
+    each part stands in a document with a larger id, and ``other_doc_id`` is one
+    of those.  A passage between the first and the last copy has a row of either kind.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
-    found = stored(suffixes(docs), "suffixes")
-    keys = (found.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("head"), F.max("doc").alias("last"))
-            .where("head < last").withColumn("parts", F.ceil(F.col("n") / SORTED_TOGETHER)).select("key", "head", "parts"))
-    # From files, the join gets shuffles of its own, which Spark can split where a key has very many rows.
-    shared = found.join(stored(keys, "keys"), "key").withColumn("leads", F.col("doc") == F.col("head")).drop("head")
-    matches = (surroundings(docs, shared)
-               .repartition("key", "part").sortWithinPartitions("key", "part", F.desc("leads"), "after", "doc", "pos")
-               .mapInArrow(compare, "doc long, pos int, left int, right int, other long"))
-    widest = (matches.withColumn("earlier", F.col("other") < F.col("doc")).groupBy("doc", "pos", "earlier")
-              .agg(F.max("left").alias("left"), F.max("right").alias("right"), F.min("other").alias("other")))
-    span = F.struct((F.col("pos") - F.col("left")).alias("begin"), (F.col("pos") + KEY_WORDS + F.col("right")).alias("end"), "other")
-    return (widest.groupBy("doc", "earlier").agg(F.collect_list(span).alias("spans"))
+    ends = F.min("doc").alias("head"), F.max("doc").alias("last")
+    found = stored(runs(docs), "runs")
+    keys = (found.groupBy("key").agg(*ends, (F.min("whole") == F.max("whole")).alias("alike")).where("head < last"))
+    # From files, the joins get shuffles of their own, which Spark can split where a key has very many rows.
+    shared = stored(found.drop("whole").join(stored(keys, "keys"), "key").drop("key"), "shared_runs")
+    single = stored(windows(docs, shared.where("NOT alike")), "windows")
+    holders = stored(single.groupBy("window").agg(*ends).where("head < last"), "holders")
+    columns = "doc", "pos", "n", "head", "last"
+    spans = (shared.where("alike").select(*columns)
+             .unionByName(single.join(holders, "window").withColumn("n", F.lit(1)).select(*columns)))
+    return (spans.groupBy("doc").agg(F.collect_list(F.struct(*columns[1:])).alias("spans"))
             .mapInArrow(merge, "doc_id long, first_word int, end_word int, other_doc_id long, repeats_earlier boolean"))
 
 

@@ -103,16 +103,33 @@ def test_large_shards_lose_no_link(spark):
     assert whole == cut == sorted((a, b) for a, b in label.items() if a != b)
 
 
-def test_repeated_passages_cover_all_shared_windows(docs, rows):
+def shared_words(rows):
+    """Documents and places of all words in windows of 50 words that several documents hold."""
     words = {row[0]: WORD.findall(row[1] or "") for row in rows}
     holders = collections.defaultdict(set)
     for doc, own in words.items():
         for i in range(len(own) - 49):
             holders[tuple(own[i:i + 50])].add(doc)
-    shared = {(doc, i + k) for doc, own in words.items() for i in range(len(own) - 49)
-              if len(holders[tuple(own[i:i + 50])]) > 1 for k in range(50)}
+    return {(doc, i + k) for doc, own in words.items() for i in range(len(own) - 49)
+            if len(holders[tuple(own[i:i + 50])]) > 1 for k in range(50)}
+
+
+def test_repeated_passages_cover_all_shared_windows(docs, rows):
     found = repeats.passages(docs).collect()
-    assert {(r.doc_id, i) for r in found for i in range(r.first_word, r.end_word)} == shared
+    assert {(r.doc_id, i) for r in found for i in range(r.first_word, r.end_word)} == shared_words(rows)
+
+
+def test_passages_around_a_common_phrase_are_found(spark):
+    rng = random.Random(11)
+    texts = []
+    for n_before in range(16):
+        phrase, around = sentence(rng, 40), sentence(rng, 15).split()
+        passage = " ".join([*around[:n_before], phrase, *around[n_before:]])
+        texts += [f"{sentence(rng, 30)} {part} {sentence(rng, 30)}" for part in [phrase] * 9 + [passage] + [phrase] * 9 + [passage]]
+    rows = list(enumerate(texts))
+    found = repeats.passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, i) for r in found for i in range(r.first_word, r.end_word)} == shared_words(rows)
+    assert all(r.other_doc_id == r.doc_id + (-10 if r.repeats_earlier else 10) for r in found)
 
 
 def test_one_copy_of_every_passage_stays(docs, rows):
