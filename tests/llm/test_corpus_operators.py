@@ -142,6 +142,19 @@ def test_one_copy_of_every_passage_stays(docs, rows):
     assert 64 - 4 in left and 64 not in left  # the first copy of a passage stays; a whole copy goes
 
 
+def test_one_of_many_copies_stays_after_a_document_with_their_phrase(spark):
+    rng = random.Random(12)
+    texts, firsts = [], set()
+    for _ in range(12):
+        phrase = sentence(rng, 40)
+        passage = f"{sentence(rng, 8)} {phrase} {sentence(rng, 7)}"
+        firsts |= {len(texts), len(texts) + 1}
+        texts += [f"{sentence(rng, 30)} {part} {sentence(rng, 30)}" for part in [phrase] + [passage] * 50]
+    left = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(left) == len(texts)
+    assert {r.doc_id for r in left if r.text == texts[r.doc_id]} == firsts
+
+
 def test_nearest_vectors_equal_all_products(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).tolist() for i in range(300)}
