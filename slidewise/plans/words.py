@@ -115,7 +115,8 @@ def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WO
     A line gives one row without a word for itself and one for each word, so
     the lines are read once.
     """
-    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), words(F.col("value")))).alias("word"))
+    found = F.coalesce(words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
+    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
     counts = sliding_sum(rows, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
     is_word = F.col("word").isNotNull()
     total = lambda rows: F.sum(F.when(rows, F.col("cnt")).otherwise(0))

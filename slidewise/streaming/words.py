@@ -168,8 +168,8 @@ def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str,
     ensure_utc(spark)
     lines = with_control(spark, line_stream(spark, source, max_files_per_trigger),
                          control_dir).withWatermark("ts", delay)
-    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")),
-                                                 line_words(F.col("value")))).alias("word"))
+    found = F.coalesce(line_words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
+    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
     counts = rows.groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
     counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                            "word", F.col("count").alias("cnt"))

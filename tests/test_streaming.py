@@ -50,6 +50,7 @@ def text_batches(spark):
             stamp = t - dt.timedelta(seconds=rng.choice([0, 0, 0, 40]))
             rows.append((stamp, " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 6)))))
         rows.append((T0 - dt.timedelta(days=9 * b, seconds=b), "mi tu very late"))
+        rows.append((t, None))
         batches.append(spark.createDataFrame(rows, "ts timestamp, value string"))
     return batches
 
@@ -98,6 +99,7 @@ def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches)
     totals = words.window_token_totals(lines)
     assert sums.count() == totals.count()
     assert sums.exceptAll(totals).count() == 0 and totals.exceptAll(sums).count() == 0
+    assert sum(r["n_lines"] for r in sums.collect()) == 6 * lines.count()
 
 
 FARE_SCHEMA = pairing.FARES_SCHEMA

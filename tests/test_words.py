@@ -104,6 +104,11 @@ def test_window_totals_add_up(spark, small):
     assert sum(r["n_lines"] for r in totals.values()) == 6 * table.count()
 
 
+def test_window_totals_count_null_lines(spark):
+    totals = words.window_token_totals(lines(spark, [(0, "a b a"), (1, None), (2, "")])).collect()
+    assert {(r["n_lines"], r["n_tokens"], r["n_words"]) for r in totals} == {(3, 3, 2)}
+
+
 @pytest.mark.parametrize("folder", ["small", "medium"])
 def test_sketch_estimates_stay_within_bounds(spark, folder, request):
     table = read_table(spark, request.getfixturevalue(folder), "text_lines", ["ts", "value"])
