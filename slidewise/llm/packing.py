@@ -16,26 +16,25 @@ The plan numbers the pieces of each length.  Spark ranks pieces within their
 length, in parts so that a very frequent length is ranked by many tasks, and
 each piece takes the place that the plan has for its rank.
 
-Null and empty texts consist of the end id alone.  Repeated rows are packed
-each for itself.  An empty table gives an empty result.  Columns other than
-the id and the text are not read.
+Texts that name a special token of the vocabulary get its id there.  Null and
+empty texts consist of the end id alone.  Repeated rows are packed each for
+itself.  An empty table gives an empty result.  Columns other than the id and
+the text are not read.  A text is held whole by one task, with its ids.
 """
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slidewise.llm.tables import stored
+from slidewise.llm.tokens import byte_level
 from slidewise.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -43,27 +42,17 @@ END_ID = 0
 ROUNDS = 40
 #: Pieces of one length that are ranked together, on average at most.
 RANKED_TOGETHER = 1000
-#: How byte-level tokenizers of this family part a text before merging.
-PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-@functools.cache
-def encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file: a line for each token, its bytes in base64 and its id."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of at most ``sequence`` ids: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32``.
-    Only the first piece of a document is shorter than a sequence."""
+    ``tokenizer`` is the file of a byte-level tokenizer.  Only the first piece of a document is shorter than a sequence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer).encode_to_numpy
+        encode = byte_level(tokenizer).encode
         for batch in batches:
             row, columns = [], [[], [], [], []]
             for number, value in enumerate(batch.column(text)):
-                ids = np.append(encode(value.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(value.as_py() or ""), END_ID).astype("<u4")
                 total = len(ids)
                 first = (total - 1) % sequence + 1
                 borders = [0, *range(first, total + 1, sequence)]
@@ -124,39 +113,48 @@ def covering(demand: np.ndarray, rounds: int = ROUNDS) -> dict[tuple[int, ...],
     return chosen
 
 
-def plan(demand: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Contents of sequences and how many sequences have each; every piece of ``demand`` is in exactly one.
-    ``demand[n]`` counts pieces of length n; its last entry is for full sequences."""
+def rounded(demand: np.ndarray, cover: dict[tuple[int, ...], float]) -> list[tuple[tuple[int, ...], int]]:
+    """``cover`` in whole sequences, as far as there are pieces for it, and the rest packed best-fit."""
     size = len(demand)
     left = demand.astype(np.int64).copy()
     groups: dict[int, list[tuple[tuple[int, ...], int]]] = {room: [] for room in range(size)}
-    for content, amount in sorted(covering(left).items(), key=lambda item: -item[1]):
+    for content, amount in sorted(cover.items(), key=lambda item: -item[1]):
         lengths, counts = np.unique(content, return_counts=True)
         number = min(round(amount), int((left[lengths] // counts).min()))
         if number:
             left[lengths] -= counts * number
             groups[size - 1 - sum(content)].append((content, number))
-    # Best fit: the fullest open sequences that still have room, a whole group at a time.
+    # Best fit, longest pieces first: sequences with the least room that suffices take as many as they can, new ones last.
     for length in range(size - 1, 0, -1):
         need = int(left[length])
-        for room in range(length, size - 1):
+        for room in range(length, size):
+            if room == size - 1:
+                groups[room] = [((), need)] if need else []
+            each = room // length
             while need and groups[room]:
                 content, number = groups[room].pop()
-                used = min(need, number)
-                if used < number:
-                    groups[room].append((content, number - used))
-                groups[room - length].append(((*content, length), used))
-                need -= used
-        if need:
-            each = (size - 1) // length
-            full, rest = divmod(need, each)
-            if full:
-                groups[size - 1 - each * length].append(((length,) * each, full))
-            if rest:
-                groups[size - 1 - rest * length].append(((length,) * rest, 1))
+                full = min(number, need // each)
+                rest = need % each if full < number else 0
+                need -= full * each + rest
+                for more, taken in ((each, full), (rest, int(rest > 0)), (0, number - full - (rest > 0))):
+                    if taken:
+                        groups[room - more * length].append((content + (length,) * more, taken))
+                if full < number:
+                    break
+        groups[size - 1] = []
     return [group for room in groups.values() for group in room]
 
 
+def plan(demand: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Contents of sequences and how many sequences have each; every piece of ``demand`` is in exactly one.
+    ``demand[n]`` counts pieces of length n; its last entry is for full sequences.
+
+    Where all pieces are many, the rounded cover needs fewest sequences; where lengths are
+    rare, rounding may cost more than it gains, and the best fit of all pieces is taken.
+    """
+    return min((rounded(demand, cover) for cover in (covering(demand), {})), key=lambda groups: sum(number for _, number in groups))
+
+
 def places(contents: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     """Columns length, first rank, first sequence and offset, sorted: pieces of
     a length from the first rank on go to the sequences from the first one on."""
@@ -216,5 +214,5 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of ``SEQUENCE`` ids.  ``tokenizers``
     is the folder of tokenizer files, by default the one that TOKENIZER_DIR names."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(read_table(spark, folder, "documents", ["doc_id", "text"]), path)

@@ -70,13 +70,14 @@ def is_letter(data: np.ndarray) -> np.ndarray:
     return ((data | 32) - np.uint8(97) < 26) | (data >= 128)
 
 
-def words_of(texts: Texts) -> Words:
-    """Word spans of all texts."""
+def words_of(texts: Texts, inside: np.ndarray | None = None) -> Words:
+    """Word spans of all texts.  ``inside`` flags the bytes of words, by default all but white space."""
     data, at = texts
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(at), np.int64))
-    inside = ~is_space(data)
+    if inside is None:
+        inside = ~is_space(data)
     filled = at[:-1] < at[1:]
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]

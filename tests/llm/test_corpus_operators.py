@@ -189,10 +189,12 @@ def test_url_decisions_follow_the_list_in_time(spark):
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
 
-    folder = os.environ["TOKENIZER_DIR"]
-    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    found = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), sequence=256).toPandas()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    odd = [(1000, "one<|endoftext|>two", "xx", "a", 0, "clash"), (1001, "a" + " " * 1_000_000 + "b", "xx", "a", 0, "clash")]
+    rows = rows + odd
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(odd, SCHEMA))
+    found = packing.pack(docs, path, sequence=256).toPandas()
     by_doc = {doc: part.sort_values("piece") for doc, part in found.groupby("doc_id")}
     for row in rows:
         ids = np.array(plain.encode(row[1] or "", add_special_tokens=False).ids + [0], "<u4")
@@ -208,7 +210,7 @@ def test_packing_keeps_every_token(docs, rows):
         if fits:
             room.remove(min(fits))
         room.append((min(fits) if fits else 256) - length)
-    assert found.sequence_id.nunique() <= 1.01 * len(room)
+    assert found.sequence_id.nunique() <= len(room)
 
 
 def test_mix_meets_targets(docs, rows):
@@ -279,7 +281,7 @@ def test_scores_of_texts(docs, rows):
 
 
 def test_empty_tables_give_empty_results(none):
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     blocks = none.withColumn("held_out", F.lit(False)).withColumn("block", F.lit(0).cast("long"))
     vectors = none.selectExpr("doc_id AS id", "array(1.0D) AS vector")
     for frame in (quality.keep_good(none), nearcopies.groups(none), nearcopies.keep_firsts(none), repeats.without_repeats(none),
