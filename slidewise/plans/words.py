@@ -10,7 +10,7 @@ one row per window before the single shuffle.  Rankings use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewise.functions.formatting import word_line
@@ -97,20 +97,28 @@ def surging_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
     Excesses are compared as whole numbers, multiplied by the number of all
     word occurrences, so equal ones tie exactly.
     """
-    counts = word_count(lines, size, slide)
     usual = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    return surges(word_count(lines, size, slide), usual, n)
+
+
+def surges(counts: DataFrame, usual: DataFrame, n: int = TOP_WORDS_N) -> DataFrame:
+    """:func:`surging_words` from the ``counts`` of windows and the ``usual`` count ``n_word`` of every word.
+
+    Window totals are summed before they meet the counts, so the ranking drops most
+    rows of a window before it brings them together.
+    """
     n_all = usual.agg(F.sum("n_word")).scalar()
     whole = lambda c: F.col(c).cast("decimal(19,0)")
-    in_window = F.sum("cnt").over(Window.partitionBy("window_end"))
-    judged = counts.join(usual, "word").withColumn("n_all", n_all).withColumn("n_window", in_window).withColumn(
+    totals = counts.groupBy("window_end").agg(F.sum("cnt").alias("n_window"))
+    judged = counts.join(usual, "word").join(totals, "window_end").withColumn("n_all", n_all).withColumn(
         "excess", whole("cnt") * whole("n_all") - whole("n_word") * whole("n_window"))
     top = top_rows(judged, ["window_end"], [F.col("excess").desc(), F.col("word").asc()], n)
     return top.select("window_start", "window_end", F.col("rnk").cast("int").alias("rnk"), "word", "cnt",
-                      (F.col("n_word") * F.col("n_window") / F.col("n_all")).alias("expected"))
+                      (F.col("n_word").cast("double") * F.col("n_window") / F.col("n_all")).alias("expected"))
 
 
-def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
-    """Per window: lines, word occurrences and distinct words.
+def line_and_word_counts(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
+    """:func:`word_count` with one more row for each window, without a word, that counts its lines.
 
     A line gives one row without a word for itself and one for each word, so
     the lines are read once.
@@ -118,12 +126,22 @@ def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WO
     found = F.coalesce(words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
     rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
     counts = sliding_sum(rows, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
+    return counts.select("window_start", "window_end", "word", "cnt")
+
+
+def token_totals(counts: DataFrame) -> DataFrame:
+    """Lines, word occurrences and distinct words of each window, from :func:`line_and_word_counts`."""
     is_word = F.col("word").isNotNull()
     total = lambda rows: F.sum(F.when(rows, F.col("cnt")).otherwise(0))
     return counts.groupBy("window_start", "window_end").agg(
         total(~is_word).alias("n_lines"), total(is_word).alias("n_tokens"), F.count("word").alias("n_words"))
 
 
+def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
+    """Per window: lines, word occurrences and distinct words."""
+    return token_totals(line_and_word_counts(lines, size, slide))
+
+
 def approx_top_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
                      slide: str = WORD_SLIDE, max_items: int = SKETCH_ITEMS,
                      pattern: str = ASCII_WORD) -> DataFrame:

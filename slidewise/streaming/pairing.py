@@ -1,225 +1,173 @@
-"""Consume-once pairing of two streams with a waiting slot per key.
+"""Consume-once pairing of two streams with a waiting slot per ride.
 
 Spark's stream-stream join keeps every row of both sides and emits every
 matching combination; the consume-once walk instead keeps one waiting
-record per key, so repeated and corrected records pair one to one.  The
-walk runs in ``foreachBatch`` with the batch operator
-:func:`slidewise.operators.pairing.consume_once` over
+record per ride, so repeated and corrected records pair one to one.
 
-    records that wait for the rides of this micro-batch  (arrived earlier)
-    + the rows of this micro-batch                       (in arrival order)
+Two queries follow each other.  The first (:mod:`slidewise.streaming.arrivals`) brings both
+feeds into one order of arrival.  The second keeps the waiting record of each
+ride in Spark's keyed state and sets an event-time timer on it.  A record
+comes to the end of its wait when the timer fires, or when a later record of its ride
+finds that time passed.  Without a timeout all timers fire at the end of input.
 
-and writes each micro-batch once into folders of its own:
+Results go to folders of their own, one for each outcome:
 
 * ``pairs``: fares with their rides,
-* ``unmatched_fares`` and ``unmatched_rides``: records that expired, records
-  of pairs further apart than ``max_gap_s``, and, once the end of input is
-  signalled, all records still waiting,
-* ``state``: the records that wait (see :mod:`slidewise.streaming.waiting`).
-
-Rows of one micro-batch are put in arrival order, but a row of an earlier
-micro-batch always comes first.  Where one feed lags behind the other, repeated
-records of a ride may therefore pair with another of its copies than in a
-batch run; records that occur once pair alike.
-
-With a timeout, the watermark of a row is the greatest event time of all
-earlier arrivals of both sides: the maximum carried from earlier
-micro-batches combined with the prefix maximum inside the micro-batch.  A
-waiting row whose event time plus the timeout is at or below the newest
-watermark expires at once, since any later row of its key would expire it
-anyway; the records that wait are therefore bounded by the timeout.  Without
-one, a record waits until its partner comes or the input ends.
+* ``unmatched_fares`` and ``unmatched_rides``: records whose wait ended, and records
+  of pairs further apart than ``max_gap_s``.
+
+The records of one ride in one micro-batch are held by one task; limit the files of a
+micro-batch where a ride may have very many.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from slidewise.operators.events import start_rides
-from slidewise.operators.pairing import SIDE, consume_once, walk_pairs
-from slidewise.operators.watermarks import with_watermark_before
 from slidewise.plans import taxi
 from slidewise.session import ensure_utc
-from slidewise.streaming import waiting
+from slidewise.streaming.arrivals import (
+    EPOCH,
+    FARES_SCHEMA,
+    JSON_OPTIONS,
+    MARKER_KEY,
+    ORDERED_SCHEMA,
+    RIDES_SCHEMA,
+    flush,
+    start_ordering,
+)
 from slidewise.streaming.runtime import (
     END_OF_INPUT,
-    end_of_input,
-    file_stream,
+    is_marker,
+    keep_state_on_disk,
+    make_dirs,
     read_batches,
     run_available,
     write_once,
 )
 
-MARKER_KEY = -(2 ** 63)  # ride id of end-of-input marker records
-
-FARES_SCHEMA = ("ride_id bigint, taxi_id bigint, driver_id bigint, start_time timestamp, "
-                "payment_type string, tip decimal(12,2), tolls decimal(12,2), total_fare decimal(12,2), "
-                "ingest_time timestamp")
-RIDES_SCHEMA = ("ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, "
-                "start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
-                "taxi_id bigint, driver_id bigint, ingest_time timestamp")
+RESULT_SCHEMA = "ride_id bigint, fare string, ride string"
+#: When records without a timeout end their wait: just before the markers, in epoch milliseconds.
+AT_END = int((END_OF_INPUT - EPOCH - dt.timedelta(days=2)).total_seconds()) * 1000
 
 
 def _struct_type(spark: SparkSession, schema: str) -> str:
     return spark.createDataFrame([], schema).schema.simpleString()
 
 
-def tagged_schema(spark: SparkSession, fare_schema: str, ride_schema: str, order: list[str]) -> str:
-    fare_t = _struct_type(spark, fare_schema)
-    ride_t = _struct_type(spark, ride_schema)
-    probe = spark.createDataFrame([], fare_schema)
-    types = {f.name: f.dataType.simpleString() for f in probe.schema.fields}
-    cols = [f"{c} {types[c]}" for c in ["ride_id", *[c for c in order if c != SIDE]]]
-    return ", ".join([f"{SIDE} int", *dict.fromkeys(cols), f"fare {fare_t}", f"ride {ride_t}"])
-
-
-def _tag(df: DataFrame, side: int, name: str, order: list[str]) -> DataFrame:
-    keys = list(dict.fromkeys(["ride_id", *[c for c in order if c != SIDE]]))
-    return df.select(F.lit(side).alias(SIDE), *keys, F.struct(*df.columns).alias(name))
-
-
-def tagged_stream(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, order: list[str],
-                  fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA,
-                  max_files_per_trigger: int | None = None, rides_filter=start_rides) -> DataFrame:
-    """Fares and START rides (plus the control markers) as one tagged stream."""
-    fare_cols = spark.createDataFrame([], fare_schema).columns
-    ride_cols = spark.createDataFrame([], ride_schema).columns
-    fares = file_stream(spark, fares_dir, fare_schema, max_files_per_trigger).select(*fare_cols).unionByName(
-        file_stream(spark, os.path.join(control_dir, "fares"), fare_schema).select(*fare_cols))
-    rides = file_stream(spark, rides_dir, ride_schema, max_files_per_trigger).select(*ride_cols).unionByName(
-        file_stream(spark, os.path.join(control_dir, "rides"), ride_schema).select(*ride_cols))
-    return _tag(fares, 0, "fare", order).unionByName(
-        _tag(rides_filter(rides), 1, "ride", order), allowMissingColumns=True)
-
-
-def flush(spark: SparkSession, control_dir: str, fare_schema: str = FARES_SCHEMA,
-          ride_schema: str = RIDES_SCHEMA) -> None:
-    """End of input: one marker fare and one marker START ride of the marker
-    key, stamped far in the future; they pair with each other.  Records still
-    waiting then count as unmatched, so call this once all input is paired."""
-    for name, schema in (("fares", fare_schema), ("rides", ride_schema)):
-        probe = spark.createDataFrame([], schema)
-        cols = []
-        for f in probe.schema.fields:
-            if f.name in ("ride_id", "taxi_id", "driver_id"):
-                cols.append(F.lit(MARKER_KEY).cast("bigint").alias(f.name))
-            elif f.name in ("start_time", "ingest_time"):
-                cols.append(F.lit(END_OF_INPUT).cast("timestamp").alias(f.name))
-            elif f.name == "is_start":
-                cols.append(F.lit(True).alias(f.name))
-            elif f.name == "line_no":
-                cols.append(F.lit(0).cast("bigint").alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        end_of_input(os.path.join(control_dir, name), spark.range(1).select(*cols))
+class WaitingSlot(StatefulProcessor):
+    """At most one waiting record of a ride, until ``timeout_ms`` after its start."""
+
+    def __init__(self, timeout_ms: int | None):
+        self.timeout_ms = timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getValueState("waiting", "side int, due bigint, record string")
 
+    def result(self, ride_id: int, *records: tuple[int, int, str]) -> Row:
+        by_side = {side: record for side, _, record in records}
+        return Row(ride_id=ride_id, fare=by_side.get(0), ride=by_side.get(1))
 
-def _write_unmatched(lone: DataFrame, out: str, batch_id: int) -> None:
-    """Records without a partner, a folder for each side."""
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before = held = self.waiting.get()
+        for row in sorted(rows, key=lambda row: (row.batch, row.turn)):
+            if held and held[1] <= row.clock:
+                yield self.result(key[0], held)
+                held = None
+            due = AT_END if self.timeout_ms is None else row.start + self.timeout_ms
+            new = (row.side, due, row.record)
+            if held and held[0] != row.side:
+                yield self.result(key[0], held, new)
+                held = None
+            else:
+                held = new
+        if held and held != before:
+            self.waiting.update(held)
+            self.handle.registerTimer(held[1])
+        elif before and not held:
+            self.waiting.clear()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        held = self.waiting.get()
+        # The timer may be that of a record that has paired or was replaced.
+        if held and held[1] <= expiredTimerInfo.getExpiryTimeInMs():
+            self.waiting.clear()
+            yield self.result(key[0], held)
+
+    def close(self) -> None:
+        pass
+
+
+def _write_results(found: DataFrame, batch_id: int, out: str, fare_type: str, ride_type: str, max_gap_s: int | None) -> None:
+    """Each outcome of a micro-batch to its own folder."""
+    found = found.select(
+        "ride_id", F.from_json("fare", fare_type, JSON_OPTIONS).alias("fare"), F.from_json("ride", ride_type, JSON_OPTIONS).alias("ride"))
+    paired = F.col("fare").isNotNull() & F.col("ride").isNotNull()
+    if max_gap_s is not None:
+        paired &= taxi.start_gap() <= max_gap_s
+    paired = F.coalesce(paired, F.lit(False))
+    write_once(found.where(paired), os.path.join(out, "pairs", f"batch={batch_id}"))
     for side in ("fare", "ride"):
-        rows = lone.where(F.col(side).isNotNull()).select(f"{side}.*").where(F.col("ride_id") != MARKER_KEY)
-        write_once(rows, os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
-
-
-def _step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, order: list[str], schema: str,
-          timeout_s: int | None, max_gap_s: int | None, written: set[int]) -> None:
-    state_path = os.path.join(out, "state")
-    before = waiting.progress(spark, state_path, batch_id)
-    event_time = F.coalesce(F.col("fare.start_time"), F.col("ride.start_time"))
-    seen = batch.agg(F.max(event_time).alias("newest"), F.collect_set(waiting.ride_range()).alias("ranges"),
-                     F.max(F.col("ride_id") == MARKER_KEY).alias("ended")).first()
-    newest = max([v for v in (before.newest, seen["newest"]) if v is not None], default=None)
-    if timeout_s is None and not seen["ended"]:
-        kept = waiting.load(spark, state_path, before, schema, batch, seen["ranges"])
-    else:  # any record may expire or be left over now
-        kept = waiting.load(spark, state_path, before, schema)
-    new = batch
-    extra, kwargs = ["_epoch"], {}
-    if timeout_s is not None:
-        new = with_watermark_before(new, "ingest_time", "start_time", "_wm")
-        if before.newest is not None:
-            new = new.withColumn("_wm", F.greatest("_wm", F.lit(before.newest).cast("timestamp")))
-        kept = kept.withColumn("_wm", F.lit(None).cast("timestamp"))
-        extra.append("_wm")
-        kwargs = dict(timeout_seconds=timeout_s, time_col="start_time", watermark_col="_wm")
-    rows = kept.withColumn("_epoch", F.lit(0)).unionByName(new.withColumn("_epoch", F.lit(1)))
-    fares = rows.where(F.col(SIDE) == 0).select("fare.*", *extra)
-    rides = rows.where(F.col(SIDE) == 1).select("ride.*", *extra)
-    walk = consume_once(fares, rides, "ride_id", ["_epoch", *order], **kwargs)
-    walk = walk.select("status", "opens_pair", F.coalesce("fare._epoch", "ride._epoch").alias("_epoch"),
-                       *[F.col(c).dropFields(*extra).alias(c) for c in ("fare", "ride", "next_fare", "next_ride")]).persist()
-    try:
-        pairs = walk_pairs(walk.withColumn("_key", F.coalesce("fare.ride_id", "ride.ride_id"))).withColumnRenamed("_key", "ride_id")
-        waits = F.col("status") == "unmatched"
-        if seen["ended"]:
-            waits = F.lit(False)
-        elif timeout_s is not None:
-            waits &= event_time + F.expr(f"INTERVAL {int(timeout_s)} SECONDS") > F.lit(newest)
-        lone = walk.where(F.col("status").isin("unmatched", "expired") & ~waits).select("fare", "ride")
-        if max_gap_s is not None:
-            near = taxi.start_gap() <= max_gap_s
-            far = pairs.where(~near)
-            lone = lone.unionByName(far.select("fare", F.lit(None).cast(far.schema["ride"].dataType).alias("ride"))).unionByName(
-                far.select(F.lit(None).cast(far.schema["fare"].dataType).alias("fare"), "ride"))
-            pairs = pairs.where(near)
-        write_once(pairs, os.path.join(out, "pairs", f"batch={batch_id}"))
-        _write_unmatched(lone, out, batch_id)
-        side = F.when(F.col("fare").isNotNull(), 0).otherwise(1)
-        field = lambda c: F.coalesce(F.col("fare")[c], F.col("ride")[c])
-        columns = dict.fromkeys(["ride_id", *[c for c in order if c != SIDE]])
-        # New records that wait, and rides whose earlier record no longer does.
-        changes = walk.where(waits != (F.col("_epoch") == 0)).select(
-            F.when(waits, side).alias(SIDE), *[field(c).alias(c) for c in columns],
-            F.when(waits, F.col("fare")).alias("fare"), F.when(waits, F.col("ride")).alias("ride"))
-        if seen["ended"]:
-            changes, before = changes.limit(0), before._replace(segments=())
-        waiting.save(spark, state_path, batch_id, changes, before, newest, schema, written)
-    finally:
-        walk.unpersist()
-
-
-def start_pairing(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, out: str,
-                  checkpoint: str, order: list[str], timeout_s: int | None = None,
-                  fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA,
-                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                  rides_filter=start_rides, max_gap_s: int | None = None):
-    """Start the pairing query; results go below ``out``.
+        write_once(found.where(~paired & F.col(side).isNotNull()).select(f"{side}.*"), os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
+
+
+def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int | None = None, max_gap_s: int | None = None,
+                  fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA, available_now: bool = True):
+    """Start the query that pairs the records of ``out/ordered``; results go below ``out``.
 
     ``timeout_s`` ends the wait of a record; ``max_gap_s`` parts pairs whose
     fare and ride start further apart.
     """
     ensure_utc(spark)
-    schema = tagged_schema(spark, fare_schema, ride_schema, order)
-    stream = tagged_stream(spark, fares_dir, rides_dir, control_dir, order, fare_schema, ride_schema,
-                           max_files_per_trigger, rides_filter)
-
-    written: set[int] = set()
+    keep_state_on_disk(spark)
+    records = spark.readStream.schema(ORDERED_SCHEMA).parquet(make_dirs(spark, os.path.join(out, "ordered")))
+    # The state sees no time column, so Spark drops no record for being late.
+    rows = records.withWatermark("clock", "0 seconds").select(
+        "ride_id", "side", "batch", "turn", F.unix_millis("start_time").alias("start"),
+        F.when(is_marker("start_time"), 0).otherwise(F.unix_millis("clock")).alias("clock"), "record")  # markers end no wait but by the watermark
+    slot = WaitingSlot(None if timeout_s is None else timeout_s * 1000)
+    found = rows.groupBy("ride_id").transformWithState(
+        statefulProcessor=slot, outputStructType=RESULT_SCHEMA, outputMode="Append", timeMode="EventTime")
+    types = _struct_type(spark, fare_schema), _struct_type(spark, ride_schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist()  # the state is walked once, not for each folder
         try:
-            _step(batch.sparkSession, batch, batch_id, out, order, schema, timeout_s, max_gap_s, written)
+            _write_results(batch, batch_id, out, *types, max_gap_s)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = found.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def pair_results(spark: SparkSession, out: str, fare_schema: str = FARES_SCHEMA,
                  ride_schema: str = RIDES_SCHEMA) -> dict[str, DataFrame]:
-    """``pairs``, ``unmatched_fares`` and ``unmatched_rides`` written so far, markers left out."""
+    """``pairs``, ``unmatched_fares`` and ``unmatched_rides`` written so far."""
     pair_schema = f"ride_id bigint, fare {_struct_type(spark, fare_schema)}, ride {_struct_type(spark, ride_schema)}"
     schemas = {"pairs": pair_schema, "unmatched_fares": fare_schema, "unmatched_rides": ride_schema}
-    return {name: read_batches(spark, os.path.join(out, name), schema).where(F.col("ride_id") != MARKER_KEY)
-            for name, schema in schemas.items()}
+    return {name: read_batches(spark, os.path.join(out, name), schema).where(F.col("ride_id") != MARKER_KEY) for name, schema in schemas.items()}
+
+
+def pair_available(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, out: str, checkpoint: str, order: list[str],
+                   timeout_s: int | None = None, max_gap_s: int | None = None, fare_schema: str = FARES_SCHEMA,
+                   ride_schema: str = RIDES_SCHEMA, max_files_per_trigger: int | None = None) -> None:
+    """Order and pair all input there now."""
+    schemas = dict(fare_schema=fare_schema, ride_schema=ride_schema)
+    run_available(start_ordering(spark, fares_dir, rides_dir, control_dir, out, os.path.join(checkpoint, "ordering"), order,
+                                 exact_clock=timeout_s is not None, max_files_per_trigger=max_files_per_trigger, **schemas))
+    run_available(start_pairing(spark, out, os.path.join(checkpoint, "pairing"), timeout_s, max_gap_s, **schemas))
 
 
 def run_to_end(spark: SparkSession, control_dir: str, **kwargs) -> None:
-    """Pair all input there now, then flush the end-of-input markers."""
-    run_available(start_pairing(spark, control_dir=control_dir, **kwargs))
+    """Pair all input there now, then end the wait of all records."""
+    pair_available(spark, control_dir=control_dir, **kwargs)
     flush(spark, control_dir, kwargs.get("fare_schema", FARES_SCHEMA), kwargs.get("ride_schema", RIDES_SCHEMA))
-    run_available(start_pairing(spark, control_dir=control_dir, **kwargs))
+    pair_available(spark, control_dir=control_dir, **kwargs)

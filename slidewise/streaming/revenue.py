@@ -2,17 +2,16 @@
 
 Reads the pairs the pairing job commits (a file stream over its
 ``pairs/batch=<id>`` folders), keeps pairs whose fare and ride start times
-are within the tolerance, and sums the fares per driver and sliding hour on
-Spark's state store in append mode: a window is emitted once, when the
-watermark (newest fare start time minus ``delay``) passes its end.  By
-default that is at the end of input, so no pair is lost for coming late.  Each
-micro-batch of finished windows is ranked with the batch operator, since a
-window arrives complete in one micro-batch.  The end-of-input marker pair
-moves the watermark past every window.
+are within the tolerance, and sums the fares per driver and sliding hour in
+an append-only table (:mod:`slidewise.streaming.windows`).  A window's revenue and its
+leaderboard are written once, when it closes: by default at the end of input, which the
+marker pair signals, so no pair is lost for coming late; with a ``delay``, once
+the newest fare starts so much later.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,9 @@ from pyspark.sql import functions as F
 
 from slidewise.plans import taxi
 from slidewise.session import ensure_utc
+from slidewise.streaming import windows
 from slidewise.streaming.pairing import FARES_SCHEMA, RIDES_SCHEMA, _struct_type
-from slidewise.streaming.runtime import UNTIL_END, is_marker, make_dirs, read_batches, run_available, write_once
+from slidewise.streaming.runtime import is_marker, make_dirs, read_batches
 
 REVENUE_SCHEMA = ("window_start timestamp, window_end timestamp, driver_id bigint, total decimal(22,2), "
                   "n_fares bigint")
@@ -29,7 +29,7 @@ TOP_SCHEMA = "window_end timestamp, rnk int, driver_id bigint, total decimal(22,
 
 
 def start_revenue(spark: SparkSession, pairs_dir: str, out: str, checkpoint: str,
-                  tolerance_s: int = taxi.MATCH_TOLERANCE_S, delay: str = UNTIL_END,
+                  tolerance_s: int = taxi.MATCH_TOLERANCE_S, delay: dt.timedelta | None = None,
                   n: int = taxi.LEADERBOARD_N, fare_schema: str = FARES_SCHEMA,
                   ride_schema: str = RIDES_SCHEMA, available_now: bool = True):
     """Start the revenue and leaderboard query over committed pairs."""
@@ -37,37 +37,34 @@ def start_revenue(spark: SparkSession, pairs_dir: str, out: str, checkpoint: str
     make_dirs(spark, pairs_dir)
     schema = f"ride_id bigint, fare {_struct_type(spark, fare_schema)}, ride {_struct_type(spark, ride_schema)}, batch int"
     pairs = spark.readStream.schema(schema).parquet(pairs_dir)
-    gap = F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
-    fares = pairs.where(gap <= tolerance_s).select("fare.driver_id", "fare.start_time", "fare.total_fare")
-    windows = F.window("start_time", taxi.REVENUE_SIZE, taxi.REVENUE_SLIDE)
-    revenue = (
-        fares.withWatermark("start_time", delay)
-        .groupBy(windows, "driver_id")
-        .agg(F.sum(F.coalesce("total_fare", F.lit(0).cast("decimal(12,2)"))).alias("total"),
-             F.count(F.lit(1)).alias("n_fares"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "driver_id", F.col("total").cast("decimal(22,2)").alias("total"), "n_fares")
-    )
+    fares = pairs.where(taxi.start_gap() <= tolerance_s).select("fare.*")
+
+    def results(read, after, until):
+        revenue = read(after, until)
+        return {"revenue": revenue, "top": taxi.top_drivers(revenue, n)}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~is_marker("window_end")).persist()
-        try:
-            write_once(rows, os.path.join(out, "revenue", f"batch={batch_id}"))
-            write_once(taxi.top_drivers(rows, n), os.path.join(out, "top", f"batch={batch_id}"))
-        finally:
-            rows.unpersist()
-
-    writer = revenue.writeStream.outputMode("append").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
+        newest = batch.agg(F.max("start_time")).first()[0]
+        sums = taxi.driver_revenue(batch.where(~is_marker("start_time")))
+        windows.add(sums, newest, batch_id, out, REVENUE_SCHEMA, ["driver_id"], delay, results)
+
+    writer = fares.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def revenue_results(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """Revenue and leaderboard of all windows closed so far."""
     return {
         "revenue": read_batches(spark, os.path.join(out, "revenue"), REVENUE_SCHEMA),
         "top": read_batches(spark, os.path.join(out, "top"), TOP_SCHEMA),
     }
 
 
-def run_available_revenue(spark: SparkSession, **kwargs) -> None:
-    run_available(start_revenue(spark, **kwargs))
+def current_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """Revenue so far, of open and closed windows."""
+    return windows.sums_of(spark, out, REVENUE_SCHEMA, ["driver_id"])
+
+
+def late_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """Revenue that came after its window had closed."""
+    return windows.late_sums(spark, out, REVENUE_SCHEMA, ["driver_id"])

@@ -3,9 +3,8 @@
 * **Sources** are file streams (Parquet) with a fixed schema.  Each job
   also reads a *control* folder of its own with the same schema, where
   :func:`end_of_input` drops marker rows whose event time lies far in the
-  future.  A marker pushes the watermark past every open window, so
-  append-mode aggregates emit their last windows: the flush at end of
-  input.  Marker rows never reach an output.
+  future.  A marker closes every open window and ends every wait: the
+  flush at end of input.  Marker rows never reach an output.
 * **Sinks** are ``foreachBatch`` writers that put each micro-batch into its
   own ``batch=<id>`` folder with overwrite, so a batch replayed after a
   failure replaces its earlier attempt: output is exactly once although
@@ -21,20 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Event time of end-of-input markers, after any real event.  A last marker,
-# later than the others by more than UNTIL_END, closes their windows too; it
-# is far enough from the largest timestamp that window arithmetic cannot overflow.
+# Event time of end-of-input markers, after any real event.
 END_OF_INPUT = dt.datetime(5000, 1, 1)
-LAST_MARKER = dt.datetime(9000, 1, 1)
-# A watermark delay that only markers can outrun: windows stay open until
-# the end of input, and no row is lost for being late.
-UNTIL_END = f"{1000 * 365} days"
 
 
 def is_marker(time_col: str) -> Column:
@@ -59,10 +51,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that the running job has written itself."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keyed state of queries started from now on lies in RocksDB, which does not take it from the heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
@@ -89,7 +81,7 @@ def end_of_input(control_dir: str, marker: DataFrame) -> None:
     marker.coalesce(1).write.mode("append").parquet(control_dir)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, *partition_by: str) -> bool:
     """Write ``df`` to ``path`` unless a completed write is already there.
 
     Micro-batch results are deterministic, so a batch replayed after a
@@ -100,25 +92,10 @@ def write_once(df: DataFrame, path: str) -> bool:
     spark = df.sparkSession
     if exists(spark, os.path.join(path, "_SUCCESS")):
         return False
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return True
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                 partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        target = os.path.join(path, f"batch={batch_id}")
-        if exists(out.sparkSession, os.path.join(target, "_SUCCESS")):
-            return
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Everything a batch writer put below ``path``, without the batch id."""
     if not exists(spark, path):

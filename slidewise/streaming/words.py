@@ -1,49 +1,38 @@
 """Word counts, top words and trending words on a text-line stream.
 
-The event-time watermark is set on the lines, before words are extracted,
-so end-of-input markers (lines with no real words, far in the future) move
-it.  Counts run on Spark's state store:
-
-* :func:`start_counts` in **append** mode emits each window once, when the
-  watermark passes its end.  By default that is at the end of input, so
-  every line counts however late it comes; with a ``delay``, windows close
-  earlier, and lines further behind the newest line are dropped.
-* :func:`start_live_counts` in **update** mode emits every changed count in
-  each micro-batch; the latest row per window and word is the current
-  count (:func:`latest_counts`).
-* :func:`start_totals` in **append** mode emits, once per window, its lines,
-  word occurrences and distinct words.
-
-Rankings run on each micro-batch of finalized windows with the batch
-operators.  The trending cascade regroups those rows across micro-batches:
-a regrouped window ending at ``E`` is complete once a source window ending
-at or after ``E`` has been finalized, so the job keeps only the per-window
-top rows of the last ``size`` of source windows as a small state table.
+All jobs count the words of each micro-batch by window and keep the counts in an
+append-only table (:mod:`slidewise.streaming.windows`), so current counts can be read while
+the stream runs and late lines still count.  A window's results are written once, when it closes:
+
+* :func:`start_counts`: every count, or the top words of each window,
+* :func:`start_totals`: lines, word occurrences and distinct words,
+* :func:`start_trending`: the top rows over overlapping windows.
+
+By default windows close at the end of input; with a ``delay`` they close as soon as
+the newest line is so much later, and lines that come after that are kept apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.functions.text import words as line_words
+from slidewise.operators.windows import duration_us
 from slidewise.plans import words
 from slidewise.session import ensure_utc
-from slidewise.streaming import state
+from slidewise.streaming import windows
 from slidewise.streaming.runtime import (
     END_OF_INPUT,
-    LAST_MARKER,
-    UNTIL_END,
     end_of_input,
-    exists,
     file_stream,
     is_marker,
     make_dirs,
     read_batches,
-    run_available,
     with_control,
     write_once,
 )
@@ -51,223 +40,144 @@ from slidewise.streaming.runtime import (
 LINES_SCHEMA = "ts timestamp, value string"
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
 TOP_SCHEMA = "window_start timestamp, window_end timestamp, rnk int, word string, cnt bigint"
-TRENDING_SCHEMA = TOP_SCHEMA + ", source_window_end timestamp"
+TRENDING_SCHEMA = f"{TOP_SCHEMA}, source_window_end timestamp"
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, n_lines bigint, n_tokens bigint, n_words bigint"
 
 
 def line_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines with their time: ``source`` is a stream with ``ts`` and ``value``, or a folder of such Parquet files."""
+    """Lines as a stream with ``ts`` and ``value``: the Parquet files arriving in
+    a folder, or any streaming DataFrame that has both columns."""
     if isinstance(source, DataFrame):
         return source.select("ts", "value")
     return file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
 
 
-def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the plain or gzipped text files arriving in ``folder``, stamped when they are read."""
-    make_dirs(spark, folder)
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select(F.current_timestamp().alias("ts"), "value")
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: str | None = None, archive: str | None = None) -> DataFrame:
+    """Lines of the plain or gzipped text files arriving in ``folder``, stamped when they are read.
+
+    A micro-batch takes files up to a number or, so that a backlog of uneven files gives even
+    micro-batches, up to a size such as ``1g``.  Files that are done are moved to ``archive``, if named.
+    """
+    options = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    reader = spark.readStream.options(**{name: value for name, value in options.items() if value})
+    return reader.text(make_dirs(spark, folder)).select(F.current_timestamp().alias("ts"), "value")
 
 
 def start_word_totals(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Occurrences of each word over all lines so far.
 
-    Each micro-batch writes the new totals of its own words; see :func:`word_totals`.
+    Each micro-batch writes the counts of its own words; see :func:`word_totals`.
     """
     ensure_utc(spark)
     lines = line_stream(spark, source, max_files_per_trigger)
-    totals = lines.select(F.explode(line_words(F.col("value"))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, os.path.join(out, f"batch={batch_id}"))
+        found = batch.select(F.explode(line_words(F.col("value"))).alias("word"))
+        write_once(found.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), os.path.join(out, f"batch={batch_id}"))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def word_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current total of each word; totals only grow, so the greatest is the last."""
-    return read_batches(spark, out, "word string, cnt bigint").groupBy("word").agg(F.max("cnt").alias("cnt"))
-
-
-def _windowed_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, delay: str,
-                     max_files_per_trigger: int | None) -> DataFrame:
-    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger),
-                         control_dir)
-    tokens = words.tokenize(lines.withWatermark("ts", delay))
-    counts = tokens.groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "word", F.col("count").alias("cnt"))
+    """The current total of each word."""
+    return read_batches(spark, out, "word string, cnt bigint").groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def flush(spark: SparkSession, control_dir: str) -> None:
-    """Signal end of input: a line with one word at the marker time and an
-    empty line at the last marker's, so every real window and every regrouped window
-    after it closes."""
-    marker = spark.createDataFrame(
-        [(END_OF_INPUT, "end_of_input"), (LAST_MARKER, "")], LINES_SCHEMA)
-    end_of_input(control_dir, marker)
+    """End of input: a line without words, later than any other, closes all windows."""
+    end_of_input(control_dir, spark.createDataFrame([(END_OF_INPUT, "")], LINES_SCHEMA))
 
 
-def start_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
-                 delay: str = UNTIL_END, rank: int | None = None,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Final counts per window and word to ``out``; with ``rank`` only the
-    top ``rank`` words of each window."""
+def _start(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, delay: dt.timedelta | None, available_now: bool,
+           results: Callable[..., dict[str, DataFrame]], count=words.word_count, report: bool = False):
+    """Counts ``lines`` with ``count`` and writes the ``results`` of the windows that close."""
     ensure_utc(spark)
-    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~is_marker("window_end"))
-        if rank:
-            rows = words.top_words(rows, rank)
-        write_once(rows, os.path.join(out, f"batch={batch_id}"))
+        newest = batch.agg(F.max("ts")).first()[0]
+        counts = count(batch.where(~is_marker("ts") | F.col("ts").isNull()))
+        windows.add(counts, newest, batch_id, out, COUNTS_SCHEMA, ["word"], delay, results)
+        if report:
+            _report(batch.sparkSession, batch_id, out)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_live_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
-                      delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
-                      available_now: bool = True, report: bool = True):
-    """Changed counts of every micro-batch to ``out/counts/batch=<id>`` and
-    their report lines to ``out/report/batch=<id>``."""
-    ensure_utc(spark)
-    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
+def _report(spark: SparkSession, batch_id: int, out: str) -> None:
+    """Report lines of all counts that a micro-batch has changed."""
+    changed = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out, "sums", f"batch={batch_id}"))
+    first, last = changed.agg(F.min("window_end"), F.max("window_end")).first()
+    if first is not None:
+        counts = windows.sums_of(spark, out, COUNTS_SCHEMA, ["word"], last_batch=batch_id, after=first - dt.timedelta(seconds=1), until=last)
+        lines = words.word_report(counts.join(changed, ["window_end", "word"], "left_semi"))
+        lines.select("line").write.mode("overwrite").text(os.path.join(out, "report", f"batch={batch_id}"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~is_marker("window_end"))
-        write_once(rows, os.path.join(out, "counts", f"batch={batch_id}"))
-        if report:
-            written = batch.sparkSession.read.parquet(os.path.join(out, "counts", f"batch={batch_id}"))
-            words.word_report(written).select("line").write.mode("overwrite").text(
-                os.path.join(out, "report", f"batch={batch_id}"))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def start_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
+                 delay: dt.timedelta | None = None, rank: int | None = None, max_files_per_trigger: int | None = None,
+                 available_now: bool = True, report: bool = False):
+    """Final counts per window and word to ``out/closed``; with ``rank`` only the top ``rank`` words of each
+    window.  With ``report``, the counts that a micro-batch changes are also written as report lines."""
+    def results(read, after, until):
+        counts = read(after, until)
+        return {"closed": words.top_words(counts, rank) if rank else counts}
 
+    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger), control_dir)
+    return _start(spark, lines, out, checkpoint, delay, available_now, results, report=report)
 
-def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
-                 delay: str = UNTIL_END, max_files_per_trigger: int | None = None,
-                 available_now: bool = True):
-    """Per window, lines, word occurrences and distinct words, each window
-    written once to ``out`` when the watermark passes its end.
-
-    Every line yields one row with a NULL word (the line itself) and one row
-    per word, from a single generator, so the source is read once.  One
-    state-store aggregation counts rows per window and word, partially
-    aggregated before the shuffle; a window's groups all close in the same
-    micro-batch, which folds them into its totals without further state.
-    """
-    ensure_utc(spark)
-    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger),
-                         control_dir).withWatermark("ts", delay)
-    found = F.coalesce(line_words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
-    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
-    counts = rows.groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
-    counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "word", F.col("count").alias("cnt"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        is_word = F.col("word").isNotNull()
-        totals = batch.where(~is_marker("window_end")).groupBy("window_start", "window_end").agg(
-            F.coalesce(F.sum(F.when(~is_word, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_lines"),
-            F.coalesce(F.sum(F.when(is_word, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_tokens"),
-            F.count("word").cast("bigint").alias("n_words"))
-        write_once(totals, os.path.join(out, f"batch={batch_id}"))
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Every count so far, of open and closed windows."""
+    return windows.sums_of(spark, out, COUNTS_SCHEMA, ["word"])
+
 
+def late_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Occurrences that came after their window had closed."""
+    return windows.late_sums(spark, out, COUNTS_SCHEMA, ["word"])
 
-def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current count of every window and word of a live-count output:
-    per window and word, the row of the latest micro-batch."""
-    path = os.path.join(out, "counts")
-    if not exists(spark, path):
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    changes = spark.read.option("basePath", path).parquet(os.path.join(path, "batch=*"))
-    latest = changes.groupBy("window_end", "word").agg(
-        F.max_by(F.struct("window_start", "cnt"), "batch").alias("_last"))
-    return latest.select(F.col("_last.window_start").alias("window_start"), "window_end", "word",
-                         F.col("_last.cnt").alias("cnt"))
-
-
-def _cascade_step(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, n: int) -> None:
-    """Regroup this micro-batch's finalized source windows with the kept
-    rows of earlier ones and emit every regrouped window now complete."""
-    size = dt.timedelta(seconds=30)
-    new_top = words.top_words(batch, n).select(
-        F.col("window_end").alias("source_window_end"), "word", "cnt")
-    kept, emitted_through = state.load(spark, os.path.join(out, "state"), batch_id,
-                                       "source_window_end timestamp, word string, cnt bigint")
-    pool = kept.unionByName(new_top).persist()
-    try:
-        newest = pool.agg(F.max("source_window_end")).first()[0]
-        result_path = os.path.join(out, "trending", f"batch={batch_id}")
-        if newest is None:
-            write_once(spark.createDataFrame([], TRENDING_SCHEMA), result_path)
-            state.save(spark, os.path.join(out, "state"), batch_id, pool, emitted_through)
-            return
-        regrouped = words.regroup_top(pool, n)
-        done = F.col("window_end") <= F.lit(newest)
-        if emitted_through is not None:
-            done = done & (F.col("window_end") > F.lit(emitted_through))
-        write_once(regrouped.where(done & ~is_marker("window_end")), result_path)
-        state.save(spark, os.path.join(out, "state"), batch_id,
-                   pool.where(F.col("source_window_end") > F.lit(newest - size)), newest)
-    finally:
-        pool.unpersist()
+
+def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
+                 delay: dt.timedelta | None = None, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Lines, word occurrences and distinct words per window to ``out/closed``."""
+    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger), control_dir)
+    return _start(spark, lines, out, checkpoint, delay, available_now,
+                  lambda read, after, until: {"closed": words.token_totals(read(after, until))}, words.line_and_word_counts)
 
 
 def start_trending(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
-                   delay: str = UNTIL_END, n: int = words.TOP_WORDS_N,
-                   max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Trending words: each regrouped window written once to ``out/trending``."""
-    ensure_utc(spark)
-    counts = _windowed_counts(spark, source, control_dir, delay, max_files_per_trigger)
+                   delay: dt.timedelta | None = None, n: int = words.TOP_WORDS_N, max_files_per_trigger: int | None = None,
+                   available_now: bool = True):
+    """Trending words to ``out/closed``.  A regrouped window closes with the last of its source windows,
+    whose counts are read again from the table for as many windows as overlap."""
+    size = dt.timedelta(microseconds=duration_us(words.WORD_SIZE))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _cascade_step(batch.sparkSession, batch, batch_id, out, n)
+    def results(read, after, until):
+        regrouped = words.top_words_cascade(read(after - size if after else None, until), n)
+        if after:
+            regrouped = regrouped.where(F.col("window_end") > F.lit(after))
+        return {"closed": regrouped.where(F.col("window_end") <= F.lit(until))}
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    lines = with_control(spark, line_stream(spark, source, max_files_per_trigger), control_dir)
+    return _start(spark, lines, out, checkpoint, delay, available_now, results)
 
 
-def run_to_end(spark: SparkSession, start, control_dir: str, **kwargs) -> None:
-    """Process all input there now, then flush open windows: the batch-like
-    way to run a stream over a finite set of files."""
-    run_available(start(**kwargs))
-    flush(spark, control_dir)
-    run_available(start(**kwargs))
+def closed(spark: SparkSession, out: str, schema: str = COUNTS_SCHEMA) -> DataFrame:
+    """The results of all windows closed so far."""
+    return read_batches(spark, os.path.join(out, "closed"), schema)
 
 
 def start_arrival_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
-                         delay: str = "1 minute", max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Word counts over sliding windows of arrival wall-clock time.
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Word counts over sliding windows of arrival wall-clock time; see :func:`current_counts`.
 
-    Each line is stamped with the micro-batch's ``current_timestamp()``, as
-    a live socket job counts by processing time; counts are emitted in
-    update mode and windows older than ``delay`` leave the state.
+    Each line is stamped with the time of its micro-batch, as a live socket job
+    counts by processing time.
     """
-    ensure_utc(spark)
-    lines = line_stream(spark, source, max_files_per_trigger)
-    stamped = lines.select(F.current_timestamp().alias("ts"), "value").withWatermark("ts", delay)
-    counts = words.tokenize(stamped).groupBy(F.window("ts", words.WORD_SIZE, words.WORD_SLIDE), "word").count()
-    counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "word", F.col("count").alias("cnt"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, os.path.join(out, "counts", f"batch={batch_id}"))
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    lines = line_stream(spark, source, max_files_per_trigger).select(F.current_timestamp().alias("ts"), "value")
+    return _start(spark, lines, out, checkpoint, None, available_now, lambda read, after, until: {})

@@ -14,9 +14,9 @@ import pytest
 
 from slidewise.operators.pairing import consume_once, walk_pairs
 from slidewise.plans import taxi, words
-from slidewise.streaming import pairing, revenue, waiting
+from slidewise.streaming import pairing, revenue
 from slidewise.streaming import words as stream_words
-from slidewise.streaming.runtime import read_batches, run_available
+from slidewise.streaming.runtime import run_available
 
 T0 = dt.datetime(2024, 3, 4)
 
@@ -62,6 +62,12 @@ def union_all(frames):
     return out
 
 
+def same(got, expected):
+    expected = expected.select(*got.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches):
     src, ctl, out_c, ck_c, out_t, ck_t, out_l, ck_l, out_s, ck_s = folders(
         scratch, "src", "ctl", "counts", "ck_counts", "trend", "ck_trend", "live", "ck_live", "sums", "ck_sums")
@@ -69,7 +75,7 @@ def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches)
     runs = [
         (stream_words.start_counts, out_c, ck_c, {}),
         (stream_words.start_trending, out_t, ck_t, {}),
-        (stream_words.start_live_counts, out_l, ck_l, {}),
+        (stream_words.start_counts, out_l, ck_l, {"rank": 2, "report": True}),
         (stream_words.start_totals, out_s, ck_s, {}),
     ]
     drop_file(spark, text_batches[0], src, 0)
@@ -80,26 +86,64 @@ def test_word_streams_equal_batch_across_a_restart(spark, scratch, text_batches)
     drop_file(spark, text_batches[2], src, 2)
     for start, out, ck, kw in runs:
         run_available(start(spark, src, ctl, out, ck, max_files_per_trigger=1, **kw))
+    # Counts can be read before the input ends; nothing has closed yet.
+    lines = union_all(text_batches)
+    expected = words.word_count(lines)
+    same(stream_words.current_counts(spark, out_l), expected)
+    assert stream_words.closed(spark, out_c).count() == 0
     stream_words.flush(spark, ctl)
     for start, out, ck, kw in runs:
         run_available(start(spark, src, ctl, out, ck, max_files_per_trigger=1, **kw))
 
-    lines = union_all(text_batches)
-    expected = words.word_count(lines)
-    got = read_batches(spark, out_c, stream_words.COUNTS_SCHEMA)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    live = stream_words.latest_counts(spark, out_l).select(*expected.columns)
-    assert live.exceptAll(expected).count() == 0 and expected.exceptAll(live).count() == 0
-    trend = read_batches(spark, os.path.join(out_t, "trending"), stream_words.TRENDING_SCHEMA)
-    cascade = words.top_words_cascade(expected)
-    assert trend.count() == cascade.count()
-    assert trend.exceptAll(cascade).count() == 0
-    sums = read_batches(spark, out_s, stream_words.TOTALS_SCHEMA)
-    totals = words.window_token_totals(lines)
-    assert sums.count() == totals.count()
-    assert sums.exceptAll(totals).count() == 0 and totals.exceptAll(sums).count() == 0
-    assert sum(r["n_lines"] for r in sums.collect()) == 6 * lines.count()
+    same(stream_words.closed(spark, out_c), expected)
+    same(stream_words.closed(spark, out_l, stream_words.TOP_SCHEMA), words.top_words(expected))
+    same(stream_words.closed(spark, out_t, stream_words.TRENDING_SCHEMA), words.top_words_cascade(expected))
+    sums = stream_words.closed(spark, out_s, stream_words.TOTALS_SCHEMA)
+    same(sums, words.window_token_totals(lines))
+    assert sum(r["n_lines"] for r in sums.collect()) == 6 * lines.where("ts IS NOT NULL").count()
+    reported = spark.read.text(os.path.join(out_l, "report", "batch=2")).count()
+    changed = words.word_count(text_batches[2]).count()
+    assert reported == changed
+
+
+def test_windows_close_while_the_stream_runs_and_late_lines_are_kept(spark, scratch, text_batches):
+    src, ctl, out, ck, trend, ck_trend = folders(scratch, "src", "ctl", "counts", "ck", "trend", "ck_trend")
+    os.makedirs(src)
+    delay = dt.timedelta(minutes=1)
+    seen, newest = [], None
+    for i, batch in enumerate(text_batches):
+        drop_file(spark, batch, src, i)
+        run_available(stream_words.start_counts(spark, src, ctl, out, ck, delay=delay))
+        run_available(stream_words.start_trending(spark, src, ctl, trend, ck_trend, delay=delay))
+        seen += [(row, newest) for row in words.word_count(batch).collect()]
+        newest = max(filter(None, (newest, *[r["ts"] - delay for r in batch.collect() if r["ts"]])))
+        done = stream_words.closed(spark, out)
+        in_time = {}
+        for row, closed in seen:
+            if (closed is None or row["window_end"] > closed) and row["window_end"] <= newest:
+                in_time[row["window_end"], row["word"]] = in_time.get((row["window_end"], row["word"]), 0) + row["cnt"]
+        assert in_time and {(r["window_end"], r["word"]): r["cnt"] for r in done.collect()} == in_time
+        regrouped = words.top_words_cascade(done).where(words.F.col("window_end") <= newest)
+        same(stream_words.closed(spark, trend, stream_words.TRENDING_SCHEMA), regrouped)
+    # No line is lost: what did not count in its window is in the table of late counts.
+    both = stream_words.current_counts(spark, out).unionByName(stream_words.late_counts(spark, out))
+    total = both.groupBy("window_start", "window_end", "word").agg(words.F.sum("cnt").alias("cnt"))
+    assert stream_words.late_counts(spark, out).count() > 0
+    same(total, words.word_count(union_all(text_batches)))
+
+
+def test_arrival_counts_hold_every_word_in_each_of_its_windows(spark, scratch, text_batches):
+    src, out, ck = folders(scratch, "src", "out", "ck")
+    os.makedirs(src)
+    began = dt.datetime.now()
+    for i, batch in enumerate(text_batches):
+        drop_file(spark, batch, src, i)
+        run_available(stream_words.start_arrival_counts(spark, src, out, ck))
+    got = stream_words.current_counts(spark, out)
+    expected = words.tokenize(union_all(text_batches)).groupBy("word").agg((6 * words.F.count("*")).alias("cnt"))
+    same(got.groupBy("word").agg(words.F.sum("cnt").alias("cnt")), expected)
+    ends = [r["window_end"] for r in got.collect()]
+    assert min(ends) > began and max(ends) <= dt.datetime.now() + dt.timedelta(seconds=30)
 
 
 FARE_SCHEMA = pairing.FARES_SCHEMA
@@ -148,10 +192,10 @@ def test_pairing_stream_equals_the_batch_walk_across_a_restart(spark, scratch):
         drop_file(spark, spark.createDataFrame(f_parts[i], FARE_SCHEMA), fsrc, i)
         drop_file(spark, spark.createDataFrame(r_parts[i], RIDE_SCHEMA), rsrc, i)
         # Each round stops the query and restarts it from its checkpoint.
-        run_available(pairing.start_pairing(spark, **args))
+        pairing.pair_available(spark, **args)
         run_available(revenue.start_revenue(spark, os.path.join(out, "pairs"), rout, rck))
     pairing.flush(spark, ctl)
-    run_available(pairing.start_pairing(spark, **args))
+    pairing.pair_available(spark, **args)
     run_available(revenue.start_revenue(spark, os.path.join(out, "pairs"), rout, rck))
 
     fare_df = spark.createDataFrame(fares, FARE_SCHEMA)
@@ -210,7 +254,7 @@ def test_a_lagging_feed_pairs_late_and_far_pairs_are_parted(spark, scratch):
     args = dict(fares_dir=fsrc, rides_dir=rsrc, control_dir=ctl, out=out, checkpoint=ck,
                 order=taxi.TABLE_ARRIVAL, max_gap_s=600)
     drop_file(spark, spark.createDataFrame(fares, FARE_SCHEMA), fsrc, 0)
-    run_available(pairing.start_pairing(spark, **args))
+    pairing.pair_available(spark, **args)
     assert pairing.pair_results(spark, out)["unmatched_fares"].count() == 0
     drop_file(spark, spark.createDataFrame(rides, RIDE_SCHEMA), rsrc, 0)
     pairing.run_to_end(spark, **args)
@@ -219,34 +263,25 @@ def test_a_lagging_feed_pairs_late_and_far_pairs_are_parted(spark, scratch):
                                        ("unmatched_ride", 2), ("unmatched_ride", 4)]
 
 
-def test_waiting_records_write_changes_only(spark, scratch, monkeypatch):
-    monkeypatch.setattr(waiting, "MERGE", 3)
-    schema, rng = "_side int, ride_id bigint, note string", random.Random(2)
-    model, written, sizes = {}, set(), []
-    for batch in range(12):
-        now = waiting.progress(spark, scratch, batch)
-        gone = rng.sample(sorted(model), min(len(model), 3))
-        new = [batch * waiting.RANGE + i for i in range(8)] + gone[:1]
-        changes = [(None, ride, None) for ride in gone] + [(1, ride, f"{batch}") for ride in new]
-        for side, ride, note in changes:
-            model.pop(ride, None)
-            if side is not None:
-                model[ride] = note
-        # The last micro-batch before a stop may run twice.
-        for _ in range(1 + (batch == 5)):
-            waiting.save(spark, scratch, batch, spark.createDataFrame(changes, schema), now, T0, schema, written)
-        after = waiting.progress(spark, scratch, batch + 1)
-        if after.segments[0][1] == 0:
-            sizes.append(spark.read.parquet(os.path.join(scratch, "rows", f"batch={batch}")).count())
-        assert len(after.segments) <= 2 * 3
-    left = waiting.load(spark, scratch, after, schema)
-    assert {r["ride_id"]: r["note"] for r in left.collect()} == model
-    assert max(sizes) <= 12 and len(model) > 60
-    asked = spark.createDataFrame([(ride,) for ride in [3, *sorted(model)[:2]]], "ride_id bigint")
-    some = waiting.load(spark, scratch, after, schema, asked, [r["r"] for r in asked.select(waiting.ride_range().alias("r")).distinct().collect()])
-    assert {r["ride_id"] for r in some.collect()} == {ride for ride in [3, *sorted(model)[:2]] if ride in model}
-    kept = {int(name.split("=")[1]) for name in os.listdir(os.path.join(scratch, "rows")) if "=" in name}
-    assert kept == written and len(kept) < 12
+def test_repeated_records_pair_as_in_batch_if_one_feed_is_a_day_behind(spark, scratch):
+    fares, rides = made_up_feeds(spark, seed=9)
+    fsrc, rsrc, ctl, out, ck = folders(scratch, "fares", "rides", "ctl", "out", "ck")
+    os.makedirs(fsrc)
+    os.makedirs(rsrc)
+    args = dict(fares_dir=fsrc, rides_dir=rsrc, control_dir=ctl, out=out, checkpoint=ck,
+                order=taxi.TABLE_ARRIVAL, max_files_per_trigger=1)
+    cuts = [T0 + dt.timedelta(hours=h) for h in (2, 4, 6)]
+    f_parts, r_parts = split_by_arrival(fares, cuts), split_by_arrival(rides, cuts)
+    for i in range(6):  # the rides come two files later than the fares of their time
+        if i < 4:
+            drop_file(spark, spark.createDataFrame(f_parts[i], FARE_SCHEMA), fsrc, i)
+        if i >= 2:
+            drop_file(spark, spark.createDataFrame(r_parts[i - 2], RIDE_SCHEMA), rsrc, i)
+        if i in (1, 3):
+            pairing.pair_available(spark, **args)
+    pairing.run_to_end(spark, **args)
+    walk = taxi.pair_once_walk(spark.createDataFrame(rides, RIDE_SCHEMA), spark.createDataFrame(fares, FARE_SCHEMA))
+    same(pairing.pair_results(spark, out)["pairs"], walk_pairs(walk).withColumnRenamed("_key", "ride_id"))
 
 
 def test_word_totals_of_text_files_across_a_restart(spark, scratch):
