@@ -33,13 +33,14 @@ RIDE_GLOB, FARE_GLOB = "rides*.gz", "fares*.gz"
 
 
 def ingest_files(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLOB,
-                 fare_glob: str = FARE_GLOB) -> tuple[DataFrame, DataFrame]:
-    """Steps 1 and 2: typed rides and fares of the raw files, read back."""
+                 fare_glob: str = FARE_GLOB, deliveries: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 and 2: typed rides and fares of the raw files, read back.  For ``deliveries`` see
+    :func:`slidewise.sources.lines.read_lines`."""
     from slidewise.jobs import ingest_feed
     ensure_utc(spark)
-    rides, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, ride_glob)), "ride",
+    rides, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, ride_glob, deliveries)), "ride",
                            os.path.join(out, "rides"))
-    fares, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, fare_glob)), "fare",
+    fares, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, fare_glob, deliveries)), "fare",
                            os.path.join(out, "fares"))
     return rides, fares
 
@@ -59,14 +60,14 @@ def unmatched_records(walk: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLOB,
-        fare_glob: str = FARE_GLOB, tolerance_s: int | None = None) -> dict[str, DataFrame]:
+        fare_glob: str = FARE_GLOB, tolerance_s: int | None = None, deliveries: bool = False) -> dict[str, DataFrame]:
     """Run the whole job; returns the written tables by name.
 
     With ``tolerance_s``, a pair whose start times are farther apart counts
     as unmatched on both sides and adds no revenue, as a time-bounded
     stream join decides.
     """
-    rides, fares = ingest_files(spark, feed_root, out, ride_glob, fare_glob)
+    rides, fares = ingest_files(spark, feed_root, out, ride_glob, fare_glob, deliveries)
     walk_path = os.path.join(out, "walk")
     feed_walk(rides, fares).write.mode("overwrite").parquet(walk_path)
     walk = spark.read.parquet(walk_path)

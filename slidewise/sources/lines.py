@@ -22,14 +22,14 @@ def _number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Number the lines of each file, 1-based, in reading order.
 
     A partition holds whole files one after another, so a running counter
-    that restarts whenever the file changes numbers every line; the counter
+    that restarts whenever the path changes numbers every line; the counter
     carries over between Arrow batches of one partition.
     """
     current, count = None, 0
     for pdf in batches:
         if pdf.empty:
             continue
-        names = pdf["file_name"]
+        names = pdf["path"]
         run = (names != names.shift()).cumsum()
         line_no = run.groupby(run).cumcount() + 1
         if names.iloc[0] == current:
@@ -38,18 +38,19 @@ def _number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = int(line_no.iloc[-1])
         current, count = last, tail
         yield pd.DataFrame({
-            "file_name": names,
+            "file_name": pdf["file_name"],
             "line_no": line_no.astype("int64"),
             "line": pdf["line"],
         })
 
 
-def read_lines(spark: SparkSession, root: str, glob: str = "*.gz") -> DataFrame:
+def read_lines(spark: SparkSession, root: str, glob: str = "*.gz", deliveries: bool = False) -> DataFrame:
     """Every line of the files below ``root`` whose name matches ``glob``.
 
     ``file_name`` is the path relative to ``root``; ``line_no`` is 1-based;
     ``line`` is the text without its newline, never trimmed.  Files are
-    found recursively.
+    found recursively.  With ``deliveries``, each folder of ``root`` is one delivery and
+    names are relative to it, so a file that was delivered twice has its lines twice under one name.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -58,8 +59,9 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*.gz") -> DataFrame:
         .text(root)
     )
     prefix = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
-    rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + prefix + "(.*)$", 1)
-    files = raw.select(rel.alias("file_name"), F.col("value").alias("line"))
+    name = "[^/]*/(.*)$" if deliveries else "(.*)$"
+    rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + prefix + name, 1)
+    files = raw.select(F.col("_metadata.file_path").alias("path"), rel.alias("file_name"), F.col("value").alias("line"))
     return files.mapInPandas(_number_lines, LINES_SCHEMA)
 
 

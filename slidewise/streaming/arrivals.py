@@ -48,18 +48,13 @@ def _tag(df: DataFrame, side: int, name: str, order: list[str]) -> DataFrame:
     return df.select(F.lit(side).alias(SIDE), *keys, F.struct(*df.columns).alias(name))
 
 
-def tagged_stream(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, order: list[str],
-                  fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA,
-                  max_files_per_trigger: int | None = None, rides_filter=start_rides) -> DataFrame:
-    """Fares and START rides (plus the control markers) as one tagged stream."""
-    fare_cols = spark.createDataFrame([], fare_schema).columns
-    ride_cols = spark.createDataFrame([], ride_schema).columns
-    fares = file_stream(spark, fares_dir, fare_schema, max_files_per_trigger).select(*fare_cols).unionByName(
-        file_stream(spark, os.path.join(control_dir, "fares"), fare_schema).select(*fare_cols))
-    rides = file_stream(spark, rides_dir, ride_schema, max_files_per_trigger).select(*ride_cols).unionByName(
-        file_stream(spark, os.path.join(control_dir, "rides"), ride_schema).select(*ride_cols))
-    return _tag(fares, 0, "fare", order).unionByName(
-        _tag(rides_filter(rides), 1, "ride", order), allowMissingColumns=True)
+def feeds(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, fare_schema: str = FARES_SCHEMA,
+          ride_schema: str = RIDES_SCHEMA, max_files_per_trigger: int | None = None, rides_filter=start_rides) -> tuple[DataFrame, DataFrame]:
+    """The streams of fares and START rides, each with the markers of its control folder."""
+    fares, rides = (
+        file_stream(spark, folder, schema, max_files_per_trigger).unionByName(file_stream(spark, os.path.join(control_dir, name), schema))
+        for name, folder, schema in (("fares", fares_dir, fare_schema), ("rides", rides_dir, ride_schema)))
+    return fares, rides_filter(rides)
 
 
 def flush(spark: SparkSession, control_dir: str, fare_schema: str = FARES_SCHEMA,
@@ -131,8 +126,8 @@ def start_ordering(spark: SparkSession, fares_dir: str, rides_dir: str, control_
     greatest start time among all records that arrived before it, otherwise that of earlier micro-batches.
     """
     ensure_utc(spark)
-    stream = tagged_stream(spark, fares_dir, rides_dir, control_dir, order, fare_schema, ride_schema,
-                           max_files_per_trigger, rides_filter)
+    fares, rides = feeds(spark, fares_dir, rides_dir, control_dir, fare_schema, ride_schema, max_files_per_trigger, rides_filter)
+    stream = _tag(fares, 0, "fare", order).unionByName(_tag(rides, 1, "ride", order), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _hand_on(batch, batch_id, out, order, exact_clock)

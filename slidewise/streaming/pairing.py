@@ -105,17 +105,19 @@ class WaitingSlot(StatefulProcessor):
         pass
 
 
-def _write_results(found: DataFrame, batch_id: int, out: str, fare_type: str, ride_type: str, max_gap_s: int | None) -> None:
-    """Each outcome of a micro-batch to its own folder."""
-    found = found.select(
-        "ride_id", F.from_json("fare", fare_type, JSON_OPTIONS).alias("fare"), F.from_json("ride", ride_type, JSON_OPTIONS).alias("ride"))
+def write_outcomes(found: DataFrame, batch_id: int, out: str, max_gap_s: int | None = None) -> None:
+    """Each outcome of a micro-batch to its own folder.  ``found`` has ``ride_id``, and ``fare`` and ``ride`` or one of both."""
     paired = F.col("fare").isNotNull() & F.col("ride").isNotNull()
     if max_gap_s is not None:
         paired &= taxi.start_gap() <= max_gap_s
     paired = F.coalesce(paired, F.lit(False))
-    write_once(found.where(paired), os.path.join(out, "pairs", f"batch={batch_id}"))
-    for side in ("fare", "ride"):
-        write_once(found.where(~paired & F.col(side).isNotNull()).select(f"{side}.*"), os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
+    found = found.persist()  # states are walked once, not for each folder
+    try:
+        write_once(found.where(paired), os.path.join(out, "pairs", f"batch={batch_id}"))
+        for side in ("fare", "ride"):
+            write_once(found.where(~paired & F.col(side).isNotNull()).select(f"{side}.*"), os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
+    finally:
+        found.unpersist()
 
 
 def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int | None = None, max_gap_s: int | None = None,
@@ -135,16 +137,13 @@ def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int
     slot = WaitingSlot(None if timeout_s is None else timeout_s * 1000)
     found = rows.groupBy("ride_id").transformWithState(
         statefulProcessor=slot, outputStructType=RESULT_SCHEMA, outputMode="Append", timeMode="EventTime")
-    types = _struct_type(spark, fare_schema), _struct_type(spark, ride_schema)
+    typed = found.select("ride_id", F.from_json("fare", _struct_type(spark, fare_schema), JSON_OPTIONS).alias("fare"),
+                         F.from_json("ride", _struct_type(spark, ride_schema), JSON_OPTIONS).alias("ride"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the state is walked once, not for each folder
-        try:
-            _write_results(batch, batch_id, out, *types, max_gap_s)
-        finally:
-            batch.unpersist()
+        write_outcomes(batch, batch_id, out, max_gap_s)
 
-    writer = found.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = typed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
