@@ -17,8 +17,9 @@ them as landmarks; this bounds the model whatever the corpus.  Letters count
 in lower case, and runs of anything else as one space.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every
-text if nothing can be learned.  Repeated rows get equal results; an empty
-table gives an empty result; other columns are not read.
+text if nothing can be learned.  Repeated rows get equal results, and each counts
+as a text to learn from; an empty table gives an empty result; other columns are not read.  A text is
+held whole by one task, with arrays of about 20 times its size.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SAMPLED = 400
 RIDGE = 0.01
 UNKNOWN = "und"
 GRAM_BYTES = 3
+#: Texts times n-grams that are held at once.
+CELLS = 1 << 23
 
 
 class Model(NamedTuple):
@@ -80,6 +83,13 @@ def presence(column: pa.Array, place: np.ndarray, size: int) -> np.ndarray:
     return out / np.sqrt(np.maximum(out.sum(1, keepdims=True), 1))
 
 
+def products(column: pa.Array, place: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The presence of known n-grams in each text times ``weights``, for as many texts at a time as ``CELLS`` allows."""
+    step = max(1, CELLS // (len(weights) + 1))
+    parts = [presence(column.slice(at, step), place, len(weights)) @ weights for at in range(0, len(column), step)]
+    return np.concatenate(parts) if parts else np.zeros((0, weights.shape[1]), np.float32)
+
+
 def places(known: np.ndarray) -> np.ndarray:
     """The column of every possible n-gram; unknown ones share the last."""
     place = np.full(1 << 8 * GRAM_BYTES, len(known), np.int32)
@@ -89,10 +99,13 @@ def places(known: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Model | None:
     """Learns from rows of ``docs`` with a language and a letter, chosen by a hash of their key."""
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    chosen = (usable.select(key, lang).withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= SAMPLED))
-    sample = docs.select(key, text, lang).join(F.broadcast(chosen), [key, lang])  # at most SAMPLED rows a language
+    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(key).alias("mark"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("mark", "key"))
+    # The greatest mark in the sample of each language comes from marks alone, so texts of few rows are sorted.
+    most = usable.select("lang", "mark", "key").withColumn("turn", turn).where(F.col("turn") <= SAMPLED).groupBy("lang").agg(F.max("mark").alias("most"))
+    sample = (usable.join(F.broadcast(most), "lang").where("mark <= most")  # a row for each language
+              .withColumn("turn", turn).where(F.col("turn") <= SAMPLED))
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +113,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
                 found = [key for key, _ in grams(*letters(batch.column(0).slice(row, 1)))]
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, 1), pa.array([np.unique(np.concatenate(found))])], ["lang", "grams"])
 
-    marks = sample.where(F.col("turn") <= LANDMARKS).select(text, lang).mapInArrow(distinct, "lang string, grams array<int>").collect()
+    marks = sample.where(F.col("turn") <= LANDMARKS).select("text", "lang").mapInArrow(distinct, "lang string, grams array<int>").collect()
     if not marks:
         return None
     marks.sort()
@@ -111,11 +124,11 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = places(known)
-        for batch in slices(batches, text):
-            kernel = presence(batch.column(0), place, len(known)) @ landmark.T
+        for batch in slices(batches, "text"):
+            kernel = products(batch.column(0), place, landmark.T)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(list(kernel))], ["lang", "kernel"])
 
-    rows = sample.select(text, lang).mapInArrow(compare, "lang string, kernel array<float>").collect()
+    rows = sample.select("text", "lang").mapInArrow(compare, "lang string, kernel array<float>").collect()
     rows.sort()
     names = sorted({row.lang for row in rows})
     kernel = np.array([row.kernel for row in rows], np.float64)
@@ -134,7 +147,7 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: st
         names = np.array([*model.names, UNKNOWN], object)
         for batch in slices(batches, text):
             column = batch.column(text)
-            scores = presence(column, place, len(model.grams)) @ model.weights
+            scores = products(column, place, model.weights)
             best, score = scores.argmax(1), np.clip(scores.max(1), 0, 1)
             none = ~pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
             best[none], score[none] = len(names) - 1, 0

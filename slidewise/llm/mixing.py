@@ -1,11 +1,11 @@
 """Mixing document sources to target weights along a low-discrepancy schedule.
 
-A mix is a row of slots.  Slot k belongs to the source whose interval of the
+A mix is a row of equal slots.  Slot k belongs to the source whose interval of the
 cumulative target weights holds the k-th golden-ratio point, so any stretch
 of the mix is close to the targets.  The documents of a source, in shuffled
-order and repeated as often as needed, form one long stream of words; it is
-cut into equal blocks, one for each of the source's slots, and slots and
-blocks are joined by rank.
+order and repeated as often as needed, form one long stream of words, cut
+into blocks of the size of a slot.  Slots and blocks are joined by rank, so a source
+has as many words in the mix as the schedule has slots for it.
 
 Sources weigh ``WEIGHTS``, repeating, in code-point order of their names and
 null last.  Together they get as many words as the corpus has, but none more
@@ -14,23 +14,25 @@ by weight.
 
 Sizes count words: runs of characters other than space and tab to carriage
 return.  Null and empty texts have size 0 and are never taken; repeated rows
-are documents of their own; an empty table gives an empty result.  Extra
-columns are not read, so their names cannot clash.
+are documents of their own; an empty table gives an empty result.  Other
+columns stay as they are, whatever their names.  Texts of any length are counted whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slidewise.llm.tables import stored
+from slidewise.llm.tables import free_names, stored
 from slidewise.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-#: Slots of a mix of any size; a block holds this share of all words.
-SLOTS = 1 << 16
+#: Slots of a mix of any size; each holds this share of all words.
+SLOTS = 1 << 17
 #: Cells of the unit interval by which points find their source.
 CELLS = 4096
 #: Ranges of the shuffled order within a source, each sorted by a task of its own.
@@ -60,8 +62,7 @@ def targets(sizes: DataFrame) -> DataFrame:
 
 
 def slots(sources: DataFrame) -> DataFrame:
-    """The schedule: ``slot``, its source and its ``rank`` among the ``n`` slots
-    of that source.  A source too small for any point gets one slot where its interval begins."""
+    """The schedule: ``slot``, its source and its ``rank`` among the ``n`` slots of that source.  A source too small for any point gets one slot where its interval begins."""
     before = Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum("target").over(Window.partitionBy())
     shares = (sources.where("target > 0")
@@ -106,43 +107,50 @@ def placed(sizes: DataFrame, sources: DataFrame) -> DataFrame:
             .select("doc_id", "src", "size", "source_size", "target", "begin"))
 
 
-def blocks(places: DataFrame, schedule: DataFrame) -> DataFrame:
-    """What each slot holds: ``slot``, ``src`` and ``begin`` of a document, and
-    how many ``words`` of it."""
+def blocks(places: DataFrame, sources: DataFrame, schedule: DataFrame) -> DataFrame:
+    """What each slot holds: ``slot``, ``src`` and ``begin`` of a document, how
+    many ``words`` of it, and in which ``pass`` over the source."""
     counts = schedule.groupBy("src").agg(F.max("n").alias("n"))
-    wanted = F.floor(F.col("target") + 0.5)
-    repeats = (places.where("size > 0").join(counts, "src").withColumn("wanted", wanted)
+    total = sources.agg(F.sum("target").cast("long")).scalar()
+    # Slot r of a source reads words r * total / SLOTS to (r + 1) * total / SLOTS of its stream, which ends after the last pass.
+    wanted = F.expr(f"least(n * total div {SLOTS}, {MOST_REPEATS} * source_size)")
+    repeats = (places.where("size > 0").join(counts, "src").withColumn("total", total).withColumn("wanted", wanted)
                .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
                .withColumn("a", F.col("pass") * F.col("source_size") + F.col("begin"))
                .withColumn("b", F.least(F.col("a") + F.col("size"), F.col("wanted"))).where("a < b"))
-    # Slot r of n reads words floor(r * wanted / n) to floor((r + 1) * wanted / n) of the stream.
-    pieces = (repeats.withColumn("rank", F.explode(F.expr("sequence(((a + 1) * n - 1) div wanted, (b * n - 1) div wanted)")))
-              .withColumn("words", F.expr("least(b, (rank + 1) * wanted div n) - greatest(a, rank * wanted div n)")))
-    return pieces.join(schedule.select("src", "rank", "slot"), ["src", "rank"]).select("slot", "src", "begin", "words")
+    pieces = (repeats.withColumn("rank", F.explode(F.expr(f"sequence(((a + 1) * {SLOTS} - 1) div total, (b * {SLOTS} - 1) div total)")))
+              .withColumn("words", F.expr(f"least(b, (rank + 1) * total div {SLOTS}) - greatest(a, rank * total div {SLOTS})")))
+    return pieces.join(schedule.select("src", "rank", "slot"), ["src", "rank"]).select("slot", "src", "begin", "words", "pass")
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """Every document with ``size``, ``source_size``, ``target`` and ``taken``, the words of it in the mix."""
+def mix(docs: DataFrame, schedule: Callable[[DataFrame], DataFrame] = slots) -> DataFrame:
+    """Every document with ``size``, ``source_size``, ``target``, ``taken``, the words of it in
+    the mix, and ``slots``, where each pass over its source first reads it (null where it does not)."""
     sizes = stored(sized(docs), "sizes")  # texts are read once
-    sources = targets(sizes)
+    sources = stored(targets(sizes), "targets")
     places = placed(sizes, sources)
-    taken = blocks(places, slots(sources)).groupBy("src", "begin").agg(F.sum("words").alias("taken"))
+    first = F.array(*[F.min(F.when(F.col("pass") == k, F.col("slot"))) for k in range(MOST_REPEATS)])
+    taken = blocks(places, sources, schedule(sources)).groupBy("src", "begin").agg(F.sum("words").alias("taken"), first.alias("slots"))
     full = places.where("size > 0").join(taken, ["src", "begin"], "left")
-    empty = places.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+    empty = places.where("size = 0").withColumns({"taken": F.lit(0).cast("long"), "slots": F.lit(None).cast("array<double>")})
     return (full.unionByName(empty)
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slots"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as whole documents with all columns of ``docs``: each comes as
+    """The mix as whole documents with all columns of ``docs``, in order of slots: each comes as
     often as the nearest whole number to its words taken over its size.
     Rows that share an id share this number; a document without words does not come."""
-    times = mix(docs).groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("times"))
-    times = times.select(F.col("doc_id").alias("_id"), F.round("times").cast("int").alias("_copies")).where("_copies > 0")
-    return (docs.join(times, docs.doc_id.eqNullSafe(times._id))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    key, copies, at, turn, slot = free_names(docs, "key", "copies", "at", "turn", "slot")
+    first = F.array(*[F.min(F.get("slots", F.lit(k))) for k in range(MOST_REPEATS)])
+    times = (mix(docs).groupBy(F.col("doc_id").alias(key))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies), first.alias(at)).where(F.col(copies) > 0))
+    found = docs.join(times, docs.doc_id.eqNullSafe(F.col(key)))
+    return (found.select(*docs.columns, copies, F.posexplode(at).alias(turn, slot)).where(F.col(turn) < F.col(copies))
+            .orderBy(slot).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
-    return mix(read_table(spark, folder, "documents", ["doc_id", "source", "text"]))
+    found = mix(read_table(spark, folder, "documents", ["doc_id", "source", "text"]))
+    return found.select("doc_id", "size", "source_size", "target", "taken", F.array_min("slots").alias("first_slot"))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.llm.tables import stored
+from slidewise.llm.tables import free_names, stored
 from slidewise.llm.text import Texts, Words, byte_sums, running, slices, span_hashes, texts_of, words_of
 from slidewise.sources.tables import read_table
 
@@ -167,14 +167,16 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     left goes as well.  ``length``, if there is such a column, is counted anew
     for texts that change; all else stays.
     """
+    names = docs.columns
+    doc, marks = free_names(docs, "doc", "cuts")
     cuts = (passages(docs, key, text).where("repeats_earlier").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cuts")).withColumnRenamed("doc_id", "_doc"))
+            .agg(F.collect_list(F.struct("first_word", "end_word")).alias(marks)).withColumnRenamed("doc_id", doc))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             texts = texts_of(batch.column(text))
             words = words_of(texts)
-            cuts = batch.column("_cuts").to_pylist()
+            cuts = batch.column(marks).to_pylist()
             values = batch.column(text).to_pylist()
             for row, spans in enumerate(cuts):
                 if not spans:
@@ -193,8 +195,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             columns = [pa.array(new[name], batch.column(name).type) if name in new else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(stays))
 
-    names = docs.columns
-    joined = docs.join(cuts, F.col(key).cast("long") == F.col("_doc"), "left").select(*names, "_cuts")
+    joined = docs.join(cuts, docs[key].cast("long") == F.col(doc), "left").select(*names, marks)
     return joined.mapInArrow(cut, docs.schema)
 
 

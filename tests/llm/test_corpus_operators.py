@@ -142,6 +142,15 @@ def test_one_copy_of_every_passage_stays(docs, rows):
     assert 64 - 4 in left and 64 not in left  # the first copy of a passage stays; a whole copy goes
 
 
+def test_columns_of_any_name_stay(spark):
+    rng = random.Random(13)
+    passage = sentence(rng, 60)
+    rows = [(i, f"{sentence(rng, 20)} {passage}", "x", "y", "z") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts string, doc string, _cuts string")
+    left = repeats.without_repeats(docs)
+    assert left.columns == docs.columns and {tuple(r)[2:] for r in left.collect()} == {("x", "y", "z")}
+
+
 def test_one_of_many_copies_stays_after_a_document_with_their_phrase(spark):
     rng = random.Random(12)
     texts, firsts = [], set()
@@ -231,7 +240,26 @@ def test_mix_meets_targets(docs, rows):
         assert r.taken <= 3 * r.size and abs(r.target - target[source]) < 1e-3 * target[source]
         taken[source] += r.taken
     assert all(abs(taken[s] - target[s]) <= 1e-3 * target[s] + 1 for s in sizes)
-    assert sorted(found) == sorted(mixing.mix(docs.repartition(5)).collect())
+    assert sorted(found, key=str) == sorted(mixing.mix(docs.repartition(5)).collect(), key=str)
+
+
+def test_every_stretch_of_a_mix_is_near_the_targets(spark):
+    rng = random.Random(9)
+    shares = {"a": 5, "b": 2, "c": 1}
+    rows = [(i, " ".join(["w"] * rng.randint(1, 40)), "abc"[i % 3], "clash", "clash", i) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies string, slot string, key long").repartition(4)
+    sizes = {row[0]: len(row[1].split()) for row in rows}
+    mixed = [(r.source, sizes[r.doc_id]) for r in mixing.mixed_documents(docs).collect()]
+    assert mixing.mixed_documents(docs).columns == docs.columns
+    for at in range(0, len(mixed) - 1000, 500):
+        words = collections.Counter()
+        for source, size in mixed[at : at + 1000]:
+            words[source] += size
+        assert all(abs(words[s] / words.total() - n / 8) < 0.02 for s, n in shares.items())
+    # The schedule decides: half of the slots give half of the words.
+    whole, half = (mixing.mix(docs, schedule).agg(F.sum("taken")).first()[0] for schedule in (
+        mixing.slots, lambda sources: mixing.slots(sources).where("rank < n div 2").withColumn("n", F.expr("n div 2"))))
+    assert abs(half / whole - 0.5) < 0.001
 
 
 def test_few_slots_move_when_a_shard_leaves():
@@ -252,6 +280,42 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_repeated_row_adds_no_more_texts_than_the_sample_holds(spark, monkeypatch):
+    rng = random.Random(6)
+    kinds = {"north": ("sk", "ja", "ø", "vik", "lund"), "south": ("ra", "mio", "ella", "ca", "to")}
+    texts = [(i, sentence(rng, 30, kinds[lang]), lang) for i, lang in enumerate(["north", "south"] * 30)]
+    frame = spark.createDataFrame(texts + texts[:1] * 1000, "doc_id long, text string, lang string").repartition(3)
+    sampled = []
+    monkeypatch.setattr(language.np.linalg, "solve", lambda a, b, solve=np.linalg.solve: sampled.append(b) or solve(a, b))
+    monkeypatch.setattr(language, "CELLS", 1000)
+    found = language.identify(frame, language.fit(frame)).distinct().collect()
+    assert sampled and {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in texts}
+
+
+def test_language_scores_equal_kernel_ridge_regression(spark):
+    rng = random.Random(8)
+    kinds = {"north": ("sk", "ja", "ø", "ra"), "south": ("ra", "mio", "sk", "to"), "west": ("to", "ja", "ry", "th")}
+    texts = [(i, sentence(rng, 12, kinds[lang]), lang) for i, lang in enumerate(["north", "south", "west"] * 8)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+
+    def grams(text):
+        text = "".join(c if c.isalpha() else " " for c in text.lower()).encode()
+        while b"  " in text:
+            text = text.replace(b"  ", b" ")
+        return {text[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)}
+
+    # With every text a landmark, the Nystrom method is the kernel itself.
+    own = [grams(text) for _, text, _ in texts]
+    kernel = np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in own] for a in own])
+    names = sorted(kinds)
+    wanted = np.array([[lang == name for name in names] for *_, lang in texts], float)
+    alpha = np.linalg.solve(kernel @ kernel + language.RIDGE * (kernel + np.eye(len(own))), kernel @ wanted)
+    scores = kernel @ alpha
+    for r in language.identify(frame, language.fit(frame)).collect():
+        assert r.lang_pred == names[scores[r.doc_id].argmax()]
+        assert abs(r.score - scores[r.doc_id].max().clip(0, 1)) < 1e-3
+
+
 def test_context_probabilities_sum_to_one():
     texts = pa.array(["abracadabra", "abba", ""])
     learned = contexttree.contexts(contexttree.texts_of(texts), 3)[0]
