@@ -195,7 +195,7 @@ def late_revenue(spark: SparkSession, folder: str, out: str | None = None, delay
     fares = fleet.late_fares(taxi.pair_once(_rides(spark, folder), _fares(spark, folder)), delay_s)
     fares.write.mode("overwrite").partitionBy("late").parquet(os.path.join(root, "fares"))
     fares = spark.read.schema(fares.schema).parquet(os.path.join(root, "fares"))
-    fares.where("late").agg(F.count_distinct("ride_id").alias("rides"), F.count(F.lit(1)).alias("fares_in_windows")) \
+    fares.where("late").agg(F.count_distinct("ride_id", "completed").alias("fares"), F.count(F.lit(1)).alias("fares_in_windows")) \
         .write.mode("overwrite").json(os.path.join(root, "late_count"))
     return fleet.late_revenue(fares)
 
@@ -212,6 +212,12 @@ def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.driver_shifts(taxi.completed_rides(_rides(spark, folder)))
 
 
+def fleet_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sliding hour, rides under way: how many, the peak at one instant, and their time in all."""
+    ensure_utc(spark)
+    return fleet.fleet_load(taxi.completed_rides(_rides(spark, folder)))
+
+
 def unmatched_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per sliding hour and side, matched, replaced and unmatched rows."""
     return taxi.unmatched_by_window(_rides(spark, folder), _fares(spark, folder))
@@ -298,6 +304,11 @@ def surging_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.surging_words(_lines(spark, folder))
 
 
+def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words and how much more often than by chance they meet."""
+    return words.word_phrases(_lines(spark, folder))
+
+
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The two heaviest words per sliding window from bounded sketches."""
     ensure_utc(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewise.operators.watermarks import with_watermark_before
-from slidewise.operators.windows import assign_windows
+from slidewise.operators.windows import assign_windows, duration_us
 from slidewise.plans.taxi import _WALK_SQL, COMPLETED_RIDES_SQL, REVENUE_SIZE, REVENUE_SLIDE
 
 SHIFT_GAP_S = 4 * 3600
@@ -89,6 +89,48 @@ def driver_shifts(completed: DataFrame, gap_s: int = SHIFT_GAP_S) -> DataFrame:
                     F.timestamp_seconds("reach").alias("shift_end"), "n_rides", "busy_s"))
 
 
+def fleet_load(completed: DataFrame, size: str = REVENUE_SIZE, slide: str = REVENUE_SLIDE) -> DataFrame:
+    """Rides under way per sliding window: how many, at most at once, since when, and their time in all.
+
+    Time is cut into panes as long as the slide.  A ride adds one at its start and takes one away at its
+    end, wherever these lie, so a long ride costs no more than a short one.  What is under way as a
+    pane begins comes from running sums over panes, one row each; within a pane the changes are summed by instant.
+    """
+    pane_us, n_panes = duration_us(slide), duration_us(size) // duration_us(slide)
+    rides = completed.where("end_time > start_time")
+    events = rides.select(F.inline(F.array(F.struct(F.unix_micros("start_time").alias("t"), F.lit(1).alias("step")),
+                                           F.struct(F.unix_micros("end_time").alias("t"), F.lit(-1).alias("step")))))
+    instants = (events.groupBy("t").agg(F.count_if(F.col("step") > 0).alias("starts"), F.count_if(F.col("step") < 0).alias("ends"))
+                .withColumn("pane", F.expr(f"t - pmod(t, {pane_us})")))
+    rest = F.col("pane") + pane_us - F.col("t")
+    panes = instants.groupBy("pane").agg(
+        F.sum("starts").alias("starts"), F.sum(F.col("starts") - F.col("ends")).alias("net"),
+        F.sum(F.when(F.col("t") == F.col("pane"), F.col("ends")).otherwise(0)).alias("ends_first"),
+        F.sum((F.col("starts") - F.col("ends")) * rest).alias("changed_us"))
+    by_time = Window.orderBy("pane")  # over one row for each pane
+    panes = panes.withColumn("before", F.coalesce(F.sum("net").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).withColumn(
+        "next", F.lead("pane").over(by_time))
+    zero = lambda *names: [F.lit(0).cast("long").alias(name) for name in names]
+    quiet = panes.where((F.col("before") + F.col("net") > 0) & (F.col("next") > F.col("pane") + pane_us)).select(
+        F.explode(F.sequence(F.col("pane") + pane_us, F.col("next") - pane_us, F.lit(pane_us))).alias("pane"),
+        *zero("starts", "ends_first", "changed_us"), (F.col("before") + F.col("net")).alias("before"))
+    panes = panes.select(*quiet.columns).unionByName(quiet)
+    # The load at each instant with a change, and as the pane begins.
+    steps = instants.select("pane", "t", (F.col("starts") - F.col("ends")).alias("net")).unionByName(
+        panes.select("pane", F.col("pane").alias("t"), F.col("before").alias("net")))
+    running = F.sum("net").over(Window.partitionBy("pane").orderBy("t").rangeBetween(Window.unboundedPreceding, 0))
+    peaks = steps.select("pane", "t", running.alias("load")).groupBy("pane").agg(F.min(F.struct((-F.col("load")).alias("low"), "t")).alias("peak"))
+    busy = F.col("before") * pane_us + F.col("changed_us")
+    windows = panes.join(peaks, "pane").select(
+        "*", busy.alias("busy_us"), F.posexplode(F.array(*[F.col("pane") - k * pane_us for k in range(n_panes)])).alias("nth", "start"))
+    n_rides = F.col("starts") + F.when(F.col("nth") == 0, F.col("before") - F.col("ends_first")).otherwise(0)
+    return (windows.groupBy("start").agg(F.sum(n_rides).alias("n_rides"), F.min("peak").alias("peak"), F.sum("busy_us").alias("busy_us"))
+            .where("n_rides > 0")
+            .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + n_panes * pane_us).alias("window_end"),
+                    "n_rides", (-F.col("peak.low")).alias("peak"), F.timestamp_micros("peak.t").alias("peak_time"),
+                    F.expr("busy_us div 1000000").alias("busy_s")))
+
+
 # The same results stated in SQL.
 
 LATE_REVENUE_SQL = _WALK_SQL + """,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewise.functions.formatting import word_line
-from slidewise.functions.text import ASCII_WORD, words
+from slidewise.functions.text import ASCII_WORD, UNICODE_WORD, words
 from slidewise.operators.ranking import top_rows
 from slidewise.operators.windows import (
     assign_windows,
@@ -117,6 +117,23 @@ def surges(counts: DataFrame, usual: DataFrame, n: int = TOP_WORDS_N) -> DataFra
                       (F.col("n_word").cast("double") * F.col("n_window") / F.col("n_all")).alias("expected"))
 
 
+def word_phrases(lines: DataFrame, text_col: str = "value", pattern: str = UNICODE_WORD) -> DataFrame:
+    """Every pair of neighbouring words in a line, and how much more often than by chance they meet.
+
+    Pairs are counted once; how often a word comes first or second is summed from these counts.
+    """
+    row = words(F.col(text_col), pattern)
+    pair = F.arrays_zip(F.slice("row", 1, F.size("row") - 1).alias("first_word"), F.slice("row", 2, F.size("row") - 1).alias("second_word"))
+    pairs = lines.select(row.alias("row")).where(F.size("row") > 1).select(F.inline(pair))
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt"))
+    n_first = counts.groupBy("first_word").agg(F.sum("cnt").alias("n_first"))
+    n_second = counts.groupBy("second_word").agg(F.sum("cnt").alias("n_second"))
+    expected = F.col("n_first").cast("double") * F.col("n_second") / counts.agg(F.sum("cnt")).scalar()
+    return (counts.join(n_first, "first_word").join(n_second, "second_word")
+            .select("first_word", "second_word", "cnt", expected.alias("expected"))
+            .withColumn("lift", F.col("cnt") / F.col("expected")))
+
+
 def line_and_word_counts(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
     """:func:`word_count` with one more row for each window, without a word, that counts its lines.
 
@@ -206,6 +223,17 @@ SELECT make_timestamp(epoch_us(ts)) AS ts,
 FROM text_lines
 """
 
+WORD_PHRASES_SQL = """
+WITH rows AS (SELECT regexp_extract_all(value, '[\\p{L}\\p{M}\\p{Nd}_]+') AS w FROM text_lines),
+pairs AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM rows WHERE len(w) > 1),
+counts AS (SELECT first_word, second_word, count(*) AS cnt FROM pairs GROUP BY ALL),
+chance AS (
+  SELECT *, CAST(sum(cnt) OVER (PARTITION BY first_word) AS DOUBLE) * CAST(sum(cnt) OVER (PARTITION BY second_word) AS DOUBLE)
+            / CAST(sum(cnt) OVER () AS DOUBLE) AS expected
+  FROM counts)
+SELECT *, cnt / expected AS lift FROM chance
+"""
+
 WORD_COUNT_SQL = _WORD_ROWS_SQL.format(pattern="[A-Za-z0-9_]+") + """
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
        word, CAST(cnt AS BIGINT) AS cnt

@@ -52,12 +52,25 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*.gz", deliveries: b
     found recursively.  With ``deliveries``, each folder of ``root`` is one delivery and
     names are relative to it, so a file that was delivered twice has its lines twice under one name.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("lineSep", "\n")
-        .text(root)
-    )
+    raw = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, lineSep="\n").text(root)
+    return _numbered(raw, root, deliveries)
+
+
+def stream_lines(spark: SparkSession, root: str, glob: str = "*.gz", deliveries: bool = False,
+                 max_bytes_per_trigger: int | None = None, archive: str | None = None) -> DataFrame:
+    """:func:`read_lines` as a stream of arriving files.
+
+    A micro-batch takes files up to so many bytes, so a backlog comes in even parts.  Files
+    that are done are moved to the folder ``archive``, if named.
+    """
+    options = {"maxBytesPerTrigger": max_bytes_per_trigger} if max_bytes_per_trigger else {}
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    raw = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=glob, lineSep="\n", **options).text(root)
+    return _numbered(raw, root, deliveries)
+
+
+def _numbered(raw: DataFrame, root: str, deliveries: bool) -> DataFrame:
     prefix = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
     name = "[^/]*/(.*)$" if deliveries else "(.*)$"
     rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + prefix + name, 1)

@@ -27,11 +27,13 @@ RIDE_RECORDS_SCHEMA = ("file_name string, line_no bigint, ride_id bigint, is_sta
 RECORDS_SCHEMA = {"fare": FARE_RECORDS_SCHEMA, "ride": RIDE_RECORDS_SCHEMA}
 
 
-def start_ingest(spark: SparkSession, source: str, lines_dir: str, out: str, checkpoint: str,
+def start_ingest(spark: SparkSession, source: str, lines: str | DataFrame, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingestion query of the ``ride`` or ``fare`` feed."""
+    """Start the ingestion query of the ``ride`` or ``fare`` feed.  ``lines`` is a folder of
+    arriving Parquet files, or a stream of lines such as :func:`slidewise.sources.lines.stream_lines`."""
     ensure_utc(spark)
-    lines = file_stream(spark, lines_dir, LINES_SCHEMA, max_files_per_trigger)
+    if isinstance(lines, str):
+        lines = file_stream(spark, lines, LINES_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_lines(batch, source).persist()

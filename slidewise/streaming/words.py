@@ -53,11 +53,11 @@ def line_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trig
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                max_bytes_per_trigger: str | None = None, archive: str | None = None) -> DataFrame:
+                max_bytes_per_trigger: int | None = None, archive: str | None = None) -> DataFrame:
     """Lines of the plain or gzipped text files arriving in ``folder``, stamped when they are read.
 
     A micro-batch takes files up to a number or, so that a backlog of uneven files gives even
-    micro-batches, up to a size such as ``1g``.  Files that are done are moved to ``archive``, if named.
+    micro-batches, up to so many bytes.  Files that are done are moved to ``archive``, if named.
     """
     options = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
     if archive:

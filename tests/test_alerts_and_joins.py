@@ -145,7 +145,7 @@ def test_a_backlog_of_text_files_is_taken_by_size_and_archived(spark, scratch):
     for i, size in enumerate(sizes):
         with open(os.path.join(src, f"{i}.txt"), "w") as f:
             f.write("tu mi\n" * (size // 6))
-    lines = stream_words.text_stream(spark, src, max_bytes_per_trigger="41000", archive=done)
+    lines = stream_words.text_stream(spark, src, max_bytes_per_trigger=41_000, archive=done)
     for turn in range(2):  # files are archived by the micro-batch after theirs
         query = stream_words.start_word_totals(spark, lines, out, ck)
         run_available(query)

@@ -51,6 +51,7 @@ CASES = {
     "window_token_totals": (jobs.window_token_totals, words.WINDOW_TOKEN_TOTALS_SQL),
     "ascending_time_violations": (jobs.ascending_time_violations, watermarks.ASCENDING_TIME_VIOLATIONS_SQL),
     "surging_words": (jobs.surging_words, words.SURGING_WORDS_SQL),
+    "word_phrases": (jobs.word_phrases, words.WORD_PHRASES_SQL),
     "late_revenue": (jobs.late_revenue, fleet.LATE_REVENUE_SQL),
     "place_demand": (jobs.place_demand, fleet.PLACE_DEMAND_SQL),
     "driver_shifts": (jobs.driver_shifts, fleet.DRIVER_SHIFTS_SQL),
