@@ -26,13 +26,11 @@ def top_distinct(df: DataFrame, partition_by: list[str], score: str, key: str, n
     """The ``n`` largest distinct scores of each group, one row per score
     with the smallest key having it; tied keys collapse into that row.
 
-    ``dense_rank`` keeps every row of the top scores, and the data is then
-    already clustered by the group, so taking the smallest key per score
-    adds no shuffle.
+    Equal scores collapse before they are ranked, partly inside each map task,
+    so a score that very many keys share is one row in its group.
     """
-    w = Window.partitionBy(*partition_by).orderBy(F.col(score).desc())
-    ranked = df.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= n)
-    return ranked.groupBy(*partition_by, rank_col, score).agg(F.min(key).alias(key))
+    scores = df.groupBy(*partition_by, score).agg(F.min(key).alias(key))
+    return top_rows(scores, partition_by, [F.col(score).desc()], n, rank_col)
 
 
 def collapsed_ties(df: DataFrame, partition_by: list[str], score: str, key: str, n: int,

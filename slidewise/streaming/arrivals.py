@@ -51,10 +51,12 @@ def _tag(df: DataFrame, side: int, name: str, order: list[str]) -> DataFrame:
 def feeds(spark: SparkSession, fares_dir: str, rides_dir: str, control_dir: str, fare_schema: str = FARES_SCHEMA,
           ride_schema: str = RIDES_SCHEMA, max_files_per_trigger: int | None = None, rides_filter=start_rides) -> tuple[DataFrame, DataFrame]:
     """The streams of fares and START rides, each with the markers of its control folder."""
-    fares, rides = (
-        file_stream(spark, folder, schema, max_files_per_trigger).unionByName(file_stream(spark, os.path.join(control_dir, name), schema))
-        for name, folder, schema in (("fares", fares_dir, fare_schema), ("rides", rides_dir, ride_schema)))
-    return fares, rides_filter(rides)
+    def feed(name: str, folder: str, schema: str) -> DataFrame:
+        columns = spark.createDataFrame([], schema).columns  # without those that name the folders of a feed
+        control = file_stream(spark, os.path.join(control_dir, name), schema)
+        return file_stream(spark, folder, schema, max_files_per_trigger).select(*columns).unionByName(control.select(*columns))
+
+    return feed("fares", fares_dir, fare_schema), rides_filter(feed("rides", rides_dir, ride_schema))
 
 
 def flush(spark: SparkSession, control_dir: str, fare_schema: str = FARES_SCHEMA,

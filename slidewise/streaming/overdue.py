@@ -45,7 +45,8 @@ WITH starts AS (
 ), ends AS (
     SELECT ride_id, min(end_time) AS end_time FROM taxi_rides WHERE NOT is_start GROUP BY ride_id
 )
-SELECT ride_id, driver_id, taxi_id, start_time, start_time + INTERVAL 2 HOURS AS due_time, ends.end_time
+SELECT ride_id, driver_id, taxi_id, make_timestamp(epoch_us(start_time)) AS start_time,
+       make_timestamp(epoch_us(start_time + INTERVAL 2 HOURS)) AS due_time, make_timestamp(epoch_us(ends.end_time)) AS end_time
 FROM starts LEFT JOIN ends USING (ride_id)
 WHERE nth = 1 AND (ends.end_time IS NULL OR ends.end_time > start_time + INTERVAL 2 HOURS)
 """

@@ -6,8 +6,13 @@ import datetime as dt
 import gzip
 import os
 import random
+from decimal import Decimal
+
+from test_streaming import drop_file
 
 from slidewise.plans import fleet, trips, words
+from slidewise.streaming import history
+from slidewise.streaming.runtime import run_available
 
 T0 = dt.datetime(2024, 3, 4)
 HALF = dt.timedelta(minutes=30)
@@ -54,6 +59,24 @@ def test_trips_take_the_last_line_whatever_order_files_arrive_in(spark, tmp_path
     assert rows[1].end_time == dt.datetime(2024, 3, 4, 10, 20) and rows[2].start_time == dt.datetime(2024, 3, 4, 10)
 
 
+def test_fare_history_fits_in_fares_that_are_read_late(spark, scratch):
+    src, out, ck = (os.path.join(scratch, name) for name in ("fares", "out", "ck"))
+    os.makedirs(src)
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    fare = lambda ride, minute, total, kind="CSH": (ride, 7, 5, T0, kind, None, None, total and Decimal(total), at(minute))
+    parts = [[fare(1, 1, "5.00"), fare(1, 9, "7.50"), fare(1, 9, "7.50"), fare(2, 1, None)],
+             [fare(1, 4, "5.00"), fare(1, 5, "6.00"), fare(1, 8, "6.00", "csh"), fare(3, 1, "1.00")], [fare(2, 7, None), fare(2, 8, "3.00")]]
+    for i, part in enumerate(parts):
+        drop_file(spark, spark.createDataFrame(part, history.FARES_SCHEMA), src, i)
+        run_available(history.start_history(spark, src, out, ck))
+    rows = [(r.ride_id, r.version, r.payment_type, r.change, r.valid_from, r.valid_to) for r in history.fare_history(spark, out).collect()]
+    dec = Decimal
+    assert sorted(rows) == [
+        (1, 1, "CSH", dec("5.00"), at(1), at(5)), (1, 2, "CSH", dec("1.00"), at(5), at(8)), (1, 3, "csh", dec("0.00"), at(8), at(9)),
+        (1, 4, "CSH", dec("1.50"), at(9), None), (2, 1, "CSH", dec("0.00"), at(1), at(8)), (2, 2, "CSH", dec("3.00"), at(8), None),
+        (3, 1, "CSH", dec("1.00"), at(1), None)]
+
+
 def test_surges_of_very_large_counts(spark):
     many = 10 ** 12
     counts = spark.createDataFrame([(T0, T0 + HALF, "the", many), (T0, T0 + HALF, "new", 5000), (T0, T0 + HALF, "old", 10)],
