@@ -270,6 +270,14 @@ def test_few_slots_move_when_a_shard_leaves():
     assert sum(a != b for a, b in zip(before, after) if a != "s19") < 0.1 * 2003
 
 
+def test_every_document_is_placed_by_its_slot(docs, rows):
+    shards = ["a", "b", "c"]
+    table = placement.lookup_table(shards, 101)
+    slots = {row[0]: int(np.uint64(xxhash.xxh64_intdigest(row[0].to_bytes(8, "little"), seed=42)).astype(np.int64)) % 101 for row in rows}
+    found = placement.place(docs, shards, size=101).collect()
+    assert sorted(map(tuple, found)) == [(doc, slot, table[slot]) for doc, slot in sorted(slots.items())]
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(5)
     kinds = {"north": ("sk", "ja", "ø", "vik", "lund"), "south": ("ra", "mio", "ella", "ca", "to")}
