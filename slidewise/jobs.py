@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slidewise.operators import events, ingest
 from slidewise.operators.watermarks import behind_watermark, late_window_sums
-from slidewise.plans import fleet, reports, taxi, words
+from slidewise.plans import fleet, forecast, reports, taxi, words
 from slidewise.session import ensure_utc, shared_dir
 from slidewise.sources.lines import write_lines
 from slidewise.sources.tables import feed_lines, read_table, spread
@@ -218,6 +218,12 @@ def fleet_load(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_load(taxi.completed_rides(_rides(spark, folder)))
 
 
+def ride_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each ride will take, learned every day from the rides known before."""
+    ensure_utc(spark)
+    return forecast.ride_time_forecast(_rides(spark, folder))
+
+
 def unmatched_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per sliding hour and side, matched, replaced and unmatched rows."""
     return taxi.unmatched_by_window(_rides(spark, folder), _fares(spark, folder))

@@ -12,7 +12,7 @@ import pytest
 
 from slidewise import jobs
 from slidewise.operators import events, ingest, watermarks
-from slidewise.plans import fleet, taxi, words
+from slidewise.plans import fleet, forecast, taxi, words
 
 TABLES = ["taxi_rides", "taxi_fares", "ride_lines", "fare_lines", "text_lines"]
 
@@ -55,6 +55,7 @@ CASES = {
     "late_revenue": (jobs.late_revenue, fleet.LATE_REVENUE_SQL),
     "place_demand": (jobs.place_demand, fleet.PLACE_DEMAND_SQL),
     "driver_shifts": (jobs.driver_shifts, fleet.DRIVER_SHIFTS_SQL),
+    "ride_time_forecast": (jobs.ride_time_forecast, forecast.RIDE_TIME_FORECAST_SQL),
     "late_drop": (jobs.late_drop, watermarks.LATE_DROP_SQL),
 }
 
