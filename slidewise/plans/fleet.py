@@ -3,6 +3,8 @@ live leaderboard, demand by place, and drivers' shifts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,21 +17,21 @@ SHIFT_GAP_S = 4 * 3600
 CELLS = 100
 
 
-def late_fares(pairs: DataFrame, delay_s: int = 0) -> DataFrame:
+def late_fares(pairs: DataFrame, delay_s: int = 0, reached: dt.datetime | None = None) -> DataFrame:
     """Each pair's fare in each of its revenue windows, and whether that window had closed.
 
     A pair completes when the later of its two records arrives.  The
     watermark is then the greatest fare start time of pairs completed
     earlier, less ``delay_s``; a window is closed once the watermark reaches
-    its end.
+    its end.  ``reached`` is the greatest fare start time before all of ``pairs``.
     """
     fares = pairs.select(F.col("f_driver_id").alias("driver_id"), F.col("f_start_time").alias("start_time"),
                          F.coalesce("total_fare", F.lit(0)).alias("total_fare"), "ride_id",
                          F.greatest("f_ingest_time", "r_ingest_time").alias("completed"))
     marked = with_watermark_before(fares, "completed", "start_time", "mark")
-    closed = F.col("window_end") + F.expr(f"INTERVAL {int(delay_s)} SECONDS") <= F.col("mark")
+    closed = F.col("window_end") + F.expr(f"INTERVAL {int(delay_s)} SECONDS") <= F.greatest("mark", F.lit(reached).cast("timestamp"))
     return assign_windows(marked, "start_time", REVENUE_SIZE, REVENUE_SLIDE).select(
-        "window_end", "driver_id", "ride_id", "start_time", "total_fare", "completed",
+        "window_start", "window_end", "driver_id", "ride_id", "start_time", "total_fare", "completed",
         F.coalesce(closed, F.lit(False)).alias("late"))
 
 
@@ -133,7 +135,7 @@ def fleet_load(completed: DataFrame, size: str = REVENUE_SIZE, slide: str = REVE
 
 # The same results stated in SQL.
 
-LATE_REVENUE_SQL = _WALK_SQL + """,
+PLACED_FARES_SQL = _WALK_SQL + """,
 completed AS (
   SELECT f.driver_id, epoch_us(f.start_time) AS t, coalesce(f.total_fare, 0) AS fare,
          greatest(f.ingest_time, r.ingest_time) AS done
@@ -143,7 +145,9 @@ marked AS (
   FROM completed),
 placed AS (
   SELECT t - t % 1800000000 + k * 1800000000 AS we, driver_id, fare, coalesce(we <= mark, false) AS late
-  FROM marked, range(1, 3) AS w(k))
+  FROM marked, range(1, 3) AS w(k))"""
+
+LATE_REVENUE_SQL = PLACED_FARES_SQL + """
 SELECT make_timestamp(we) AS window_end, driver_id, count(*) FILTER (late) AS n_late,
        CAST(sum(fare) FILTER (late) AS DECIMAL(22,2)) AS late_total,
        CAST(coalesce(sum(fare) FILTER (NOT late), 0) AS DECIMAL(22,2)) AS on_time_total
