@@ -49,23 +49,21 @@ def split_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_feed(spark: SparkSession, lines: DataFrame, source: str, out: str,
                 on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Parse raw lines once into ``out/parsed``, then split it into the typed
-    table ``out/records`` and the quarantine ``out/quarantine``.
+    """Parse raw lines into one table, ``out/parsed``, with valid and invalid lines in folders of their own.
 
-    The parsed table cuts the lineage: both outputs read it instead of
-    parsing twice.  ``on_error="fail"`` stops at the first invalid line.
-    Returns the typed table and the quarantine, read back.
+    ``on_error="fail"`` stops at the first invalid line.  Returns the typed records and the
+    quarantine, both read from that table.
     """
     parsed = ingest.parse_lines(lines, source)
     if on_error == "fail":
         parsed = ingest.fail_fast(parsed)
-    parsed_path = os.path.join(out, "parsed")
-    parsed.write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    ingest.valid_records(parsed, source).write.mode("overwrite").parquet(os.path.join(out, "records"))
-    ingest.invalid_records(parsed, source).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return (spark.read.parquet(os.path.join(out, "records")),
-            spark.read.parquet(os.path.join(out, "quarantine")))
+    valid = F.col("reason").isNull()
+    # The text of valid lines is not needed again.
+    parsed = parsed.withColumn("valid", valid).withColumn("line", F.when(~valid, F.col("line")))
+    path = os.path.join(out, "parsed")
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    parsed = spark.read.schema(parsed.schema).parquet(path)
+    return ingest.valid_records(parsed.where("valid"), source), ingest.invalid_records(parsed.where("NOT valid"), source)
 
 
 def ingest_rides(spark: SparkSession, folder: str, out: str | None = None,

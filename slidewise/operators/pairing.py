@@ -320,6 +320,14 @@ def walk_pairs(walk: DataFrame) -> DataFrame:
     )
 
 
+def pairs_and_unmatched(walk: DataFrame) -> DataFrame:
+    """What a walk comes to: a row with ``fare`` and ``ride`` for each pair, and one with
+    either of them for each record left waiting."""
+    opens = F.coalesce("opens_pair", F.lit(False))
+    return walk.where(opens | (F.col("status") == UNMATCHED)).select(
+        *[F.when(opens, F.coalesce(side, f"next_{side}")).otherwise(F.col(side)).alias(side) for side in ("fare", "ride")])
+
+
 def pairs_layout(pairs: DataFrame, key: str = "_key") -> DataFrame:
     """Pairs of ``fare`` and ``ride`` structs in the pair layout of
     :func:`pair_all`."""

@@ -4,12 +4,11 @@ Steps, each a table in ``out`` so that later steps read a written result
 instead of recomputing (and re-reading gzip) after a lost executor:
 
 1. read the gzipped ride and fare files (one task per file, lines numbered);
-2. parse and validate both feeds: ``rides/records`` and ``fares/records``
-   hold typed rows, ``rides/quarantine`` and ``fares/quarantine`` the
-   invalid lines with their reason;
+2. parse and validate both feeds: ``rides/parsed`` and ``fares/parsed`` hold
+   typed rows, and apart from them the invalid lines with their reason;
 3. pair valid fares with valid START rides whose id is not a multiple of
    1000 by the consume-once walk, in feed order (start time, fares first,
-   then file and line): ``walk``;
+   then file and line): ``outcomes``, a row for each pair and each record left waiting;
 4. write the records left waiting as the side outputs ``unmatched/side=...``;
 5. sum matched fares per driver over sliding hours, rank the top 3 distinct
    totals per window: ``leaderboard``, and its printed lines: ``report``.
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.operators.events import drop_key_multiples, start_events
-from slidewise.operators.pairing import consume_once, side_rows, walk_pairs
+from slidewise.operators.pairing import consume_once, pairs_and_unmatched
 from slidewise.plans import reports, taxi
 from slidewise.session import ensure_utc
 from slidewise.sources.lines import read_lines, write_lines
@@ -32,17 +31,14 @@ from slidewise.sources.tables import spread
 RIDE_GLOB, FARE_GLOB = "rides*.gz", "fares*.gz"
 
 
-def ingest_files(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLOB,
-                 fare_glob: str = FARE_GLOB, deliveries: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Steps 1 and 2: typed rides and fares of the raw files, read back.  For ``deliveries`` see
+def ingest_files(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLOB, fare_glob: str = FARE_GLOB,
+                 deliveries: bool = False) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """Steps 1 and 2: for rides and for fares, the typed records and the quarantine.  For ``deliveries`` see
     :func:`slidewise.sources.lines.read_lines`."""
     from slidewise.jobs import ingest_feed
     ensure_utc(spark)
-    rides, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, ride_glob, deliveries)), "ride",
-                           os.path.join(out, "rides"))
-    fares, _ = ingest_feed(spark, spread(read_lines(spark, feed_root, fare_glob, deliveries)), "fare",
-                           os.path.join(out, "fares"))
-    return rides, fares
+    return tuple(ingest_feed(spark, spread(read_lines(spark, feed_root, glob, deliveries)), source, os.path.join(out, f"{source}s"))
+                 for source, glob in (("ride", ride_glob), ("fare", fare_glob)))
 
 
 def feed_walk(rides: DataFrame, fares: DataFrame) -> DataFrame:
@@ -51,12 +47,11 @@ def feed_walk(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return consume_once(fares, starts, "ride_id", taxi.FILE_ARRIVAL)
 
 
-def unmatched_records(walk: DataFrame) -> DataFrame:
-    """Step 4: one row per record left waiting, with its file position."""
-    cols = ["file_name", "line_no", "ride_id", "driver_id", "start_time"]
-    fares = side_rows(walk, "fare", ["unmatched"]).select(F.lit("fare").alias("side"), *cols)
-    rides = side_rows(walk, "ride", ["unmatched"]).select(F.lit("ride").alias("side"), *cols)
-    return fares.unionByName(rides)
+def unmatched_records(found: DataFrame) -> DataFrame:
+    """Step 4: one row per ``fare`` and ``ride`` in ``found``, with its file position."""
+    columns = ["file_name", "line_no", "ride_id", "driver_id", "start_time"]
+    record = lambda side: F.struct(F.lit(side).alias("side"), *[F.col(side)[c].alias(c) for c in columns])
+    return found.select(F.inline(F.array(record("fare"), record("ride")))).where("file_name IS NOT NULL")
 
 
 def run(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLOB,
@@ -67,26 +62,17 @@ def run(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLO
     as unmatched on both sides and adds no revenue, as a time-bounded
     stream join decides.
     """
-    rides, fares = ingest_files(spark, feed_root, out, ride_glob, fare_glob, deliveries)
-    walk_path = os.path.join(out, "walk")
-    feed_walk(rides, fares).write.mode("overwrite").parquet(walk_path)
-    walk = spark.read.parquet(walk_path)
-
+    (rides, bad_rides), (fares, bad_fares) = ingest_files(spark, feed_root, out, ride_glob, fare_glob, deliveries)
+    outcomes_path = os.path.join(out, "outcomes")
+    pairs_and_unmatched(feed_walk(rides, fares)).write.mode("overwrite").parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+
+    paired = F.col("fare").isNotNull() & F.col("ride").isNotNull()
+    if tolerance_s is not None:
+        paired &= F.coalesce(taxi.start_gap() <= tolerance_s, F.lit(False))
     unmatched_path = os.path.join(out, "unmatched")
-    if tolerance_s is None:
-        unmatched = unmatched_records(walk)
-        matched = side_rows(walk, "fare", ["matched"])
-    else:
-        pairs = walk_pairs(walk)
-        gap = F.abs(F.unix_seconds(F.col("fare.start_time")) - F.unix_seconds(F.col("ride.start_time")))
-        far = pairs.where(gap > tolerance_s)
-        cols = ["file_name", "line_no", "ride_id", "driver_id", "start_time"]
-        unmatched = unmatched_records(walk).unionByName(
-            far.select(F.lit("fare").alias("side"), *[F.col("fare")[c].alias(c) for c in cols])
-        ).unionByName(
-            far.select(F.lit("ride").alias("side"), *[F.col("ride")[c].alias(c) for c in cols]))
-        matched = pairs.where(gap <= tolerance_s).select("fare.*")
-    unmatched.write.mode("overwrite").partitionBy("side").parquet(unmatched_path)
+    unmatched_records(outcomes.where(~paired)).write.mode("overwrite").partitionBy("side").parquet(unmatched_path)
+    matched = outcomes.where(paired).select("fare.*")
 
     board_path = os.path.join(out, "leaderboard")
     taxi.top_drivers(taxi.driver_revenue(matched)).write.mode("overwrite").parquet(board_path)
@@ -99,6 +85,6 @@ def run(spark: SparkSession, feed_root: str, out: str, ride_glob: str = RIDE_GLO
         "leaderboard": board.select("window_end", "rnk", "driver_id", "total"),
         "unmatched": spark.read.parquet(unmatched_path).select(
             "side", "file_name", "line_no", "ride_id", "driver_id", "start_time"),
-        "ride_quarantine": spark.read.parquet(os.path.join(out, "rides", "quarantine")),
-        "fare_quarantine": spark.read.parquet(os.path.join(out, "fares", "quarantine")),
+        "ride_quarantine": bad_rides,
+        "fare_quarantine": bad_fares,
     }

@@ -40,7 +40,7 @@ def driver_days(fares: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, feed_root: str, out: str, deliveries: bool = False) -> dict[str, DataFrame]:
     """Runs the whole job; returns the ``statement`` and the ``unmatched_fares`` that it wrote."""
-    rides, fares = ingest_files(spark, feed_root, out, deliveries=deliveries)
+    (rides, _), (fares, _) = ingest_files(spark, feed_root, out, deliveries=deliveries)
     arrivals = start_events(rides).select("ride_id", "start_time", "file_name", "line_no")  # nothing else of a ride is needed
     walk = consume_once(fares, arrivals, "ride_id", taxi.FILE_ARRIVAL).where("side = 'fare'").select("status", "fare.*")
     walked = os.path.join(out, "fares_walked")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slidewise.functions.formatting import float_text
 from slidewise.operators import ingest
+from slidewise.operators.pairing import pairs_and_unmatched
 from slidewise.operators.watermarks import behind_watermark, late_window_sums
 from slidewise.plans import leaderboard, reports, taxi
 from slidewise.sources.tables import read_table
@@ -64,7 +65,10 @@ def test_golden_hidden_ties(spark, golden):
 
 def test_golden_unmatched(spark, golden):
     walk, _ = golden
-    lone = sorted((r["side"], r["ride_id"]) for r in leaderboard.unmatched_records(walk).collect())
+    outcomes = pairs_and_unmatched(walk)
+    assert outcomes.where("fare IS NOT NULL AND ride IS NOT NULL").count() == walk.where("side = 'fare' AND status = 'matched'").count()
+    waiting = outcomes.where("fare IS NULL OR ride IS NULL")
+    lone = sorted((r["side"], r["ride_id"]) for r in leaderboard.unmatched_records(waiting).collect())
     assert lone == [("fare", 1000), ("ride", 6)]
 
 
