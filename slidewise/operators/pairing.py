@@ -118,6 +118,21 @@ def consume_once(
 
     both = tagged(fares, FARE_SIDE, "fare").unionByName(
         tagged(rides, RIDE_SIDE, "ride"), allowMissingColumns=True)
+    return walk_once(both, order, timeout_seconds, time_col, watermark_col, hot_key_rows, sample_fraction, rows_per_chunk)
+
+
+def walk_once(
+    both: DataFrame,
+    order: list[str],
+    timeout_seconds: int | None = None,
+    time_col: str | None = None,
+    watermark_col: str | None = None,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
+    sample_fraction: float = HOT_KEY_SAMPLE,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+) -> DataFrame:
+    """:func:`consume_once` for rows of both sides in one table: ``_key``, :data:`SIDE`, ``fare``, ``ride``
+    and, with ``_o_`` before its name, every column that the order and the timeout need."""
     spec = _WalkSpec(order, timeout_seconds, time_col, watermark_col)
     hot = _hot_keys(both, hot_key_rows, sample_fraction) if hot_key_rows else {}
     if not hot:

@@ -35,14 +35,20 @@ FARES_SCHEMA = ("ride_id bigint, taxi_id bigint, driver_id bigint, start_time ti
 RIDES_SCHEMA = ("ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, "
                 "start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
                 "taxi_id bigint, driver_id bigint, ingest_time timestamp")
-ORDERED_SCHEMA = ("ride_id bigint, side int, turn int, start_time timestamp, clock timestamp, record string, "
-                  "batch int")
 MARK_SCHEMA = "fares timestamp, rides timestamp, newest timestamp"
-#: Records are kept as JSON, with times to the microsecond.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+def struct_type(spark: SparkSession, schema: str) -> str:
+    return spark.createDataFrame([], schema).schema.simpleString()
+
+
+def ordered_schema(spark: SparkSession, fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA) -> str:
+    """Columns of ``ordered``: each record as it came, in ``fare`` or ``ride``."""
+    return (f"ride_id bigint, side int, turn int, start_time timestamp, clock timestamp, fare {struct_type(spark, fare_schema)}, "
+            f"ride {struct_type(spark, ride_schema)}, batch int")
+
+
 def _tag(df: DataFrame, side: int, name: str, order: list[str]) -> DataFrame:
     keys = list(dict.fromkeys(["ride_id", "start_time", *[c for c in order if c != SIDE]]))
     return df.select(F.lit(side).alias(SIDE), *keys, F.struct(*df.columns).alias(name))
@@ -109,12 +115,11 @@ def _hand_on(batch: DataFrame, batch_id: int, out: str, order: list[str], exact_
     else:
         ready = ready.withColumn("clock", reached)
     turn = F.row_number().over(Window.partitionBy("ride_id").orderBy(*order, "fare", "ride"))
-    record = F.when(F.col(SIDE) == 0, F.to_json("fare", JSON_OPTIONS)).otherwise(F.to_json("ride", JSON_OPTIONS))
     target = os.path.join(out, "ordered", f"batch={batch_id}")
     write_once(ready.select("ride_id", F.col(SIDE).alias("side"), turn.alias("turn"), "start_time",
                             F.when(is_marker("start_time"), F.col("start_time")).otherwise(F.col("clock")).alias("clock"),
-                            record.alias("record")), target)
-    newest = spark.read.schema(ORDERED_SCHEMA).parquet(target).agg(F.max("start_time")).first()[0]
+                            "fare", "ride"), target)
+    newest = spark.read.schema("start_time timestamp").parquet(target).agg(F.max("start_time")).first()[0]
     marks.write(spark, os.path.join(out, "passed"), batch_id, MARK_SCHEMA, *passed[1], _latest(mark.newest, newest))
 
 

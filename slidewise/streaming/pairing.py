@@ -5,119 +5,111 @@ matching combination; the consume-once walk instead keeps one waiting
 record per ride, so repeated and corrected records pair one to one.
 
 Two queries follow each other.  The first (:mod:`slidewise.streaming.arrivals`) brings both
-feeds into one order of arrival.  The second keeps the waiting record of each
-ride in Spark's keyed state and sets an event-time timer on it.  A record
-comes to the end of its wait when the timer fires, or when a later record of its ride
-finds that time passed.  Without a timeout all timers fire at the end of input.
+feeds into one order of arrival.  The second walks each micro-batch as the batch job
+does (:func:`slidewise.operators.pairing.walk_once`), with the waiting records of its rides in front.
+What waits afterwards is kept in an append-only table, ``waiting``, that holds a row for every
+slot a micro-batch filled or emptied.  Ride ids rise with time, so the files of other times are skipped.
+A record comes to the end of its wait once the clock of the stream passes its start plus
+the timeout.  Without a timeout all waits end with the input.
 
 Results go to folders of their own, one for each outcome:
 
 * ``pairs``: fares with their rides,
 * ``unmatched_fares`` and ``unmatched_rides``: records whose wait ended, and records
   of pairs further apart than ``max_gap_s``.
-
-The records of one ride in one micro-batch are held by one task; limit the files of a
-micro-batch where a ride may have very many.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from slidewise.operators.pairing import EXPIRED, SIDE, UNMATCHED, walk_once
 from slidewise.plans import taxi
 from slidewise.session import ensure_utc
+from slidewise.streaming import marks
 from slidewise.streaming.arrivals import (
-    EPOCH,
     FARES_SCHEMA,
-    JSON_OPTIONS,
     MARKER_KEY,
-    ORDERED_SCHEMA,
     RIDES_SCHEMA,
     flush,
+    ordered_schema,
     start_ordering,
 )
-from slidewise.streaming.runtime import (
-    END_OF_INPUT,
-    is_marker,
-    keep_state_on_disk,
-    make_dirs,
-    read_batches,
-    run_available,
-    write_once,
-)
-
-RESULT_SCHEMA = "ride_id bigint, fare string, ride string"
-#: When records without a timeout end their wait: just before the markers, in epoch milliseconds.
-AT_END = int((END_OF_INPUT - EPOCH - dt.timedelta(days=2)).total_seconds()) * 1000
-
-
-def _struct_type(spark: SparkSession, schema: str) -> str:
-    return spark.createDataFrame([], schema).schema.simpleString()
-
-
-class WaitingSlot(StatefulProcessor):
-    """At most one waiting record of a ride, until ``timeout_ms`` after its start."""
-
-    def __init__(self, timeout_ms: int | None):
-        self.timeout_ms = timeout_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getValueState("waiting", "side int, due bigint, record string")
-
-    def result(self, ride_id: int, *records: tuple[int, int, str]) -> Row:
-        by_side = {side: record for side, _, record in records}
-        return Row(ride_id=ride_id, fare=by_side.get(0), ride=by_side.get(1))
+from slidewise.streaming.arrivals import struct_type as _struct_type
+from slidewise.streaming.runtime import END_OF_INPUT, exists, make_dirs, read_batches, run_available, write_once
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before = held = self.waiting.get()
-        for row in sorted(rows, key=lambda row: (row.batch, row.turn)):
-            if held and held[1] <= row.clock:
-                yield self.result(key[0], held)
-                held = None
-            due = AT_END if self.timeout_ms is None else row.start + self.timeout_ms
-            new = (row.side, due, row.record)
-            if held and held[0] != row.side:
-                yield self.result(key[0], held, new)
-                held = None
-            else:
-                held = new
-        if held and held != before:
-            self.waiting.update(held)
-            self.handle.registerTimer(held[1])
-        elif before and not held:
-            self.waiting.clear()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        held = self.waiting.get()
-        # The timer may be that of a record that has paired or was replaced.
-        if held and held[1] <= expiredTimerInfo.getExpiryTimeInMs():
-            self.waiting.clear()
-            yield self.result(key[0], held)
-
-    def close(self) -> None:
-        pass
+CLOCK_SCHEMA = "clock timestamp"
 
 
 def write_outcomes(found: DataFrame, batch_id: int, out: str, max_gap_s: int | None = None) -> None:
     """Each outcome of a micro-batch to its own folder.  ``found`` has ``ride_id``, and ``fare`` and ``ride`` or one of both."""
+    found = found.persist()  # records are joined once, not for each folder
+    try:
+        _write_folders(found, batch_id, out, max_gap_s)
+    finally:
+        found.unpersist()
+
+
+def _write_folders(found: DataFrame, batch_id: int, out: str, max_gap_s: int | None) -> None:
+    found = found.select("ride_id", "fare", "ride")
     paired = F.col("fare").isNotNull() & F.col("ride").isNotNull()
     if max_gap_s is not None:
         paired &= taxi.start_gap() <= max_gap_s
     paired = F.coalesce(paired, F.lit(False))
-    found = found.persist()  # states are walked once, not for each folder
-    try:
-        write_once(found.where(paired), os.path.join(out, "pairs", f"batch={batch_id}"))
-        for side in ("fare", "ride"):
-            write_once(found.where(~paired & F.col(side).isNotNull()).select(f"{side}.*"), os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
-    finally:
-        found.unpersist()
+    write_once(found.where(paired), os.path.join(out, "pairs", f"batch={batch_id}"))
+    for side in ("fare", "ride"):
+        write_once(found.where(~paired & F.col(side).isNotNull()).select(f"{side}.*"), os.path.join(out, f"unmatched_{side}s", f"batch={batch_id}"))
+
+
+def _held(batch: DataFrame, batch_id: int, out: str, since, clock, first: int, last: int) -> DataFrame:
+    """Waiting records that this micro-batch may pair or replace, and those whose wait ends now."""
+    spark, log = batch.sparkSession, os.path.join(out, "waiting")
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema if f.name in ("ride_id", "side", "start_time", "fare", "ride")]
+    schema = f"{', '.join(columns)}, due timestamp, batch int"
+    if not exists(spark, log):
+        return spark.createDataFrame([], schema).drop("batch")
+    known = spark.read.schema(schema).option("basePath", log).parquet(log).where(F.col("batch") < batch_id)
+    ends = F.col("due") <= F.lit(clock)
+    ending = known.where(ends if since is None else ends & (F.col("due") > F.lit(since))).agg(F.min("ride_id"), F.max("ride_id")).first()
+    ids = [i for i in (first, last, *ending) if i is not None]
+    slot = F.struct("side", "start_time", "fare", "ride", "due")
+    slots = known.where(F.col("ride_id").between(min(ids), max(ids))).groupBy("ride_id").agg(F.max_by(slot, "batch").alias("slot"))
+    own = batch.select("ride_id").distinct().withColumn("own", F.lit(True))
+    return slots.select("ride_id", "slot.*").where("side IS NOT NULL").join(own, "ride_id", "left").where(F.col("own") | ends).drop("own")
+
+
+def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_gap_s: int | None) -> None:
+    """Pairs a micro-batch and writes its outcomes and the slots it changed."""
+    spark = batch.sparkSession
+    since = marks.before(spark, os.path.join(out, "clocks"), batch_id, CLOCK_SCHEMA).clock
+    first, last, clock = batch.agg(F.min("ride_id"), F.max("ride_id"), F.max("clock")).first()
+    clock = max((t for t in (since, clock) if t is not None), default=None)
+    if first is not None:
+        held = _held(batch, batch_id, out, since, clock, first, last)
+        # A waiting record came before all records of this micro-batch.
+        rows = batch.unionByName(held.drop("due").withColumns({"turn": F.lit(0), "batch": F.lit(-1), "clock": F.lit(None).cast("timestamp")}))
+        both = rows.select(F.col("ride_id").alias("_key"), F.col("side").alias(SIDE), "fare", "ride",
+                           *[F.col(c).alias(f"_o_{c}") for c in ("batch", "turn", "start_time", "clock")])
+        walk = walk_once(both, ["batch", "turn"], timeout_s, "start_time", "clock")
+        opens = F.coalesce("opens_pair", F.lit(False))
+        start = F.coalesce("fare.start_time", "ride.start_time")
+        due = F.lit(END_OF_INPUT).cast("timestamp") if timeout_s is None else start + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")
+        waits = (F.col("status") == UNMATCHED) & F.coalesce(due > F.lit(clock), F.lit(True))
+        found = walk.where(opens | F.col("status").isin(UNMATCHED, EXPIRED)).select(
+            F.col("_key").alias("ride_id"), F.when(waits, due).alias("due"), waits.alias("waits"),
+            *[F.when(opens, F.coalesce(side, f"next_{side}")).otherwise(F.col(side)).alias(side) for side in ("fare", "ride")]).persist()
+        try:
+            _write_folders(found.where("NOT waits"), batch_id, out, max_gap_s)
+            waiting = found.where("waits").select("ride_id", F.when(F.col("fare").isNotNull(), 0).otherwise(1).alias("side"),
+                                                  start.alias("start_time"), "fare", "ride", "due")
+            emptied = held.select("ride_id").join(waiting.select("ride_id"), "ride_id", "left_anti")
+            write_once(waiting.unionByName(emptied, allowMissingColumns=True), os.path.join(out, "waiting", f"batch={batch_id}"))
+        finally:
+            found.unpersist()
+    marks.write(spark, os.path.join(out, "clocks"), batch_id, CLOCK_SCHEMA, clock)
 
 
 def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int | None = None, max_gap_s: int | None = None,
@@ -128,22 +120,12 @@ def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int
     fare and ride start further apart.
     """
     ensure_utc(spark)
-    keep_state_on_disk(spark)
-    records = spark.readStream.schema(ORDERED_SCHEMA).parquet(make_dirs(spark, os.path.join(out, "ordered")))
-    # The state sees no time column, so Spark drops no record for being late.
-    rows = records.withWatermark("clock", "0 seconds").select(
-        "ride_id", "side", "batch", "turn", F.unix_millis("start_time").alias("start"),
-        F.when(is_marker("start_time"), 0).otherwise(F.unix_millis("clock")).alias("clock"), "record")  # markers end no wait but by the watermark
-    slot = WaitingSlot(None if timeout_s is None else timeout_s * 1000)
-    found = rows.groupBy("ride_id").transformWithState(
-        statefulProcessor=slot, outputStructType=RESULT_SCHEMA, outputMode="Append", timeMode="EventTime")
-    typed = found.select("ride_id", F.from_json("fare", _struct_type(spark, fare_schema), JSON_OPTIONS).alias("fare"),
-                         F.from_json("ride", _struct_type(spark, ride_schema), JSON_OPTIONS).alias("ride"))
+    records = spark.readStream.schema(ordered_schema(spark, fare_schema, ride_schema)).parquet(make_dirs(spark, os.path.join(out, "ordered")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_outcomes(batch, batch_id, out, max_gap_s)
+        _pair(batch, batch_id, out, timeout_s, max_gap_s)
 
-    writer = typed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -14,7 +14,7 @@ import pytest
 
 from slidewise.operators.pairing import consume_once, walk_pairs
 from slidewise.plans import taxi, words
-from slidewise.streaming import pairing, revenue
+from slidewise.streaming import arrivals, pairing, revenue
 from slidewise.streaming import words as stream_words
 from slidewise.streaming.runtime import run_available
 
@@ -242,6 +242,20 @@ def test_expiring_stream_equals_the_batch_walk(spark, scratch):
         assert sorted(res[f"unmatched_{side}s"].collect(), key=str) == sorted(left.collect(), key=str)
 
 
+def test_only_slots_that_change_are_written(spark, scratch):
+    # Made-up records: ride 1 pairs in the second micro-batch, rides 2 and 3 go on waiting, 4 comes and goes.
+    schema = arrivals.ordered_schema(spark)
+    fare = lambda ride: (ride, 7, 100, T0, "CRD", None, None, Decimal("5.00"), T0)
+    event = lambda ride: (ride, True, T0, T0, None, None, None, None, 1, 7, 100, T0)
+    batches = [[(i, 0, 1, T0, T0, fare(i), None, 0) for i in (1, 2, 3)],
+               [(1, 1, 1, T0, T0, None, event(1), 1), (4, 0, 1, T0, T0, fare(4), None, 1), (4, 1, 2, T0, T0, None, event(4), 1)]]
+    for i, rows in enumerate(batches):
+        pairing._pair(spark.createDataFrame(rows, schema), i, scratch, None, None)
+    slots = spark.read.parquet(os.path.join(scratch, "waiting")).select("batch", "ride_id", "side").collect()
+    assert sorted(map(tuple, slots), key=str) == [(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 1, None)]
+    assert sorted(r.ride_id for r in pairing.pair_results(spark, scratch)["pairs"].collect()) == [1, 4]
+
+
 def test_a_lagging_feed_pairs_late_and_far_pairs_are_parted(spark, scratch):
     fsrc, rsrc, ctl, out, ck = folders(scratch, "fares", "rides", "ctl", "out", "ck")
     os.makedirs(fsrc)
