@@ -69,6 +69,17 @@ def test_alerts_are_raised_and_withdrawn_across_restarts(spark, scratch):
     assert {r[0] for r in con.execute(overdue.OVERDUE_RIDES_SQL).fetchall()} == {r.ride_id for r in found}
 
 
+def test_each_event_is_kept_once_and_alerts_follow(spark, scratch):
+    out, seen, clocks = folders(scratch, "out", "seen", "clocks")
+    t = T0
+    parts = [[ride_event(1, t, t), ride_event(2, t, t)], [ride_event(3, t + 3 * HOUR, t + 3 * HOUR)], [ride_event(2, t, t + 4 * HOUR, t + HOUR)]]
+    for i, part in enumerate(parts):
+        overdue._watch(spark.createDataFrame(part, RIDE_SCHEMA), i, out, seen, clocks, 2 * HOUR)
+    assert sorted((r.batch, r.ride_id) for r in spark.read.parquet(seen).collect()) == [(0, 1), (0, 2), (1, 3), (2, 2)]
+    changes = spark.read.parquet(out).collect()
+    assert sorted((r.ride_id, r.change, r.overdue) for r in changes) == [(1, 1, True), (2, 1, True), (2, 2, False)]
+
+
 def test_range_join_has_the_outcomes_of_the_batch_join(spark, scratch):
     fares, rides = made_up_feeds(spark, seed=3)
     fares, rides = ([*{r[0]: r for r in rows}.values()] for rows in (fares, rides))  # each ride once
