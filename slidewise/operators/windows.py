@@ -8,12 +8,10 @@ Two plans compute a sliding sum:
 * **direct** (the default): ``F.window`` copies each row into its windows
   (``Expand``) inside the map task, a partial hash aggregate combines them
   there, and one shuffle feeds the final aggregate.
-* **panes**: rows are first summed into panes of ``gcd(size, slide)`` and
-  only the pane sums are copied into windows, at the price of a second
-  shuffle.  It ships less data only when the rows of one pane are spread
-  over many map tasks (input not clustered by time); with time-clustered
-  files, the common layout, the direct plan moves as little and runs one
-  stage fewer.
+* **panes**: rows are first summed into panes of ``gcd(size, slide)``, which are then
+  dealt out by key and stretch of time and copied into their windows
+  where they lie.  It has a second shuffle, but neither carries a row more than once, so it moves
+  much less where windows overlap a lot and most keys are rare, as words are.
 
 Both are built-in expressions in whole-stage code generation.
 """
@@ -82,20 +80,36 @@ def sliding_sum(
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                     *keys, *names)
         )
-    pane_us = math.gcd(size_us, slide_us)
-    pane_sums = df.groupBy(floor_to(F.col(time_col), pane_us).alias("_pane"), *keys).agg(
-        *[F.sum(measures[n]).alias(n) for n in names])
-    starts = F.explode(window_starts_of(F.col("_pane"), size_us, slide_us)).alias("_ws")
-    return (
-        pane_sums.select(starts, *keys, *names)
-        .groupBy("_ws", *keys)
-        .agg(*[F.sum(n).alias(n) for n in names])
-        .select(
-            F.timestamp_micros("_ws").alias("window_start"),
-            F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
-            *keys, *names,
-        )
-    )
+    return sum_panes(pane_sums(df, time_col, keys, measures, size, slide), keys, {n: F.col(n) for n in names}, size, slide)
+
+
+def pane_sums(df: DataFrame, time_col: str, keys: list[str], measures: dict[str, Column], size: str, slide: str) -> DataFrame:
+    """Sum each measure per key and ``pane``, the start of a stretch of time that lies whole in each of its windows."""
+    pane = floor_to(F.col(time_col), math.gcd(duration_us(size), duration_us(slide)))
+    return df.groupBy(pane.alias("pane"), *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+
+
+# Windows that begin in one stretch of time are summed in one place, for each key.
+STRETCH_WINDOWS = 20
+
+
+def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], size: str, slide: str, within: Column | None = None) -> DataFrame:
+    """Sum rows by ``pane`` into windows, in the layout of :func:`sliding_sum`.
+
+    ``within`` picks what counts, by ``window_end`` and the columns of ``panes``.  All panes of a key and stretch
+    of time meet in one task before they are copied into windows, so the copies are not shuffled.
+    """
+    size_us, stretch_us = duration_us(size), STRETCH_WINDOWS * duration_us(size)
+    starts = window_starts_of(F.col("pane"), size_us, duration_us(slide))
+    stretch = lambda start: start - F.pmod(start, F.lit(stretch_us))
+    dealt = panes.select("*", F.explode(F.array_distinct(F.transform(starts, stretch))).alias("_stretch")).repartition("_stretch", *keys)
+    copies = dealt.select("*", F.explode(F.filter(starts, lambda start: stretch(start) == F.col("_stretch"))).alias("_start")).withColumn(
+        "window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
+    if within is not None:
+        copies = copies.where(within)
+    sums = copies.groupBy("_stretch", "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+    return sums.select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+                       *keys, *measures)
 
 
 def assign_windows(df: DataFrame, time_col: str, size: str, slide: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Word analytics on a text-line stream: sliding word counts, per-window
 top words, trending words over overlapping windows and window totals.
 
-Plan shape: words are extracted in the JVM (``regexp_extract_all``), each
-occurrence is copied into its six 30-second windows inside the map task and
-combined there by a partial aggregate, so a hot word leaves each task as
-one row per window before the single shuffle.  Rankings use
+Plan shape: words are extracted in the JVM (``regexp_extract_all``) and
+counted in 5-second panes, partly inside the map task, so a hot word leaves each task as
+one row per pane.  Panes are copied into their six 30-second windows after the
+shuffle (:func:`slidewise.operators.windows.sum_panes`).  Rankings use
 ``WindowGroupLimit``, so a window is never gathered whole.
 """
 
@@ -46,7 +46,7 @@ def word_count(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE,
                pattern: str = ASCII_WORD, time_col: str = "ts", text_col: str = "value") -> DataFrame:
     """Occurrences per window and word."""
     tokens = tokenize(lines, text_col, time_col, pattern)
-    counts = sliding_sum(tokens, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
+    counts = sliding_sum(tokens, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide, panes=True)
     return counts.select("window_start", "window_end", "word", "cnt")
 
 
@@ -137,15 +137,17 @@ def word_phrases(lines: DataFrame, text_col: str = "value", pattern: str = UNICO
 def line_and_word_counts(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
     """:func:`word_count` with one more row for each window, without a word, that counts its lines.
 
-    A line gives one row without a word for itself and one for each word, so
-    the lines are read once.
     """
-    found = F.coalesce(words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
-    rows = lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
-    counts = sliding_sum(rows, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
+    counts = sliding_sum(lines_and_words(lines), "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide, panes=True)
     return counts.select("window_start", "window_end", "word", "cnt")
 
 
+def lines_and_words(lines: DataFrame) -> DataFrame:
+    """For each line one row without a word for itself and one for each word, so the lines are read once."""
+    found = F.coalesce(words(F.col("value")), F.array().cast("array<string>"))  # a null line has no words, but counts
+    return lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
+
+
 def token_totals(counts: DataFrame) -> DataFrame:
     """Lines, word occurrences and distinct words of each window, from :func:`line_and_word_counts`."""
     is_word = F.col("word").isNotNull()

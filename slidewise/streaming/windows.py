@@ -8,6 +8,9 @@ A window closes once an event is newer than its end by the ``delay``, or at the
 input.  It is then summed up and written once, by the micro-batch that closes it.
 Rows that come for a closed window are late: they go to ``late=true`` below the
 micro-batch's folder and change no result, but none is lost (:func:`late_sums`).
+
+Where windows overlap a lot, sums are kept by pane instead (:func:`pane_sums_of`): each row is stored once,
+with the time up to which windows had closed when it came, and copied into its windows when they are read.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slidewise.operators.windows import duration_us, sum_panes
 from slidewise.streaming import marks
 from slidewise.streaming.runtime import END_OF_INPUT, exists, write_once
 
@@ -45,17 +49,48 @@ def sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], late: b
     return found.select(*groups, *[f.name for f in summed])
 
 
+def pane_sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], panes: tuple[str, str], late: bool = False,
+                 last_batch: int | None = None, after: dt.datetime | None = None, until: dt.datetime | None = None,
+                 changed_by: int | None = None) -> DataFrame:
+    """:func:`sums_of` for sums kept by pane, of windows with the size and slide of ``panes``; with
+    ``changed_by`` only those to which this micro-batch added."""
+    path, (size, slide) = os.path.join(out, "sums"), panes
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    fields = [f for f in spark.createDataFrame([], schema).schema if f.name not in ("window_start", "window_end")]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    rows = spark.read.schema(f"pane timestamp, {columns}, closed timestamp, batch int").option("basePath", path).parquet(path)
+    came_late = F.coalesce(F.col("window_end") <= F.col("closed"), F.lit(False))
+    within = came_late if late else ~came_late
+    if last_batch is not None:
+        rows = rows.where(F.col("batch") <= last_batch)
+    if after is not None:
+        rows = rows.where(F.col("pane") > F.lit(after) - F.expr(f"INTERVAL {duration_us(size)} MICROSECONDS"))
+        within &= F.col("window_end") > F.lit(after)
+    if until is not None:
+        rows = rows.where(F.col("pane") < F.lit(until))
+        within &= F.col("window_end") <= F.lit(until)
+    measures = {f.name: F.col(f.name) for f in fields if f.name not in keys}
+    if changed_by is not None:
+        measures["_changed"] = F.when(F.col("batch") == changed_by, 1)
+    found = sum_panes(rows, keys, measures, size, slide, within)
+    if changed_by is not None:
+        found = found.where("_changed > 0")
+    return found.select("window_start", "window_end", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def late_sums(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
     """What came too late, by window and key."""
     return sums_of(spark, out, schema, keys, late=True)
 
 
 def add(sums: DataFrame, newest: dt.datetime | None, batch_id: int, out: str, schema: str, keys: list[str], delay: dt.timedelta | None,
-        results: Callable[[Callable[..., DataFrame], dt.datetime | None, dt.datetime], dict[str, DataFrame]]) -> None:
+        results: Callable[[Callable[..., DataFrame], dt.datetime | None, dt.datetime], dict[str, DataFrame]],
+        panes: tuple[str, str] | None = None) -> None:
     """Appends the ``sums`` of a micro-batch, whose newest event is ``newest``, and writes what it closes.
 
     ``results`` gets a function that reads sums by their window ends, and the range (from, to] of ends that
-    close now; it names the tables to write below ``out``.
+    close now; it names the tables to write below ``out``.  With ``panes``, a size and a slide, ``sums`` are by pane.
     """
     spark = sums.sparkSession
     mark = marks.before(spark, os.path.join(out, "marks"), batch_id, MARK_SCHEMA)
@@ -65,11 +100,16 @@ def add(sums: DataFrame, newest: dt.datetime | None, batch_id: int, out: str, sc
         closed = END_OF_INPUT
     elif newest is not None and delay is not None:
         closed = max(t for t in (mark.closed, newest - delay) if t is not None)
-    late = F.lit(False) if mark.closed is None else F.col("window_end") <= F.lit(mark.closed)
-    write_once(sums.withColumn("late", late), os.path.join(out, "sums", f"batch={batch_id}"), "late")
+    path = os.path.join(out, "sums", f"batch={batch_id}")
+    if panes:
+        write_once(sums.withColumn("closed", F.lit(mark.closed).cast("timestamp")), path)
+    else:
+        late = F.lit(False) if mark.closed is None else F.col("window_end") <= F.lit(mark.closed)
+        write_once(sums.withColumn("late", late), path, "late")
 
     def read(after: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
-        return sums_of(spark, out, schema, keys, last_batch=batch_id, after=after, until=until)
+        limits = dict(last_batch=batch_id, after=after, until=until)
+        return pane_sums_of(spark, out, schema, keys, panes, **limits) if panes else sums_of(spark, out, schema, keys, **limits)
 
     if closed != mark.closed:
         for name, table in results(read, mark.closed, closed).items():

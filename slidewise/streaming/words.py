@@ -1,6 +1,6 @@
 """Word counts, top words and trending words on a text-line stream.
 
-All jobs count the words of each micro-batch by window and keep the counts in an
+All jobs count the words of each micro-batch by 5-second pane and keep the counts in an
 append-only table (:mod:`slidewise.streaming.windows`), so current counts can be read while
 the stream runs and late lines still count.  A window's results are written once, when it closes:
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.functions.text import words as line_words
-from slidewise.operators.windows import duration_us
+from slidewise.operators.windows import duration_us, pane_sums
 from slidewise.plans import words
 from slidewise.session import ensure_utc
 from slidewise.streaming import windows
@@ -41,6 +41,7 @@ LINES_SCHEMA = "ts timestamp, value string"
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
 TOP_SCHEMA = "window_start timestamp, window_end timestamp, rnk int, word string, cnt bigint"
 TRENDING_SCHEMA = f"{TOP_SCHEMA}, source_window_end timestamp"
+PANES = (words.WORD_SIZE, words.WORD_SLIDE)
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, n_lines bigint, n_tokens bigint, n_words bigint"
 
 
@@ -94,14 +95,15 @@ def flush(spark: SparkSession, control_dir: str) -> None:
 
 
 def _start(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, delay: dt.timedelta | None, available_now: bool,
-           results: Callable[..., dict[str, DataFrame]], count=words.word_count, report: bool = False):
-    """Counts ``lines`` with ``count`` and writes the ``results`` of the windows that close."""
+           results: Callable[..., dict[str, DataFrame]], rows_of=words.tokenize, report: bool = False):
+    """Counts the words that ``rows_of`` finds in ``lines`` and writes the ``results`` of the windows that close."""
     ensure_utc(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max("ts")).first()[0]
-        counts = count(batch.where(~is_marker("ts") | F.col("ts").isNull()))
-        windows.add(counts, newest, batch_id, out, COUNTS_SCHEMA, ["word"], delay, results)
+        found = rows_of(batch.where(~is_marker("ts")))
+        counts = pane_sums(found, "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, *PANES)
+        windows.add(counts, newest, batch_id, out, COUNTS_SCHEMA, ["word"], delay, results, PANES)
         if report:
             _report(batch.sparkSession, batch_id, out)
 
@@ -111,12 +113,13 @@ def _start(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, del
 
 def _report(spark: SparkSession, batch_id: int, out: str) -> None:
     """Report lines of all counts that a micro-batch has changed."""
-    changed = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out, "sums", f"batch={batch_id}"))
-    first, last = changed.agg(F.min("window_end"), F.max("window_end")).first()
+    changed = spark.read.schema("pane timestamp").parquet(os.path.join(out, "sums", f"batch={batch_id}"))
+    first, last = changed.agg(F.min("pane"), F.max("pane")).first()
     if first is not None:
-        counts = windows.sums_of(spark, out, COUNTS_SCHEMA, ["word"], last_batch=batch_id, after=first - dt.timedelta(seconds=1), until=last)
-        lines = words.word_report(counts.join(changed, ["window_end", "word"], "left_semi"))
-        lines.select("line").write.mode("overwrite").text(os.path.join(out, "report", f"batch={batch_id}"))
+        size = dt.timedelta(microseconds=duration_us(words.WORD_SIZE))
+        counts = windows.pane_sums_of(spark, out, COUNTS_SCHEMA, ["word"], PANES, last_batch=batch_id, after=first, until=last + size, changed_by=batch_id)
+        lines = words.word_report(counts).select("line")
+        lines.write.mode("overwrite").text(os.path.join(out, "report", f"batch={batch_id}"), compression="gzip")
 
 
 def start_counts(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
@@ -134,12 +137,12 @@ def start_counts(spark: SparkSession, source: str | DataFrame, control_dir: str,
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Every count so far, of open and closed windows."""
-    return windows.sums_of(spark, out, COUNTS_SCHEMA, ["word"])
+    return windows.pane_sums_of(spark, out, COUNTS_SCHEMA, ["word"], PANES)
 
 
 def late_counts(spark: SparkSession, out: str) -> DataFrame:
     """Occurrences that came after their window had closed."""
-    return windows.late_sums(spark, out, COUNTS_SCHEMA, ["word"])
+    return windows.pane_sums_of(spark, out, COUNTS_SCHEMA, ["word"], PANES, late=True)
 
 
 def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,
@@ -147,7 +150,7 @@ def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str,
     """Lines, word occurrences and distinct words per window to ``out/closed``."""
     lines = with_control(spark, line_stream(spark, source, max_files_per_trigger), control_dir)
     return _start(spark, lines, out, checkpoint, delay, available_now,
-                  lambda read, after, until: {"closed": words.token_totals(read(after, until))}, words.line_and_word_counts)
+                  lambda read, after, until: {"closed": words.token_totals(read(after, until))}, words.lines_and_words)
 
 
 def start_trending(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,

@@ -152,3 +152,11 @@ def test_pane_plan_equals_the_direct_plan(spark, small):
     uneven_direct = sliding_sum(tokens, "ts", ["word"], one, "25 seconds", "10 seconds")
     uneven_panes = sliding_sum(tokens, "ts", ["word"], one, "25 seconds", "10 seconds", panes=True)
     assert uneven_direct.exceptAll(uneven_panes).count() == 0 and uneven_panes.exceptAll(uneven_direct).count() == 0
+
+
+def test_rows_are_copied_into_windows_after_the_last_shuffle(spark, small):
+    lines = read_table(spark, small, "text_lines", ["ts", "value"])
+    for counts in (words.word_count(lines), words.line_and_word_counts(lines)):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        after, _, before = plan.partition("Exchange")
+        assert "_start" in after and "_start" not in before and "Expand" not in plan
