@@ -321,11 +321,12 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Word counts with printed report lines, written to a text folder."""
-    report = words.word_report(word_count(spark, folder))
     path = _out(spark, out, "word_report")
-    report.write.mode("overwrite").parquet(os.path.join(path, "rows"))
-    written = spark.read.parquet(os.path.join(path, "rows"))
-    write_lines(written, os.path.join(path, "text"))
+    # Lines follow from the other columns, so only the text folder holds them.
+    counts = word_count(spark, folder).withColumn("printed_at", F.current_timestamp())
+    counts.write.mode("overwrite").parquet(os.path.join(path, "rows"))
+    written = words.word_report(spark.read.parquet(os.path.join(path, "rows")), F.col("printed_at"))
+    write_lines(written, os.path.join(path, "text"), compression="gzip")
     return written
 
 
@@ -335,7 +336,7 @@ def sliding_word_count(spark: SparkSession, folder: str, out: str | None = None)
     path = _out(spark, out, "sliding_word_count")
     word_count(spark, folder).write.mode("overwrite").parquet(os.path.join(path, "counts"))
     counts = spark.read.parquet(os.path.join(path, "counts"))
-    write_lines(words.word_report(counts), os.path.join(path, "report"))
+    write_lines(words.word_report(counts), os.path.join(path, "report"), compression="gzip")
     return counts
 
 

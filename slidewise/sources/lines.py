@@ -79,9 +79,9 @@ def _numbered(raw: DataFrame, root: str, deliveries: bool) -> DataFrame:
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None, compression: str | None = None) -> None:
     """Write one text line per row; other columns may partition the folder."""
     writer = df.select(*(partition_by or []), line_col).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    writer.text(path, compression=compression)

@@ -160,3 +160,14 @@ def test_rows_are_copied_into_windows_after_the_last_shuffle(spark, small):
         plan = counts._jdf.queryExecution().executedPlan().toString()
         after, _, before = plan.partition("Exchange")
         assert "_start" in after and "_start" not in before and "Expand" not in plan
+
+
+def test_printed_lines_are_stored_once_and_compressed(spark, small, scratch):
+    import os
+
+    from slidewise import jobs
+    report = jobs.word_report(spark, small, scratch)
+    assert "line" not in spark.read.parquet(os.path.join(scratch, "rows")).columns
+    text = spark.read.text(os.path.join(scratch, "text"))
+    assert all(name.endswith(".gz") for name in os.listdir(os.path.join(scratch, "text")) if name.startswith("part-"))
+    assert text.count() == report.count() and text.exceptAll(report.select("line")).count() == 0
