@@ -20,7 +20,9 @@ from slidewise.operators.windows import (
     assign_windows,
     duration_us,
     floor_to,
+    pane_sums,
     sliding_sum,
+    sum_panes,
     window_starts_of,
 )
 
@@ -97,20 +99,26 @@ def surging_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,
     Excesses are compared as whole numbers, multiplied by the number of all
     word occurrences, so equal ones tie exactly.
     """
+    panes = pane_sums(tokenize(lines), "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
     usual = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    return surges(word_count(lines, size, slide), usual, n)
+    summed = {"cnt": F.col("cnt")}
+    # Usual counts join the panes, which are fewer than their copies in windows.
+    counts = sum_panes(panes.join(usual, "word"), ["word", "n_word"], summed, size, slide)
+    totals = sum_panes(panes.groupBy("pane").agg(F.sum("cnt").alias("cnt")), [], summed, size, slide)
+    return _furthest_above(counts, totals.select("window_end", F.col("cnt").alias("n_window")), usual, n)
 
 
 def surges(counts: DataFrame, usual: DataFrame, n: int = TOP_WORDS_N) -> DataFrame:
-    """:func:`surging_words` from the ``counts`` of windows and the ``usual`` count ``n_word`` of every word.
+    """:func:`surging_words` from the ``counts`` of windows and the ``usual`` count ``n_word`` of every word."""
+    return _furthest_above(counts.join(usual, "word"), counts.groupBy("window_end").agg(F.sum("cnt").alias("n_window")), usual, n)
 
-    Window totals are summed before they meet the counts, so the ranking drops most
-    rows of a window before it brings them together.
-    """
+
+def _furthest_above(counts: DataFrame, totals: DataFrame, usual: DataFrame, n: int) -> DataFrame:
+    """Ranks ``counts``, which have ``n_word``.  Window totals, one small row for each window, are broadcast, so the
+    ranking drops most rows of a window before it brings them together."""
     n_all = usual.agg(F.sum("n_word")).scalar()
     whole = lambda c: F.col(c).cast("decimal(19,0)")
-    totals = counts.groupBy("window_end").agg(F.sum("cnt").alias("n_window"))
-    judged = counts.join(usual, "word").join(totals, "window_end").withColumn("n_all", n_all).withColumn(
+    judged = counts.join(F.broadcast(totals), "window_end").withColumn("n_all", n_all).withColumn(
         "excess", whole("cnt") * whole("n_all") - whole("n_word") * whole("n_window"))
     top = top_rows(judged, ["window_end"], [F.col("excess").desc(), F.col("word").asc()], n)
     return top.select("window_start", "window_end", F.col("rnk").cast("int").alias("rnk"), "word", "cnt",
