@@ -9,11 +9,11 @@ Two plans compute a sliding sum:
   (``Expand``) inside the map task, a partial hash aggregate combines them
   there, and one shuffle feeds the final aggregate.
 * **panes**: rows are first summed into panes of ``gcd(size, slide)``, which are then
-  dealt out by key and stretch of time and copied into their windows
+  dealt out by key and stretch of time and summed up in order of time
   where they lie.  It has a second shuffle, but neither carries a row more than once, so it moves
   much less where windows overlap a lot and most keys are rare, as words are.
 
-Both are built-in expressions in whole-stage code generation.
+Both are built-in expressions.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS_US = {
@@ -96,22 +96,41 @@ STRETCH_WINDOWS = 20
 def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], size: str, slide: str, within: Column | None = None) -> DataFrame:
     """Sum rows by ``pane`` into windows, in the layout of :func:`sliding_sum`.
 
-    ``within`` picks what counts, by ``window_end`` and the columns of ``panes``.  All panes of a key and stretch
-    of time meet in one task before they are copied into windows, so the copies are not shuffled.
+    All panes of a key and stretch of time meet in one task.  There each row sums up the panes behind it, and
+    gives the windows that it is the last row of, so a window is made once and rows are not copied into it.
+
+    ``within`` picks what counts, by ``window_end`` and the columns of ``panes``.  It may differ between the windows
+    of a row, so rows are then copied into their windows, after the shuffle, and summed there.
     """
-    size_us, stretch_us = duration_us(size), STRETCH_WINDOWS * duration_us(size)
-    starts = window_starts_of(F.col("pane"), size_us, duration_us(slide))
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    step_us, stretch_us = math.gcd(size_us, slide_us), STRETCH_WINDOWS * size_us
     stretch = lambda start: start - F.pmod(start, F.lit(stretch_us))
-    dealt = panes.select("*", F.explode(F.array_distinct(F.transform(starts, stretch))).alias("_stretch")).repartition("_stretch", *keys)
-    copies = dealt.select("*", F.explode(F.filter(starts, lambda start: stretch(start) == F.col("_stretch"))).alias("_start")).withColumn(
-        "window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
-    if within is not None:
-        copies = copies.where(within)
-    sums = copies.groupBy("_stretch", "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+    pane = F.unix_micros("pane")
+    first_and_last = F.array(stretch(pane - F.lit(size_us - step_us)), stretch(pane))
+    dealt = panes.select("*", F.explode(F.array_distinct(first_and_last)).alias("_stretch")).repartition("_stretch", *keys)
+    if within is None:
+        found = _sums_behind(dealt.withColumn("_pane", pane), ["_stretch", *keys], measures, size_us, step_us)
+        sums = found.where((F.pmod("_start", F.lit(slide_us)) == 0) & (stretch(F.col("_start")) == F.col("_stretch")))
+    else:
+        copies = dealt.select("*", F.explode(window_starts_of(F.col("pane"), size_us, slide_us)).alias("_start")).where(
+            stretch(F.col("_start")) == F.col("_stretch")).withColumn("window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
+        sums = copies.where(within).groupBy("_stretch", "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
     return sums.select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
                        *keys, *measures)
 
 
+def _sums_behind(rows: DataFrame, groups: list[str], measures: dict[str, Column], size_us: int, step_us: int) -> DataFrame:
+    """The sum of every span of ``size_us`` that begins at a pane, ``_start``, and holds rows of a group."""
+    order = Window.partitionBy(*groups).orderBy("_pane")
+    behind = [F.struct(*[F.sum(measure).over(order.rangeBetween(-back, 0)).alias(name) for name, measure in measures.items()])
+              for back in range(0, size_us, step_us)]
+    summed = rows.select(*groups, "_pane", F.lead("_pane").over(order).alias("_next"), F.array(*behind).alias("_behind"))
+    spans = summed.select(*groups, "_pane", "_next", F.posexplode("_behind").alias("_steps", "_sums")).withColumn(
+        "_start", F.col("_pane") - F.col("_steps") * F.lit(step_us).cast("bigint"))
+    is_last = F.col("_next").isNull() | (F.col("_next") >= F.col("_start") + F.lit(size_us))
+    return spans.where(is_last).select(*groups, "_start", "_sums.*")
+
+
 def assign_windows(df: DataFrame, time_col: str, size: str, slide: str) -> DataFrame:
     """Each row once per window holding it, with ``window_start`` and
     ``window_end`` added."""

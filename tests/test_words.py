@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from slidewise.functions.text import UNICODE_WORD
 from slidewise.plans import words
@@ -154,6 +155,21 @@ def test_pane_plan_equals_the_direct_plan(spark, small):
     assert uneven_direct.exceptAll(uneven_panes).count() == 0 and uneven_panes.exceptAll(uneven_direct).count() == 0
 
 
+def test_each_window_is_made_once(spark, small):
+    from slidewise.operators.windows import sliding_sum, sum_panes
+    plan = words.word_count(read_table(spark, small, "text_lines", ["ts", "value"]))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.partition("Exchange")[0]
+    # Made-up counts: gaps of all lengths, several rows of one pane, and one without a count.
+    start = dt.datetime(2024, 3, 4, 0, 9, 40)
+    rows = [(start + dt.timedelta(seconds=5 * i), word, cnt) for i, word, cnt in (
+        (0, "a", 1), (0, "a", 2), (1, "a", 4), (5, "a", 8), (11, "a", 16), (12, "a", None), (40, "a", 32), (2, "b", None), (2, "b", None))]
+    panes = spark.createDataFrame(rows, "pane timestamp, word string, cnt bigint")
+    cnt = {"cnt": F.col("cnt")}
+    expected = sliding_sum(panes, "pane", ["word"], cnt, "30 seconds", "5 seconds")
+    for found in (sum_panes(panes, ["word"], cnt, "30 seconds", "5 seconds"), sum_panes(panes, ["word"], cnt, "30 seconds", "5 seconds", F.lit(True))):
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_rows_are_copied_into_windows_after_the_last_shuffle(spark, small):
     lines = read_table(spark, small, "text_lines", ["ts", "value"])
     for counts in (words.word_count(lines), words.line_and_word_counts(lines)):
