@@ -10,7 +10,7 @@ Rows that come for a closed window are late: they go to ``late=true`` below the
 micro-batch's folder and change no result, but none is lost (:func:`late_sums`).
 
 Where windows overlap a lot, sums are kept by pane instead (:func:`pane_sums_of`): each row is stored once,
-with the time up to which windows had closed when it came, and copied into its windows when they are read.
+with the time up to which windows had closed when it came, and summed into its windows when they are read.
 """
 
 from __future__ import annotations
@@ -60,20 +60,23 @@ def pane_sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], pa
     fields = [f for f in spark.createDataFrame([], schema).schema if f.name not in ("window_start", "window_end")]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     rows = spark.read.schema(f"pane timestamp, {columns}, closed timestamp, batch int").option("basePath", path).parquet(path)
-    came_late = F.coalesce(F.col("window_end") <= F.col("closed"), F.lit(False))
-    within = came_late if late else ~came_late
     if last_batch is not None:
         rows = rows.where(F.col("batch") <= last_batch)
+    limits = F.lit(True)
     if after is not None:
         rows = rows.where(F.col("pane") > F.lit(after) - F.expr(f"INTERVAL {duration_us(size)} MICROSECONDS"))
-        within &= F.col("window_end") > F.lit(after)
+        limits &= F.col("window_end") > F.lit(after)
     if until is not None:
         rows = rows.where(F.col("pane") < F.lit(until))
-        within &= F.col("window_end") <= F.lit(until)
+        limits &= F.col("window_end") <= F.lit(until)
+    within = None
+    if late or not rows.where("closed IS NOT NULL").isEmpty():  # else nothing came late, as no window had closed
+        came_late = F.coalesce(F.col("window_end") <= F.col("closed"), F.lit(False))
+        within = came_late if late else ~came_late
     measures = {f.name: F.col(f.name) for f in fields if f.name not in keys}
     if changed_by is not None:
         measures["_changed"] = F.when(F.col("batch") == changed_by, 1)
-    found = sum_panes(rows, keys, measures, size, slide, within)
+    found = sum_panes(rows, keys, measures, size, slide, within).where(limits)
     if changed_by is not None:
         found = found.where("_changed > 0")
     return found.select("window_start", "window_end", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
