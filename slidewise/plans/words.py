@@ -3,7 +3,7 @@ top words, trending words over overlapping windows and window totals.
 
 Plan shape: words are extracted in the JVM (``regexp_extract_all``) and
 counted in 5-second panes, partly inside the map task, so a hot word leaves each task as
-one row per pane.  Panes are copied into their six 30-second windows after the
+one row per pane.  Panes are summed into their six 30-second windows after the
 shuffle (:func:`slidewise.operators.windows.sum_panes`).  Rankings use
 ``WindowGroupLimit``, so a window is never gathered whole.
 """
