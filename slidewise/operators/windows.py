@@ -9,7 +9,7 @@ Two plans compute a sliding sum:
   (``Expand``) inside the map task, a partial hash aggregate combines them
   there, and one shuffle feeds the final aggregate.
 * **panes**: rows are first summed into panes of ``gcd(size, slide)``, which are then
-  dealt out by key and stretch of time and summed up in order of time
+  dealt out by stretch of time and share of the keys and summed up in order of time
   where they lie.  It has a second shuffle, but neither carries a row more than once, so it moves
   much less where windows overlap a lot and most keys are rare, as words are.
 
@@ -91,6 +91,9 @@ def pane_sums(df: DataFrame, time_col: str, keys: list[str], measures: dict[str,
 
 # Windows that begin in one stretch of time are summed in one place, for each key.
 STRETCH_WINDOWS = 20
+# Into how many parts the keys of a stretch are dealt.  More spread a busy stretch further; fewer let a ranking
+# or total of a window drop more rows before they are shuffled again.
+KEY_SHARES = 16
 
 
 def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], size: str, slide: str, within: Column | None = None) -> DataFrame:
@@ -98,6 +101,7 @@ def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], si
 
     All panes of a key and stretch of time meet in one task.  There each row sums up the panes behind it, and
     gives the windows that it is the last row of, so a window is made once and rows are not copied into it.
+    A pane gives a row for each of its windows there, so small partitions are not put together before.
 
     ``within`` picks what counts, by ``window_end`` and the columns of ``panes``.  It may differ between the windows
     of a row, so rows are then copied into their windows, after the shuffle, and summed there.
@@ -107,14 +111,17 @@ def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], si
     stretch = lambda start: start - F.pmod(start, F.lit(stretch_us))
     pane = F.unix_micros("pane")
     first_and_last = F.array(stretch(pane - F.lit(size_us - step_us)), stretch(pane))
-    dealt = panes.select("*", F.explode(F.array_distinct(first_and_last)).alias("_stretch")).repartition("_stretch", *keys)
+    place = ["_stretch", "_share"]
+    dealt = panes.select("*", F.explode(F.array_distinct(first_and_last)).alias("_stretch"),
+                         F.pmod(F.xxhash64(*keys), F.lit(KEY_SHARES)).alias("_share") if keys else F.lit(0).alias("_share"))
+    dealt = dealt.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *place)
     if within is None:
-        found = _sums_behind(dealt.withColumn("_pane", pane), ["_stretch", *keys], measures, size_us, step_us)
+        found = _sums_behind(dealt.withColumn("_pane", pane), [*place, *keys], measures, size_us, step_us)
         sums = found.where((F.pmod("_start", F.lit(slide_us)) == 0) & (stretch(F.col("_start")) == F.col("_stretch")))
     else:
         copies = dealt.select("*", F.explode(window_starts_of(F.col("pane"), size_us, slide_us)).alias("_start")).where(
             stretch(F.col("_start")) == F.col("_stretch")).withColumn("window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
-        sums = copies.where(within).groupBy("_stretch", "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+        sums = copies.where(within).groupBy(*place, "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
     return sums.select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
                        *keys, *measures)
 

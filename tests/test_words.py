@@ -187,3 +187,18 @@ def test_printed_lines_are_stored_once_and_compressed(spark, small, scratch):
     text = spark.read.text(os.path.join(scratch, "text"))
     assert all(name.endswith(".gz") for name in os.listdir(os.path.join(scratch, "text")) if name.startswith("part-"))
     assert text.count() == report.count() and text.exceptAll(report.select("line")).count() == 0
+
+
+def test_words_of_a_window_meet_in_few_tasks(spark):
+    from slidewise.operators.windows import KEY_SHARES, sum_panes
+
+    # Made-up counts: 2,000 words in one pane.
+    panes = spark.range(2000).select(F.lit(dt.datetime(2024, 3, 4)).alias("pane"), F.col("id").cast("string").alias("word"), F.lit(1).alias("cnt"))
+    partitions, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(partitions, 64)
+    try:
+        found = sum_panes(panes, ["word"], {"cnt": F.col("cnt")}, "30 seconds", "5 seconds").withColumn("task", F.spark_partition_id())
+        tasks = found.groupBy("window_end").agg(F.countDistinct("task").alias("n"), F.count("*").alias("rows")).collect()
+    finally:
+        spark.conf.set(partitions, before)
+    assert len(tasks) == 6 and all(1 < r.n <= KEY_SHARES and r.rows == 2000 for r in tasks)
