@@ -9,7 +9,8 @@ time passed before and the time passed now, in ``ordered/batch=<id>``.  Nothing
 is written twice.  A record that comes after its time was passed is handed on at once.
 
 Every record carries ``clock``, the event time that the records before it had
-reached, and ``turn``, its place among the records of its ride.
+reached, and ``turn``, its arrival time in microseconds.  Records of a ride that came at the same
+time are told apart by the rest of the order when they are paired, so nothing is sorted here.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.operators.events import start_rides
@@ -45,7 +46,7 @@ def struct_type(spark: SparkSession, schema: str) -> str:
 
 def ordered_schema(spark: SparkSession, fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA) -> str:
     """Columns of ``ordered``: each record as it came, in ``fare`` or ``ride``."""
-    return (f"ride_id bigint, side int, turn int, start_time timestamp, clock timestamp, fare {struct_type(spark, fare_schema)}, "
+    return (f"ride_id bigint, side int, turn bigint, start_time timestamp, clock timestamp, fare {struct_type(spark, fare_schema)}, "
             f"ride {struct_type(spark, ride_schema)}, batch int")
 
 
@@ -114,9 +115,8 @@ def _hand_on(batch: DataFrame, batch_id: int, out: str, order: list[str], exact_
         ready = with_watermark_before(ready, time, "start_time", "clock").withColumn("clock", F.greatest("clock", reached))
     else:
         ready = ready.withColumn("clock", reached)
-    turn = F.row_number().over(Window.partitionBy("ride_id").orderBy(*order, "fare", "ride"))
     target = os.path.join(out, "ordered", f"batch={batch_id}")
-    write_once(ready.select("ride_id", F.col(SIDE).alias("side"), turn.alias("turn"), "start_time",
+    write_once(ready.select("ride_id", F.col(SIDE).alias("side"), F.unix_micros(time).alias("turn"), "start_time",
                             F.when(is_marker("start_time"), F.col("start_time")).otherwise(F.col("clock")).alias("clock"),
                             "fare", "ride"), target)
     newest = spark.read.schema("start_time timestamp").parquet(target).agg(F.max("start_time")).first()[0]

@@ -22,6 +22,7 @@ Results go to folders of their own, one for each outcome:
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,8 @@ def _held(batch: DataFrame, batch_id: int, out: str, since, clock, first: int, l
     return slots.select("ride_id", "slot.*").where("side IS NOT NULL").join(own, "ride_id", "left").where(F.col("own") | ends).drop("own")
 
 
-def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_gap_s: int | None) -> None:
-    """Pairs a micro-batch and writes its outcomes and the slots it changed."""
+def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_gap_s: int | None, ties: Sequence[str] = ()) -> None:
+    """Pairs a micro-batch and writes its outcomes and the slots it changed.  ``ties`` order records of the same ``turn``."""
     spark = batch.sparkSession
     since = marks.before(spark, os.path.join(out, "clocks"), batch_id, CLOCK_SCHEMA).clock
     first, last, clock = batch.agg(F.min("ride_id"), F.max("ride_id"), F.max("clock")).first()
@@ -90,10 +91,11 @@ def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_
     if first is not None:
         held = _held(batch, batch_id, out, since, clock, first, last)
         # A waiting record came before all records of this micro-batch.
-        rows = batch.unionByName(held.drop("due").withColumns({"turn": F.lit(0), "batch": F.lit(-1), "clock": F.lit(None).cast("timestamp")}))
+        rows = batch.unionByName(held.drop("due").withColumns({"turn": F.lit(0).cast("bigint"), "batch": F.lit(-1), "clock": F.lit(None).cast("timestamp")}))
         both = rows.select(F.col("ride_id").alias("_key"), F.col("side").alias(SIDE), "fare", "ride",
-                           *[F.col(c).alias(f"_o_{c}") for c in ("batch", "turn", "start_time", "clock")])
-        walk = walk_once(both, ["batch", "turn"], timeout_s, "start_time", "clock")
+                           *[F.col(c).alias(f"_o_{c}") for c in ("batch", "turn", "start_time", "clock")],
+                           *[F.coalesce(f"fare.{c}", f"ride.{c}").alias(f"_o_{c}") for c in ties if c not in (SIDE, "start_time")])
+        walk = walk_once(both, ["batch", "turn", *ties], timeout_s, "start_time", "clock")
         opens = F.coalesce("opens_pair", F.lit(False))
         start = F.coalesce("fare.start_time", "ride.start_time")
         due = F.lit(END_OF_INPUT).cast("timestamp") if timeout_s is None else start + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")
@@ -112,10 +114,11 @@ def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_
     marks.write(spark, os.path.join(out, "clocks"), batch_id, CLOCK_SCHEMA, clock)
 
 
-def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int | None = None, max_gap_s: int | None = None,
+def start_pairing(spark: SparkSession, out: str, checkpoint: str, order: list[str], timeout_s: int | None = None, max_gap_s: int | None = None,
                   fare_schema: str = FARES_SCHEMA, ride_schema: str = RIDES_SCHEMA, available_now: bool = True):
     """Start the query that pairs the records of ``out/ordered``; results go below ``out``.
 
+    ``order`` is that of arrival, as for :func:`slidewise.streaming.arrivals.start_ordering`.
     ``timeout_s`` ends the wait of a record; ``max_gap_s`` parts pairs whose
     fare and ride start further apart.
     """
@@ -123,7 +126,7 @@ def start_pairing(spark: SparkSession, out: str, checkpoint: str, timeout_s: int
     records = spark.readStream.schema(ordered_schema(spark, fare_schema, ride_schema)).parquet(make_dirs(spark, os.path.join(out, "ordered")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _pair(batch, batch_id, out, timeout_s, max_gap_s)
+        _pair(batch, batch_id, out, timeout_s, max_gap_s, order[1:])
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -144,7 +147,7 @@ def pair_available(spark: SparkSession, fares_dir: str, rides_dir: str, control_
     schemas = dict(fare_schema=fare_schema, ride_schema=ride_schema)
     run_available(start_ordering(spark, fares_dir, rides_dir, control_dir, out, os.path.join(checkpoint, "ordering"), order,
                                  exact_clock=timeout_s is not None, max_files_per_trigger=max_files_per_trigger, **schemas))
-    run_available(start_pairing(spark, out, os.path.join(checkpoint, "pairing"), timeout_s, max_gap_s, **schemas))
+    run_available(start_pairing(spark, out, os.path.join(checkpoint, "pairing"), order, timeout_s, max_gap_s, **schemas))
 
 
 def run_to_end(spark: SparkSession, control_dir: str, **kwargs) -> None:

@@ -11,12 +11,13 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slidewise.operators.pairing import consume_once, walk_pairs
 from slidewise.plans import taxi, words
 from slidewise.streaming import arrivals, pairing, revenue
 from slidewise.streaming import words as stream_words
-from slidewise.streaming.runtime import run_available
+from slidewise.streaming.runtime import END_OF_INPUT, run_available
 
 T0 = dt.datetime(2024, 3, 4)
 
@@ -256,6 +257,25 @@ def test_only_slots_that_change_are_written(spark, scratch):
     assert sorted(r.ride_id for r in pairing.pair_results(spark, scratch)["pairs"].collect()) == [1, 4]
 
 
+def test_records_are_handed_on_without_a_shuffle(spark, scratch, monkeypatch):
+    # Made-up records: two fares and two events of ride 1, all arriving at the same time.
+    fares = [(1, 7, driver, T0, "CRD", None, None, Decimal("5.00"), T0) for driver in (101, 100)]
+    rides = [(1, True, T0, T0, None, None, None, None, 1, 7, driver, T0) for driver in (201, 200)]
+    both = arrivals._tag(spark.createDataFrame(fares, FARE_SCHEMA), 0, "fare", taxi.TABLE_ARRIVAL).unionByName(
+        arrivals._tag(spark.createDataFrame(rides, RIDE_SCHEMA), 1, "ride", taxi.TABLE_ARRIVAL), allowMissingColumns=True)
+    end = F.lit(END_OF_INPUT)
+    plans, write_once = [], arrivals.write_once
+    monkeypatch.setattr(arrivals, "write_once", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write_once(df, path))
+    for i, batch in enumerate((both, both.withColumns({"ride_id": F.lit(arrivals.MARKER_KEY), "start_time": end, "ingest_time": end}))):
+        arrivals._hand_on(batch, i, scratch, taxi.TABLE_ARRIVAL, exact_clock=False)
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
+    ordered = spark.read.schema(arrivals.ordered_schema(spark)).parquet(os.path.join(scratch, "ordered")).where("ride_id = 1")
+    pairing._pair(ordered, 0, scratch, None, None, taxi.TABLE_ARRIVAL[1:])
+    # Fares come before rides and lower drivers first, so the second fare takes the place of the first.
+    pairs = pairing.pair_results(spark, scratch)["pairs"].collect()
+    assert [(r.fare.driver_id, r.ride.driver_id) for r in pairs] == [(101, 200)]
+
+
 def test_a_lagging_feed_pairs_late_and_far_pairs_are_parted(spark, scratch):
     fsrc, rsrc, ctl, out, ck = folders(scratch, "fares", "rides", "ctl", "out", "ck")
     os.makedirs(fsrc)
