@@ -96,6 +96,22 @@ STRETCH_WINDOWS = 20
 KEY_SHARES = 16
 
 
+PLACE = ["_stretch", "_share"]
+
+
+def _stretch_of(start: Column, size_us: int) -> Column:
+    return start - F.pmod(start, F.lit(STRETCH_WINDOWS * size_us))
+
+
+def _deal_out(panes: DataFrame, keys: list[str], size_us: int, step_us: int) -> DataFrame:
+    """Rows by ``pane`` in the task of every stretch of time in which one of their windows begins."""
+    pane = F.unix_micros("pane")
+    first_and_last = F.array(_stretch_of(pane - F.lit(size_us - step_us), size_us), _stretch_of(pane, size_us))
+    dealt = panes.select("*", F.explode(F.array_distinct(first_and_last)).alias("_stretch"),
+                         F.pmod(F.xxhash64(*keys), F.lit(KEY_SHARES)).alias("_share") if keys else F.lit(0).alias("_share"))
+    return dealt.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PLACE)
+
+
 def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], size: str, slide: str, within: Column | None = None) -> DataFrame:
     """Sum rows by ``pane`` into windows, in the layout of :func:`sliding_sum`.
 
@@ -107,25 +123,41 @@ def sum_panes(panes: DataFrame, keys: list[str], measures: dict[str, Column], si
     of a row, so rows are then copied into their windows, after the shuffle, and summed there.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    step_us, stretch_us = math.gcd(size_us, slide_us), STRETCH_WINDOWS * size_us
-    stretch = lambda start: start - F.pmod(start, F.lit(stretch_us))
-    pane = F.unix_micros("pane")
-    first_and_last = F.array(stretch(pane - F.lit(size_us - step_us)), stretch(pane))
-    place = ["_stretch", "_share"]
-    dealt = panes.select("*", F.explode(F.array_distinct(first_and_last)).alias("_stretch"),
-                         F.pmod(F.xxhash64(*keys), F.lit(KEY_SHARES)).alias("_share") if keys else F.lit(0).alias("_share"))
-    dealt = dealt.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *place)
+    step_us = math.gcd(size_us, slide_us)
+    dealt = _deal_out(panes, keys, size_us, step_us)
     if within is None:
-        found = _sums_behind(dealt.withColumn("_pane", pane), [*place, *keys], measures, size_us, step_us)
-        sums = found.where((F.pmod("_start", F.lit(slide_us)) == 0) & (stretch(F.col("_start")) == F.col("_stretch")))
+        found = _sums_behind(dealt.withColumn("_pane", F.unix_micros("pane")), [*PLACE, *keys], measures, size_us, step_us)
+        sums = found.where((F.pmod("_start", F.lit(slide_us)) == 0) & (_stretch_of(F.col("_start"), size_us) == F.col("_stretch")))
     else:
         copies = dealt.select("*", F.explode(window_starts_of(F.col("pane"), size_us, slide_us)).alias("_start")).where(
-            stretch(F.col("_start")) == F.col("_stretch")).withColumn("window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
-        sums = copies.where(within).groupBy(*place, "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+            _stretch_of(F.col("_start"), size_us) == F.col("_stretch")).withColumn("window_end", F.timestamp_micros(F.col("_start") + F.lit(size_us)))
+        sums = copies.where(within).groupBy(*PLACE, "_start", *keys).agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
     return sums.select(F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
                        *keys, *measures)
 
 
+def total_panes(panes: DataFrame, key: str, measures: dict[str, Column], n_keys: str, size: str, slide: str) -> DataFrame:
+    """Sum rows by ``pane`` into windows over all keys, and count in ``n_keys`` the distinct ones that are not null.
+
+    A window has a key once, at the last of its rows there.  How many windows that holds for follows from the
+    time of the key's next row, so no row is made for each key and window.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    dealt = _deal_out(panes, [key], size_us, math.gcd(size_us, slide_us)).withColumn("_pane", F.unix_micros("pane"))
+    following = F.lead("_pane").over(Window.partitionBy(*PLACE, key).orderBy("_pane"))
+    # The latest window in which no row of the key follows; later ones hold the next row too.
+    until = F.least(F.col("_pane"), following - F.lit(size_us))
+    rows = dealt.withColumn("_until", F.greatest(until, F.col("_pane") - F.lit(size_us)))
+    totals = rows.groupBy(*PLACE, "pane", "_until").agg(
+        *[F.sum(measure).alias(name) for name, measure in measures.items()], F.count(key).alias("_keys"))
+    copies = totals.withColumn("_start", F.explode(window_starts_of(F.col("pane"), size_us, slide_us))).where(
+        _stretch_of(F.col("_start"), size_us) == F.col("_stretch"))
+    found = copies.groupBy("_start").agg(*[F.sum(name).alias(name) for name in measures],
+                                         F.sum(F.when(F.col("_start") <= F.col("_until"), F.col("_keys")).otherwise(0)).alias(n_keys))
+    return found.select(F.timestamp_micros("_start").alias("window_start"),
+                        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"), *measures, n_keys)
+
+
 def _sums_behind(rows: DataFrame, groups: list[str], measures: dict[str, Column], size_us: int, step_us: int) -> DataFrame:
     """The sum of every span of ``size_us`` that begins at a pane, ``_start``, and holds rows of a group."""
     order = Window.partitionBy(*groups).orderBy("_pane")

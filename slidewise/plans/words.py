@@ -23,6 +23,7 @@ from slidewise.operators.windows import (
     pane_sums,
     sliding_sum,
     sum_panes,
+    total_panes,
     window_starts_of,
 )
 
@@ -156,17 +157,24 @@ def lines_and_words(lines: DataFrame) -> DataFrame:
     return lines.select("ts", F.explode(F.concat(F.array(F.lit(None).cast("string")), found)).alias("word"))
 
 
-def token_totals(counts: DataFrame) -> DataFrame:
-    """Lines, word occurrences and distinct words of each window, from :func:`line_and_word_counts`."""
+def token_totals(panes: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE, within: Column | None = None) -> DataFrame:
+    """Lines, word occurrences and distinct words of each window, from the counts of :func:`lines_and_words` by pane.
+
+    ``within`` is that of :func:`slidewise.operators.windows.sum_panes`.
+    """
     is_word = F.col("word").isNotNull()
-    total = lambda rows: F.sum(F.when(rows, F.col("cnt")).otherwise(0))
+    measures = {"n_lines": F.when(~is_word, F.col("cnt")).otherwise(0), "n_tokens": F.when(is_word, F.col("cnt")).otherwise(0)}
+    if within is None:
+        return total_panes(panes, "word", measures, "n_words", size, slide)
+    counts = sum_panes(panes, ["word"], {"cnt": F.col("cnt")}, size, slide, within)
     return counts.groupBy("window_start", "window_end").agg(
-        total(~is_word).alias("n_lines"), total(is_word).alias("n_tokens"), F.count("word").alias("n_words"))
+        *[F.sum(measure).alias(name) for name, measure in measures.items()], F.count("word").alias("n_words"))
 
 
 def window_token_totals(lines: DataFrame, size: str = WORD_SIZE, slide: str = WORD_SLIDE) -> DataFrame:
     """Per window: lines, word occurrences and distinct words."""
-    return token_totals(line_and_word_counts(lines, size, slide))
+    panes = pane_sums(lines_and_words(lines), "ts", ["word"], {"cnt": F.lit(1).cast("bigint")}, size, slide)
+    return token_totals(panes, size, slide)
 
 
 def approx_top_words(lines: DataFrame, n: int = TOP_WORDS_N, size: str = WORD_SIZE,

@@ -51,9 +51,10 @@ def sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], late: b
 
 def pane_sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], panes: tuple[str, str], late: bool = False,
                  last_batch: int | None = None, after: dt.datetime | None = None, until: dt.datetime | None = None,
-                 changed_by: int | None = None) -> DataFrame:
+                 changed_by: int | None = None, total: Callable[..., DataFrame] | None = None) -> DataFrame:
     """:func:`sums_of` for sums kept by pane, of windows with the size and slide of ``panes``; with
-    ``changed_by`` only those to which this micro-batch added."""
+    ``changed_by`` only those to which this micro-batch added.  ``total`` sums up whole windows instead, from rows
+    by pane, the size, the slide and what counts (see :func:`slidewise.operators.windows.sum_panes`)."""
     path, (size, slide) = os.path.join(out, "sums"), panes
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -73,6 +74,8 @@ def pane_sums_of(spark: SparkSession, out: str, schema: str, keys: list[str], pa
     if late or not rows.where("closed IS NOT NULL").isEmpty():  # else nothing came late, as no window had closed
         came_late = F.coalesce(F.col("window_end") <= F.col("closed"), F.lit(False))
         within = came_late if late else ~came_late
+    if total:
+        return total(rows, size, slide, within).where(limits)
     measures = {f.name: F.col(f.name) for f in fields if f.name not in keys}
     if changed_by is not None:
         measures["_changed"] = F.when(F.col("batch") == changed_by, 1)
@@ -110,8 +113,8 @@ def add(sums: DataFrame, newest: dt.datetime | None, batch_id: int, out: str, sc
         late = F.lit(False) if mark.closed is None else F.col("window_end") <= F.lit(mark.closed)
         write_once(sums.withColumn("late", late), path, "late")
 
-    def read(after: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
-        limits = dict(last_batch=batch_id, after=after, until=until)
+    def read(after: dt.datetime | None = None, until: dt.datetime | None = None, **kwargs) -> DataFrame:
+        limits = dict(last_batch=batch_id, after=after, until=until, **kwargs)
         return pane_sums_of(spark, out, schema, keys, panes, **limits) if panes else sums_of(spark, out, schema, keys, **limits)
 
     if closed != mark.closed:

@@ -150,7 +150,7 @@ def start_totals(spark: SparkSession, source: str | DataFrame, control_dir: str,
     """Lines, word occurrences and distinct words per window to ``out/closed``."""
     lines = with_control(spark, line_stream(spark, source, max_files_per_trigger), control_dir)
     return _start(spark, lines, out, checkpoint, delay, available_now,
-                  lambda read, after, until: {"closed": words.token_totals(read(after, until))}, words.lines_and_words)
+                  lambda read, after, until: {"closed": read(after, until, total=words.token_totals)}, words.lines_and_words)
 
 
 def start_trending(spark: SparkSession, source: str | DataFrame, control_dir: str, out: str, checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -202,3 +203,23 @@ def test_words_of_a_window_meet_in_few_tasks(spark):
     finally:
         spark.conf.set(partitions, before)
     assert len(tasks) == 6 and all(1 < r.n <= KEY_SHARES and r.rows == 2000 for r in tasks)
+
+
+def test_window_totals_count_a_word_once_however_many_rows_it_has(spark):
+    from slidewise.operators.windows import total_panes
+
+    rng = random.Random(5)
+    # Some rows repeat a word in the same five seconds, as those of several micro-batches do.
+    rows = [(5 * rng.randrange(300), rng.choice(["a", "b", "c", None]), rng.randrange(1, 4)) for _ in range(400)]
+    panes = spark.createDataFrame(rows, "s long, word string, cnt long").select(F.timestamp_seconds("s").alias("pane"), "word", "cnt")
+    totals = total_panes(panes, "word", {"cnt": F.col("cnt")}, "n_words", "30 seconds", "5 seconds")
+    expected = {}
+    for start in range(-25, 1500, 5):
+        inside = [r for r in rows if start <= r[0] < start + 30]
+        if inside:
+            expected[start] = (sum(r[2] for r in inside), len({r[1] for r in inside} - {None}))
+    found = totals.select(F.unix_seconds("window_start").alias("start"), "cnt", "n_words").collect()
+    assert {r.start: (r.cnt, r.n_words) for r in found} == expected and len(found) == len(expected)
+    # Only whole windows are made, not a row for each word in each window.
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(CASE") < plan.index("count(word")
