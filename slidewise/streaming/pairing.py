@@ -24,10 +24,10 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.operators.pairing import EXPIRED, SIDE, UNMATCHED, walk_once
+from slidewise.operators.pairing import EXPIRED, HOT_KEY_ROWS, HOT_KEY_SAMPLE, SIDE, UNMATCHED, walk_once
 from slidewise.plans import taxi
 from slidewise.session import ensure_utc
 from slidewise.streaming import marks
@@ -82,11 +82,19 @@ def _held(batch: DataFrame, batch_id: int, out: str, since, clock, first: int, l
     return slots.select("ride_id", "slot.*").where("side IS NOT NULL").join(own, "ride_id", "left").where(F.col("own") | ends).drop("own")
 
 
+def _extent(batch: DataFrame) -> Row:
+    """The first and last ride of a micro-batch, its clock, and the most records of one ride in a sample, read in one go."""
+    drawn = batch.select("ride_id", "clock", F.when(F.rand(11) < HOT_KEY_SAMPLE, F.col("ride_id")).alias("drawn"))
+    rides = drawn.groupBy("drawn").agg(F.min("ride_id").alias("first"), F.max("ride_id").alias("last"), F.max("clock").alias("clock"),
+                                       F.count("drawn").alias("n"))
+    return rides.agg(F.min("first"), F.max("last"), F.max("clock"), F.coalesce(F.max("n"), F.lit(0))).first()
+
+
 def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_gap_s: int | None, ties: Sequence[str] = ()) -> None:
     """Pairs a micro-batch and writes its outcomes and the slots it changed.  ``ties`` order records of the same ``turn``."""
     spark = batch.sparkSession
     since = marks.before(spark, os.path.join(out, "clocks"), batch_id, CLOCK_SCHEMA).clock
-    first, last, clock = batch.agg(F.min("ride_id"), F.max("ride_id"), F.max("clock")).first()
+    first, last, clock, most = _extent(batch)
     clock = max((t for t in (since, clock) if t is not None), default=None)
     if first is not None:
         held = _held(batch, batch_id, out, since, clock, first, last)
@@ -95,7 +103,9 @@ def _pair(batch: DataFrame, batch_id: int, out: str, timeout_s: int | None, max_
         both = rows.select(F.col("ride_id").alias("_key"), F.col("side").alias(SIDE), "fare", "ride",
                            *[F.col(c).alias(f"_o_{c}") for c in ("batch", "turn", "start_time", "clock")],
                            *[F.coalesce(f"fare.{c}", f"ride.{c}").alias(f"_o_{c}") for c in ties if c not in (SIDE, "start_time")])
-        walk = walk_once(both, ["batch", "turn", *ties], timeout_s, "start_time", "clock")
+        # Where no ride has many records, they need not be read again to find it.
+        hot_key_rows = HOT_KEY_ROWS if most >= HOT_KEY_ROWS * HOT_KEY_SAMPLE else None
+        walk = walk_once(both, ["batch", "turn", *ties], timeout_s, "start_time", "clock", hot_key_rows)
         opens = F.coalesce("opens_pair", F.lit(False))
         start = F.coalesce("fare.start_time", "ride.start_time")
         due = F.lit(END_OF_INPUT).cast("timestamp") if timeout_s is None else start + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")

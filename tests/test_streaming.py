@@ -330,3 +330,12 @@ def test_word_totals_of_text_files_across_a_restart(spark, scratch):
     run_available(stream_words.start_word_totals(spark, stream_words.text_stream(spark, src), out, ck))
     got = {r["word"]: r["cnt"] for r in stream_words.word_totals(spark, out).collect()}
     assert got == {"tu": 3, "mi": 3, "t": 1, "tu_1": 1, "Tu": 1, "ob": 1}
+
+
+def test_a_micro_batch_tells_its_busiest_ride_in_one_reading(spark):
+    # Made-up records: 20,000 of ride 7 and one each of 1,000 others.
+    ids = F.when(F.col("id") < 20000, 7).otherwise(F.col("id"))
+    batch = spark.range(21000).select(ids.alias("ride_id"), F.timestamp_seconds("id").alias("clock"))
+    first, last, clock, most = pairing._extent(batch)
+    assert (first, last, clock.timestamp() % 86400) == (7, 20999, 20999) and 100 < most < 300
+    assert tuple(pairing._extent(batch.limit(0))) == (None, None, None, 0)
